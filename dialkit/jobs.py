@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialkit.plans import survey
+from dialkit.plans import contacts, survey
 from dialkit.session import new_run_dir
 from dialkit.sources.tables import Tables
 
@@ -121,3 +121,95 @@ def question_order_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def questionnaire_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.questionnaire_overflow(_t(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ import
+
+IMPORT_OVERVIEW = "december import"
+IMPORT_COUNTLOAD = 170000
+
+
+def _import_plan(spark: SparkSession, tables_dir: str, pair_by_row: bool = False):
+    return contacts.plan_import(_t(spark, tables_dir), REPORT_CAMPAIGN, AS_OF, pair_by_row=pair_by_row)
+
+
+def non_test_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.non_test_campaigns(_t(spark, tables_dir))
+
+
+def dedupe_import_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.surviving_staged(_t(spark, tables_dir), REPORT_CAMPAIGN)
+
+
+def assign_contact_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return contacts.assign_contact_ids(t, contacts.surviving_staged(t, REPORT_CAMPAIGN))
+
+
+def import_new_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _import_plan(spark, tables_dir).contacts
+
+
+_RESPONDENT_COLUMNS = ["archive", "cause_codes_id", "callafterdate", "timezone_id",
+                       "dop1", "dop2", "dop3", "dop4", "dop5", "period"]
+
+
+def import_new_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _import_plan(spark, tables_dir).respondents.select(
+        "contact_import_id", "import_id", *_RESPONDENT_COLUMNS)
+
+
+def import_respondents_paired_by_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _import_plan(spark, tables_dir, pair_by_row=True).respondents.select(
+        "import_id", *_RESPONDENT_COLUMNS)
+
+
+def import_blacklist_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _import_plan(spark, tables_dir).flags
+
+
+def resolve_timezones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.resolve_timezones(_t(spark, tables_dir))
+
+
+def import_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.import_batch_profile(_t(spark, tables_dir), REPORT_CAMPAIGN)
+
+
+def regex_blacklist_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.regex_blacklist_scan(_t(spark, tables_dir))
+
+
+def exact_blacklist_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.exact_blacklist_scan(_t(spark, tables_dir))
+
+
+def blacklist_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.blacklist_hit_rate(_t(spark, tables_dir))
+
+
+def apply_blacklist_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    changes, updated = contacts.apply_blacklist_all(_t(spark, tables_dir))
+    updated.write.mode("errorifexists").partitionBy("period").parquet(
+        new_run_dir(spark, "apply_blacklist_all") + "/dj_record_ext")
+    return changes
+
+
+def import_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report, _ = contacts.run_import(_t(spark, tables_dir), REPORT_CAMPAIGN, IMPORT_OVERVIEW,
+                                    IMPORT_COUNTLOAD, AS_OF, new_run_dir(spark, "import_contacts"))
+    return report
+
+
+def import_contacts_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the import after its first stored table, run it again, count what was added."""
+    t = _t(spark, tables_dir)
+    root = new_run_dir(spark, "import_contacts_restart")
+    try:
+        contacts.run_import(t, REPORT_CAMPAIGN, IMPORT_OVERVIEW, IMPORT_COUNTLOAD, AS_OF, root,
+                            stop_after="dj_record")
+    except contacts.ImportInterrupted:
+        pass
+    _, pub = contacts.run_import(t, REPORT_CAMPAIGN, IMPORT_OVERVIEW, IMPORT_COUNTLOAD, AS_OF, root)
+    contacts.run_import(t, REPORT_CAMPAIGN, IMPORT_OVERVIEW, IMPORT_COUNTLOAD, AS_OF, root)
+    return contacts.rows_added(pub)
