@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialkit.plans import contacts, survey
+from dialkit.plans import contacts, periods, survey, transfer
 from dialkit.session import new_run_dir
 from dialkit.sources.tables import Tables
 
@@ -213,3 +213,70 @@ def import_contacts_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, pub = contacts.run_import(t, REPORT_CAMPAIGN, IMPORT_OVERVIEW, IMPORT_COUNTLOAD, AS_OF, root)
     contacts.run_import(t, REPORT_CAMPAIGN, IMPORT_OVERVIEW, IMPORT_COUNTLOAD, AS_OF, root)
     return contacts.rows_added(pub)
+
+
+# ------------------------------------------------------------------ periods
+
+def load_periods_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    res = periods.load_forward(t.question_answer, "createdate", AS_OF, 12,
+                               new_run_dir(spark, "load_periods_forward") + "/question_answer")
+    return res.counts
+
+
+def load_periods_backward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    res = periods.load_backward(t.question_answer, "createdate", AS_OF, 40,
+                                new_run_dir(spark, "load_periods_backward") + "/question_answer")
+    return res.counts
+
+
+def load_by_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    policy = [
+        ("question_answer", t.question_answer, "createdate", True, 12, 40),
+        ("dj_record_ext", t.dj_record_ext, "callafterdate", True, 12, 40),
+        ("question", t.question, "modifydate", False, 2, 4),
+    ]
+    return periods.load_by_policy(policy, AS_OF, new_run_dir(spark, "load_by_policy"))
+
+
+def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    report, _ = periods.apply_retention(t.question_answer, "createdate", AS_OF,
+                                        new_run_dir(spark, "apply_retention") + "/question_answer")
+    return report
+
+
+def apply_retention_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    report, _ = periods.apply_retention(t.question_answer, "createdate", AS_OF,
+                                        new_run_dir(spark, "apply_retention_yearly") + "/question_answer",
+                                        monthly=False)
+    return report
+
+
+def period_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return periods.period_row_counts([("dj_record", t.dj_record), ("dj_record_ext", t.dj_record_ext)])
+
+
+# ------------------------------------------------------------------ utilities
+
+def copy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy respondent ids and account codes into an empty table twice."""
+    t = _t(spark, tables_dir)
+    target = new_run_dir(spark, "copy_table") + "/user"
+    cols = {"user_id": "id", "value": "dop1"}
+    statuses = [transfer.copy_table(t.dj_record_ext, cols, target) for _ in range(2)]
+    bad = [s for s in statuses if s != "user OK"]
+    if bad:
+        raise RuntimeError(bad[0])
+    return spark.read.parquet(target).select("user_id", "value")
+
+
+def append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log each respondent's operator note (dop3) with its flag field (dop5)."""
+    t = _t(spark, tables_dir)
+    return transfer.append_log(t.dj_record_ext, "dop3", "dop5",
+                               new_run_dir(spark, "append_log") + "/log")

@@ -1,9 +1,5 @@
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
-from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -20,13 +16,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    from pyspark.sql import SparkSession
-    active = SparkSession.getActiveSession()
-    if active is None:
-        probe = os.environ.get("SPARK_CHECKPOINT_DIR")
-        extra["spark.checkpoint.dir"] = probe or tempfile.mkdtemp(prefix="dialkit-ckpt-")
-    session = build_session("local[8]", "dialkit-tests", 8, extra)
+    session = build_session("local[8]", "dialkit-tests", 8)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dialkit-ckpt-"))
     yield session
@@ -42,45 +32,6 @@ def sf0001() -> str:
     return str(data_root() / "sf0.001")
 
 
-def duck_connection(tables_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for p in sorted(Path(tables_dir).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
-    rel = con.sql(sql)
-    cols = list(rel.columns)
-    return cols, Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
-
-
-def assert_same(df, con, sql: str):
-    cols, expected = duck_rows(con, sql)
-    assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
-    got = rows_of(df)
-    missing = expected - got
-    extra = got - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
-        f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}")
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return str(data_root() / "odd")

@@ -5,7 +5,7 @@ import pytest
 from dialkit import jobs
 from dialkit.plans import sql
 
-from conftest import assert_same, duck_connection
+from oracle_compare import assert_same, duck_connection
 
 
 @pytest.fixture(scope="module")
