@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialkit.plans import contacts, periods, survey, transfer
+from dialkit.plans import contacts, periods, quality, reports, survey, transfer
 from dialkit.session import new_run_dir
 from dialkit.sources.tables import Tables
 
@@ -280,3 +280,99 @@ def append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return transfer.append_log(t.dj_record_ext, "dop3", "dop5",
                                new_run_dir(spark, "append_log") + "/log")
+
+
+# ------------------------------------------------------------------ reports
+
+def respondent_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.respondent_last_activity(_t(spark, tables_dir))
+
+
+def campaign_daily_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.campaign_daily_progress(_t(spark, tables_dir))
+
+
+def contacts_without_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.contacts_without_respondents(_t(spark, tables_dir))
+
+
+def answers_per_respondent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.answers_per_respondent(_t(spark, tables_dir))
+
+
+def interview_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.interview_duration(_t(spark, tables_dir))
+
+
+def hourly_call_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.hourly_call_outcomes(_t(spark, tables_dir))
+
+
+def load_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.load_batch_summary(_t(spark, tables_dir))
+
+
+def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.status_breakdown(_t(spark, tables_dir))
+
+
+def timezone_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.timezone_breakdown(_t(spark, tables_dir))
+
+
+def callback_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.callback_queue(_t(spark, tables_dir), AS_OF)
+
+
+def daily_answer_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_answer_volume(_t(spark, tables_dir))
+
+
+def monthly_answer_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_answer_trend(_t(spark, tables_dir))
+
+
+def campaign_response_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.campaign_response_funnel(_t(spark, tables_dir))
+
+
+def top_answers_per_question(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_answers_per_question(_t(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ data quality
+
+def orphan_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_answers(_t(spark, tables_dir))
+
+
+def repeated_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_answers(_t(spark, tables_dir))
+
+
+def duplicate_contacts_in_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_contacts_in_campaign(_t(spark, tables_dir))
+
+
+def duplicate_phones_across_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_phones_across_campaigns(_t(spark, tables_dir))
+
+
+def approx_distinct_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.approx_distinct_phones(_t(spark, tables_dir))
+
+
+def approx_response_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.approx_response_delay_quantiles(_t(spark, tables_dir))
+
+
+def approx_top_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.approx_top_answers(_t(spark, tables_dir))
+
+
+def stratified_respondent_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stratified_respondent_sample(_t(spark, tables_dir))
+
+
+def phone_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.phone_link_components(_t(spark, tables_dir))
