@@ -13,9 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialkit.plans import contacts, periods, quality, reports, survey, transfer
+from dialkit.plans import contacts, ingest, periods, quality, reports, survey, transfer
 from dialkit.session import new_run_dir
 from dialkit.sources.tables import Tables
+from dialkit.streaming import answers as stream_answers
+from dialkit.streaming.ledger import file_glob
 
 # Campaign whose cohort reports, import and crosstab the scheduled jobs run.
 REPORT_CAMPAIGN = 1007
@@ -376,3 +378,76 @@ def stratified_respondent_sample(spark: SparkSession, tables_dir: str) -> DataFr
 
 def phone_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.phone_link_components(_t(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ ingest
+
+# Answers before this moment form the stored table that the rest is merged into.
+UPSERT_SPLIT = dt.datetime(2026, 7, 1)
+
+
+def ingest_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ingest.ingest_answers(spark, t.path("question_answer"), t.dj_record_ext, t.question,
+                                 new_run_dir(spark, "ingest_answers"))
+
+
+def ingest_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ingest.ingest_respondents(spark, t.path("dj_record_ext"), t.dj_record,
+                                     new_run_dir(spark, "ingest_respondents"))
+
+
+def upsert_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ingest.upsert_answers(spark, t.question_answer, UPSERT_SPLIT, new_run_dir(spark, "upsert_answers"))
+
+
+def restart_answer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the answer files incrementally, stop after one batch, resume to the end."""
+    t = _t(spark, tables_dir)
+    root = new_run_dir(spark, "restart_answer_ingest")
+    source = file_glob(t.path("question_answer"))
+    ingest.incremental_answer_load(spark, source, f"{root}/sink", f"{root}/checkpoint", stop_after_batches=1)
+    ingest.incremental_answer_load(spark, source, f"{root}/sink", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/sink").select(
+        "dj_record_ext_id", "question_id", "answer", "createdate", "period")
+
+
+# ------------------------------------------------------------------ streaming
+
+def _answer_source(spark: SparkSession, tables_dir: str) -> str:
+    return file_glob(_t(spark, tables_dir).path("question_answer"))
+
+
+def stream_answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_answers.answer_counts(spark, _answer_source(spark, tables_dir),
+                                        new_run_dir(spark, "stream_answer_counts"))
+
+
+def stream_answer_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_answer_dedupe")
+    return stream_answers.dedupe_answers(spark, _answer_source(spark, tables_dir), f"{root}/sink",
+                                         f"{root}/checkpoint")
+
+
+def stream_hourly_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_answers.hourly_answers(spark, _answer_source(spark, tables_dir),
+                                         new_run_dir(spark, "stream_hourly_answers"))
+
+
+def stream_respondent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_answers.respondent_sessions(spark, _answer_source(spark, tables_dir),
+                                              new_run_dir(spark, "stream_respondent_sessions"))
+
+
+def stream_blacklist_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    root = new_run_dir(spark, "stream_blacklist_flagging")
+    return stream_answers.blacklist_flags(spark, file_glob(t.path("import_phones")), t.black_list,
+                                          t.small("black_list_template"), f"{root}/sink", f"{root}/checkpoint")
+
+
+def stream_late_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_answers.late_answers(spark, _answer_source(spark, tables_dir),
+                                       new_run_dir(spark, "stream_late_answers"))
