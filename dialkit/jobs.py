@@ -10,15 +10,18 @@ folder (``spark.checkpoint.dir``) and return what they stored.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialkit.plans import contacts, ingest, periods, quality, reports, survey, transfer
+from dialkit.plans import contacts, ingest, models, periods, quality, reports, survey, transfer
 from dialkit.session import new_run_dir
 from dialkit.sources.tables import Tables
 from dialkit.streaming import answers as stream_answers
 from dialkit.streaming.ledger import file_glob
 
+log = logging.getLogger(__name__)
+
 # Campaign whose cohort reports, import and crosstab the scheduled jobs run.
 REPORT_CAMPAIGN = 1007
 # Clock of the scheduled jobs, passed in rather than read from the system.
@@ -451,3 +454,23 @@ def stream_blacklist_flagging(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_late_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.late_answers(spark, _answer_source(spark, tables_dir),
                                        new_run_dir(spark, "stream_late_answers"))
+
+
+# ------------------------------------------------------------------ models
+
+def predict_interview_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score queued respondents; the held-out AUC is stored beside the scores."""
+    result = models.interview_completion(_t(spark, tables_dir))
+    root = new_run_dir(spark, "predict_interview_completion")
+    spark.createDataFrame([(result.holdout_auc, result.holdout_rows)],
+                          "holdout_auc double, holdout_rows bigint").write.parquet(f"{root}/metrics")
+    log.info("interview completion: held-out AUC %.4f over %d rows", result.holdout_auc, result.holdout_rows)
+    return result.scores
+
+
+def free_text_answer_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free-text answers with their topic; the topics' top terms are stored beside them."""
+    rows, topics = models.answer_topics(_t(spark, tables_dir).question_answer)
+    root = new_run_dir(spark, "free_text_answer_topics")
+    topics.write.parquet(f"{root}/topics")
+    return rows
