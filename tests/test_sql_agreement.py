@@ -1,4 +1,8 @@
-"""Every job with a SQL statement of its result agrees with DuckDB on sf0.01."""
+"""Every job with a SQL statement of its result agrees with DuckDB.
+
+Checked on sf0.01 and on the odd table copy, whose tables carry NULLs,
+repeated rows and repeated keys.
+"""
 
 import pytest
 
@@ -7,13 +11,33 @@ from dialkit.plans import sql
 
 from oracle_compare import assert_same, duck_connection
 
+_cons = {}
+
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck_connection(sf001)
+def _con(path):
+    if path not in _cons:
+        _cons[path] = duck_connection(path)
+    return _cons[path]
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_sql(name, spark, sf001, con):
+def test_job_matches_sql(name, spark, sf001):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same(df, con, sql.load(name))
+    assert_same(df, _con(sf001), sql.load(name))
+
+
+# The odd copy repeats locale rows, including the one whose label the cohort
+# filters name and tags that the reports label; those lookups are ambiguous and
+# the jobs must fail rather than pick a row.
+AMBIGUOUS_ON_ODD = {"answer_stats_intersect", "answer_stats_union", "answer_stats_except",
+                    "cohort_profile", "labelled_answer_report"}
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_job_matches_sql_on_odd_rows(name, spark, odd):
+    if name in AMBIGUOUS_ON_ODD:
+        with pytest.raises(Exception, match="question_answer_locale"):
+            getattr(jobs, name)(spark, odd).collect()
+        return
+    df = getattr(jobs, name)(spark, odd)
+    assert_same(df, _con(odd), sql.load(name))
