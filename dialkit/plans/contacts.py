@@ -277,6 +277,20 @@ def run_import(t: Tables, dj_id: int, overview: str, countload: int, as_of: dt.d
     if done is not None:
         return report_frame(t, done["report"]), pub
     plan = plan_import(t, dj_id, as_of)
+    # The batch and its new contacts feed all five writes; keep them for the
+    # run instead of recomputing the anti-join and the numbering each time.
+    # Both are deterministic, so a lost cached block is recomputed identically.
+    plan.survivors.persist()
+    plan.contacts.persist()
+    try:
+        return _publish(t, plan, pub, dj_id, overview, countload, stop_after)
+    finally:
+        plan.contacts.unpersist()
+        plan.survivors.unpersist()
+
+
+def _publish(t: Tables, plan: ImportPlan, pub: Publication, dj_id: int, overview: str,
+             countload: int, stop_after: str | None) -> tuple[DataFrame, Publication]:
     n = plan.survivors.count()
     if n == 0:
         raise ImportError_("Imported records not found")

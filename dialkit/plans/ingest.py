@@ -62,7 +62,13 @@ def ingest_answers(spark: SparkSession, path: str, respondents: DataFrame, quest
     staged = checked.select(*cols, reason.alias("reason")).persist()
     try:
         staged.where(F.col("reason").isNotNull()).write.parquet(f"{out_root}/quarantine")
-        valid = (staged.where(F.col("reason").isNull()).select(*cols).distinct()
+        # Range-partitioning on the full row, time first, satisfies the
+        # distinct's clustering and gives each task a contiguous time range,
+        # so the month-partitioned write produces few files per task.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        valid = (staged.where(F.col("reason").isNull()).select(*cols)
+                 .repartitionByRange(n, "createdate", "dj_record_ext_id", "question_id", "answer")
+                 .distinct()
                  .withColumn("period", month_label("createdate")))
         valid.sortWithinPartitions("period").write.partitionBy("period").parquet(f"{out_root}/question_answer")
         n_valid_rows = staged.where(F.col("reason").isNull()).count()

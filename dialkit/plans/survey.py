@@ -75,24 +75,34 @@ def respondent_question_grid(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------ answer matrix
 
-def _slotted_cells(t: Tables) -> DataFrame:
+def _slotted_cells(t: Tables, cluster_by_campaign: bool = False) -> DataFrame:
     """Cells with their slot position and the 20 slot values of their respondent.
 
-    One shuffle on the respondent id serves both windows: the ordered one
+    With ``cluster_by_campaign`` the cells are range-partitioned on (campaign,
+    respondent) first.  The windows reuse that partitioning, and each task
+    then holds a contiguous run of campaigns, so a table written partitioned
+    by campaign gets about one file per task plus one per campaign instead of
+    one per task and campaign; a campaign too large for one task is split
+    across several.
+
+    One shuffle on (campaign, respondent) serves both windows: the ordered one
     numbers named cells, the unordered one spreads slot values to every cell.
     """
     questions = campaign_questions(t).withColumn("qnumber", question_number("name"))
     cells = respondent_cells(t, questions,
                              respondents_with_campaign(t).select("dj_record_ext_id", "dj_id"))
+    if cluster_by_campaign:
+        n = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+        cells = cells.repartitionByRange(n, "dj_id", "dj_record_ext_id")
     order = [F.col("sort_order").asc_nulls_last(), F.col("qnumber").asc(),
              F.col("question_id").asc(), F.col("createdate").asc_nulls_last(),
              F.col("answer").asc_nulls_last()]
-    w_run = (Window.partitionBy("dj_record_ext_id").orderBy(*order)
+    w_run = (Window.partitionBy("dj_id", "dj_record_ext_id").orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     named = F.col("name").isNotNull()
     cells = cells.withColumn(
         "_pos", F.when(named, F.sum(named.cast("int")).over(w_run)))
-    w_all = Window.partitionBy("dj_record_ext_id")
+    w_all = Window.partitionBy("dj_id", "dj_record_ext_id")
     slots = [F.max(F.when(F.col("_pos") == i, F.col("answer"))).over(w_all).alias(f"q{i}")
              for i in range(1, SLOTS + 1)]
     return cells.select(
@@ -111,7 +121,7 @@ def answer_matrix(t: Tables) -> DataFrame:
     answer.  Every cell, named or not, repeats its respondent's slots with
     its own modification time (later of answer and question change).
     """
-    s = _slotted_cells(t)
+    s = _slotted_cells(t, cluster_by_campaign=True)
     return s.select("dj_id", F.col("dj_record_ext_id").cast("string").alias("dj_record_ext_id"),
                     *SLOT_COLUMNS, "modifydate")
 
@@ -128,8 +138,8 @@ def answer_matrix_latest(t: Tables) -> DataFrame:
 def write_answer_matrix(matrix: DataFrame, path: str) -> DataFrame:
     """Store the matrix partitioned by campaign and return the stored table.
 
-    Rows are sorted by campaign inside each task rather than shuffled by it,
-    so a campaign holding most respondents does not land in one task.
+    The matrix arrives range-partitioned by campaign (see ``_slotted_cells``);
+    sorting by campaign inside each task keeps one open file per task.
     """
     (matrix.sortWithinPartitions("dj_id").write.mode("errorifexists")
      .partitionBy("dj_id").parquet(path))
