@@ -334,8 +334,13 @@ def question_answer_distribution(t: Tables) -> DataFrame:
             .join(resp, "dj_record_ext_id"))
     agg = rows.groupBy("dj_id", "question_id", "answer").agg(
         F.count(F.lit(1)).alias("answers"), F.countDistinct("dj_record_ext_id").alias("respondents"))
-    w = Window.partitionBy("dj_id", "question_id")
-    return agg.withColumn("share", F.col("answers") / F.sum("answers").over(w))
+    # Totals per (campaign, question) are joined back rather than summed in a
+    # window: a free-text question of a large campaign has millions of
+    # distinct answers, which a window would hold in one task.
+    totals = agg.groupBy("dj_id", "question_id").agg(F.sum("answers").alias("_total"))
+    return (agg.join(totals, ["dj_id", "question_id"])
+            .select("dj_id", "question_id", "answer", "answers", "respondents",
+                    (F.col("answers") / F.col("_total")).alias("share")))
 
 
 def question_completion_rate(t: Tables) -> DataFrame:
