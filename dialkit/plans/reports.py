@@ -111,7 +111,7 @@ def callback_queue(t: Tables, as_of: dt.datetime) -> DataFrame:
            .join(contacts, "dj_record_id")
            .select("dj_id", "id", "phone", "callafterdate"))
     ranked = ordinal_within_groups(due, ["dj_id"], [F.col("callafterdate").asc(), F.col("id").asc()],
-                                   out="queue_pos")
+                                   out="queue_pos", bounded_groups=True)
     return ranked.select("dj_id", "id", "phone", "callafterdate", F.col("queue_pos").cast("int"))
 
 

@@ -173,17 +173,17 @@ def _filters(t: Tables, filter_numbers: str, filter_labels: str) -> tuple[DataFr
 
 def cohort_for(t: Tables, dj_id: int, condition: str, filter_numbers: str,
                filter_labels: str) -> DataFrame:
-    """Active respondents of ``dj_id`` chosen by the answer filters."""
+    """(dj_record_ext_id, dj_id) of active respondents of ``dj_id`` chosen by the filters."""
     _validate(dj_id, condition, filter_numbers, filter_labels)
     op = normalize_operator(condition)
     filters, n = _filters(t, filter_numbers, filter_labels)
-    respondents = respondents_with_campaign(t, dj_id).select("dj_record_ext_id")
+    respondents = respondents_with_campaign(t, dj_id).select("dj_record_ext_id", "dj_id")
     qs = active_questions(t).select("question_id", "sort_order").join(
         F.broadcast(filters.select("sort_order").distinct()), "sort_order", "left_semi")
     answers = (t.question_answer.select("dj_record_ext_id", "question_id", "answer")
                .join(F.broadcast(qs), "question_id")
-               .join(respondents, "dj_record_ext_id", "left_semi"))
-    return cohort(answers, filters, n, op)
+               .join(respondents, "dj_record_ext_id"))
+    return cohort(answers, filters, n, op, carry=("dj_id",))
 
 
 def answer_stats(t: Tables, dj_id: int, show_sort_order: int, condition: str,
@@ -197,7 +197,6 @@ def answer_stats(t: Tables, dj_id: int, show_sort_order: int, condition: str,
     _validate(dj_id, show_sort_order, condition, filter_numbers, filter_labels)
     members = cohort_for(t, dj_id, condition, filter_numbers, filter_labels)
     qs = campaign_questions(t, dj_id).where(F.col("sort_order") == F.lit(show_sort_order))
-    members = members.withColumn("dj_id", F.lit(dj_id).cast("bigint"))
     cells = respondent_cells(t, qs, members)
     grouped = cells.groupBy("descr", "dj_id", "answer").agg(
         F.min("question_id").alias("id"), F.max("sort_order").alias("q_number"),
@@ -211,7 +210,7 @@ def cohort_profile(t: Tables, dj_id: int, condition: str, filter_numbers: str,
     """Answer counts of every question of ``dj_id`` within one cohort."""
     members = cohort_for(t, dj_id, condition, filter_numbers, filter_labels)
     qs = campaign_questions(t, dj_id).where(F.col("sort_order").isNotNull())
-    cells = respondent_cells(t, qs, members.withColumn("dj_id", F.lit(dj_id).cast("bigint")))
+    cells = respondent_cells(t, qs, members)
     grouped = cells.groupBy("sort_order", "descr", "answer").agg(
         F.min("question_id").alias("id"), F.count("answer").alias("answers_count"))
     named = with_answer_name(grouped, t.question_answer_locale)
