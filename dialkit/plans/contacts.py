@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from dialkit.functions.columns import contains_test, load_month_label
+from dialkit.functions.columns import contains_test
 from dialkit.operators.lookups import TimeZoneResolver
 from dialkit.operators.matching import TemplateMatcher, exact_listed
 from dialkit.operators.ordinal import ordinal_within_groups

@@ -64,7 +64,7 @@ DICTIONARY_TABLES = (
     "project", "dj", "question", "app_question_staff", "question_answer_locale",
     "time_zone", "black_list_template", "cause_codes",
 )
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 # Call statuses stored in dj_record_ext.cause_codes_id.
 CAUSE_QUEUE = 1
