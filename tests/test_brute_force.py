@@ -15,6 +15,16 @@ from dialkit import jobs
 CAMPAIGN = 1007
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    """Each check runs on sf0.01 and on the odd copy (NULLs, repeated rows and keys)."""
+    import os
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return f"{root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def frames(sf001):
     names = ["dj", "project", "dj_record", "dj_record_ext", "import_phones", "black_list",
