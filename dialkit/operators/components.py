@@ -7,17 +7,23 @@ Labels propagate over the bipartite node-key graph: each round a key takes
 the smallest label of its nodes and each node the smallest label of its
 keys.  Labels only decrease, and the loop ends when a round changes none;
 the result labels every node with the smallest node id of its component.
+Each round also lets a node take its label's own label (pointer jumping),
+so long chains converge in far fewer rounds than their length.
 Each round's labels are checkpointed to the shared checkpoint folder to cut
 the lineage.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialkit.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200,
                          node: str = "node", key: str = "key") -> DataFrame:
@@ -31,12 +37,20 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     for _ in range(max_rounds):
         key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         offered = links.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("offer"))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new"),
-                           "label"))
+        hopped = (labels.join(offered, "node", "left")
+                  .select("node", "label",
+                          F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("hop")))
+        # Pointer jumping: a node's label is a node of the same component, so
+        # taking that node's label too is safe and halves long chains.
+        parents = labels.select(F.col("node").alias("hop"), F.col("label").alias("parent_label"))
+        updated = (hopped.join(parents, "hop", "left")
+                   .select("node", "label",
+                           F.least(F.col("hop"), F.coalesce(F.col("parent_label"), F.col("hop"))).alias("new")))
         updated = updated.checkpoint(eager=True)
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
         labels = updated.select("node", F.col("new").alias("label"))
+        rounds = _ + 1
         if changed == 0:
+            log.info("connected components converged after %d rounds", rounds)
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
