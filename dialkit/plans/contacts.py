@@ -33,7 +33,7 @@ from dialkit.operators.lookups import TimeZoneResolver
 from dialkit.operators.matching import TemplateMatcher, exact_listed
 from dialkit.operators.ordinal import ordinal_within_groups
 from dialkit.operators.publish import Publication
-from dialkit.sources.tables import CAUSE_BLACK_LIST, CAUSE_QUEUE, DOP_FIELDS, Tables
+from dialkit.sources.tables import CAUSE_BLACK_LIST, CAUSE_QUEUE, DOP_FIELDS, SCHEMAS, Tables, conform
 
 
 class ImportError_(Exception):
@@ -211,6 +211,14 @@ def assign_contact_ids(t: Tables, survivors: DataFrame) -> DataFrame:
     return numbered.select("import_id", (F.lit(base) + F.col("_n")).cast("bigint").alias("id"))
 
 
+def assign_respondent_ids(t: Tables, respondents: DataFrame) -> DataFrame:
+    """New respondent ids after the largest existing one, in (contact, staged row) order."""
+    base = _max_id(t.dj_record_ext)
+    numbered = ordinal_within_groups(respondents, [], [F.col("contact_import_id").asc(),
+                                                       F.col("import_id").asc()], out="_n")
+    return numbered.withColumn("id", (F.lit(base) + F.col("_n")).cast("bigint")).drop("_n")
+
+
 def plan_import(t: Tables, dj_id: int, as_of: dt.datetime, pair_by_row: bool = False,
                 load_id: int | None = None) -> ImportPlan:
     dedupe = dedupe_applies(t, dj_id)
@@ -243,6 +251,7 @@ def plan_import(t: Tables, dj_id: int, as_of: dt.datetime, pair_by_row: bool = F
         F.lit(lid).cast("bigint").alias("load_id"),
         tz.zone_id("timezone").alias("timezone_id"),
         *DOP_FIELDS, F.lit(period).alias("period"))
+    respondents = assign_respondent_ids(t, respondents)
     contact_phones = t.dj_record.select(F.col("id").alias("dj_record_id"), "phone") \
         .join(flagged.select("phone"), "phone", "left_semi")
     flags = (t.dj_record_ext.join(contact_phones, "dj_record_id", "left_semi")
@@ -268,8 +277,9 @@ def run_import(t: Tables, dj_id: int, overview: str, countload: int, as_of: dt.d
 
     Outputs, each a table under the published attempt: ``import_phones`` (the
     staging table after deduplication), ``dj_record`` and ``dj_record_ext``
-    (the appended rows, partitioned by load month), ``dj_load`` (one row) and
-    ``status_changes`` (existing respondents set to BLACK_LIST).  Rerunning
+    (the appended rows in those tables' schemas, with new ids, partitioned by
+    load month), ``dj_load`` (one row) and ``status_changes`` (existing
+    respondents set to BLACK_LIST).  Rerunning
     with the same parameters after a completed run writes nothing.
     """
     pub = Publication(t.spark, f"{out_root.rstrip('/')}/import-{_run_key(dj_id, overview, countload, as_of, t.tables_dir)}")
@@ -303,11 +313,11 @@ def _publish(t: Tables, plan: ImportPlan, pub: Publication, dj_id: int, overview
             raise ImportInterrupted(f"stopped after writing {name}")
 
     step("import_phones", plan.survivors)
-    step("dj_record", plan.contacts, ["period"])
+    step("dj_record", conform(plan.contacts, SCHEMAS["dj_record"]), ["period"])
     load = t.spark.createDataFrame([(plan.load_id, dj_id, overview, countload)],
                                    "id bigint, dj_id bigint, overview string, countload int")
     step("dj_load", load)
-    step("dj_record_ext", plan.respondents, ["period"])
+    step("dj_record_ext", conform(plan.respondents, SCHEMAS["dj_record_ext"]), ["period"])
     step("status_changes", plan.flags)
     lines = [first, f"Count records for import {n}", f"Inserted into dj_record  {n}",
              f"_dj_load_id = {plan.load_id}", "Black list scanned",

@@ -197,6 +197,11 @@ def test_import_publishes_once(spark, tmp_path):
     assert [r.message for r in again.orderBy("step").collect()] == lines
     added = {r.table_name: r.rows_added for r in contacts.rows_added(pub).collect()}
     assert added == {"dj_record": 5, "dj_load": 1, "dj_record_ext": 6}
+    stored = pub.table("dj_record_ext").collect()
+    assert sorted(r.id for r in stored) == list(range(13, 19))
+    assert set(pub.table("dj_record_ext").columns) == set(SCHEMAS["dj_record_ext"].fieldNames())
+    new_contacts = {r.id for r in pub.table("dj_record").collect()}
+    assert {r.dj_record_id for r in stored} <= new_contacts and min(new_contacts) == 3
 
 
 def test_import_of_only_known_phones_fails(spark, tmp_path):
