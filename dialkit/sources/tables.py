@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 _B = T.LongType()
 _I = T.IntegerType()
@@ -95,7 +96,8 @@ class Tables:
 
     ``tables.question_answer`` reads ``question_answer.parquet`` with its
     declared columns.  ``tables.small("question")`` returns the same table
-    marked for broadcast after checking its row count.
+    marked for broadcast after checking its row count; the dictionaries are
+    all counted together in one job the first time one is asked for.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -103,6 +105,7 @@ class Tables:
         self.tables_dir = tables_dir.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
         self._small: dict[str, DataFrame] = {}
+        self._sizes: dict[str, int] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.tables_dir}/{name}.parquet"
@@ -117,9 +120,36 @@ class Tables:
     def small(self, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """The table hinted for broadcast if it holds at most ``limit`` rows."""
         if name not in self._small:
-            self._small[name] = bounded_broadcast(self.read(name), limit)
+            if name in DICTIONARY_TABLES and limit == BROADCAST_ROW_LIMIT:
+                n = self._dictionary_sizes().get(name)
+                df = self.read(name)
+                self._small[name] = F.broadcast(df) if n is not None and n <= limit else df
+            else:
+                self._small[name] = bounded_broadcast(self.read(name), limit)
         return self._small[name]
 
+    def _dictionary_sizes(self) -> dict[str, int]:
+        """Row counts (capped at the bound + 1) of all dictionaries, in one job."""
+        if self._sizes is None:
+            parts = []
+            for name in DICTIONARY_TABLES:
+                try:
+                    df = self.read(name)
+                except AnalysisException:
+                    continue
+                parts.append(df.limit(BROADCAST_ROW_LIMIT + 1).select(F.lit(name).alias("t")))
+            sizes: dict[str, int] = {}
+            if parts:
+                union = parts[0]
+                for p in parts[1:]:
+                    union = union.unionAll(p)
+                sizes = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+                for p_name in DICTIONARY_TABLES:
+                    if p_name in self._cache and p_name not in sizes:
+                        sizes[p_name] = 0
+            self._sizes = sizes
+        return self._sizes
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
