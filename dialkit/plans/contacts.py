@@ -251,7 +251,6 @@ def plan_import(t: Tables, dj_id: int, as_of: dt.datetime, pair_by_row: bool = F
         F.lit(lid).cast("bigint").alias("load_id"),
         tz.zone_id("timezone").alias("timezone_id"),
         *DOP_FIELDS, F.lit(period).alias("period"))
-    respondents = assign_respondent_ids(t, respondents)
     contact_phones = t.dj_record.select(F.col("id").alias("dj_record_id"), "phone") \
         .join(flagged.select("phone"), "phone", "left_semi")
     flags = (t.dj_record_ext.join(contact_phones, "dj_record_id", "left_semi")
@@ -317,7 +316,8 @@ def _publish(t: Tables, plan: ImportPlan, pub: Publication, dj_id: int, overview
     load = t.spark.createDataFrame([(plan.load_id, dj_id, overview, countload)],
                                    "id bigint, dj_id bigint, overview string, countload int")
     step("dj_load", load)
-    step("dj_record_ext", conform(plan.respondents, SCHEMAS["dj_record_ext"]), ["period"])
+    step("dj_record_ext", conform(assign_respondent_ids(t, plan.respondents), SCHEMAS["dj_record_ext"]),
+         ["period"])
     step("status_changes", plan.flags)
     lines = [first, f"Count records for import {n}", f"Inserted into dj_record  {n}",
              f"_dj_load_id = {plan.load_id}", "Black list scanned",
