@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialkit.functions.columns import month_label
-from dialkit.sources.tables import SCHEMAS
+from dialkit.sources.tables import SCHEMAS, bounded_broadcast
 from dialkit.streaming.answers import run, stream_table
 
 ANSWER_KEY = ["dj_record_ext_id", "question_id"]
@@ -52,8 +52,8 @@ def ingest_answers(spark: SparkSession, path: str, respondents: DataFrame, quest
     raw = read_declared(spark, path, SCHEMAS["question_answer"]).observe(obs, F.count(F.lit(1)).alias("rows"))
     known_resp = respondents.select(F.col("id").alias("dj_record_ext_id")).distinct() \
         .withColumn("_resp", F.lit(True))
-    known_q = F.broadcast(questions.select(F.col("id").alias("question_id")).distinct()
-                          .withColumn("_q", F.lit(True)))
+    known_q = bounded_broadcast(questions.select(F.col("id").alias("question_id")).distinct()
+                                .withColumn("_q", F.lit(True)))
     checked = raw.join(known_resp, "dj_record_ext_id", "left").join(known_q, "question_id", "left")
     reason = (F.when(F.col("createdate").isNull(), "null_createdate")
               .when(F.col("_resp").isNull(), "no_respondent")

@@ -59,9 +59,9 @@ def respondents_with_campaign(t: Tables, dj_id: int | None = None, active_only:
 
 def respondent_cells(t: Tables, questions: DataFrame, respondents: DataFrame) -> DataFrame:
     """Cells: respondents x questions of their campaign, answers left-joined."""
-    grid = respondents.join(F.broadcast(questions), "dj_id")
+    grid = respondents.join(t.broadcast_derived(questions, "dj", "app_question_staff", "question"), "dj_id")
     answers = t.question_answer.join(
-        F.broadcast(questions.select("question_id").distinct()), "question_id", "left_semi")
+        t.broadcast_derived(questions.select("question_id").distinct(), "dj", "app_question_staff", "question"), "question_id", "left_semi")
     return grid.join(answers, ["dj_record_ext_id", "question_id"], "left")
 
 
@@ -181,7 +181,7 @@ def cohort_for(t: Tables, dj_id: int, condition: str, filter_numbers: str,
     qs = active_questions(t).select("question_id", "sort_order").join(
         F.broadcast(filters.select("sort_order").distinct()), "sort_order", "left_semi")
     answers = (t.question_answer.select("dj_record_ext_id", "question_id", "answer")
-               .join(F.broadcast(qs), "question_id")
+               .join(t.broadcast_derived(qs, "question"), "question_id")
                .join(respondents, "dj_record_ext_id"))
     return cohort(answers, filters, n, op, carry=("dj_id",))
 
@@ -229,13 +229,13 @@ def labelled_answer_report(t: Tables) -> DataFrame:
     cq = campaign_questions(t).groupBy("dj_id", "question_id").agg(F.count(F.lit(1)).alias("links"))
     resp = respondents_with_campaign(t).select("dj_record_ext_id", "dj_id")
     answers = t.question_answer.select("dj_record_ext_id", "question_id", "answer")
-    answered = answers.join(resp, "dj_record_ext_id").join(F.broadcast(cq), ["dj_id", "question_id"])
+    answered = answers.join(resp, "dj_record_ext_id").join(t.broadcast_derived(cq, "dj", "app_question_staff", "question"), ["dj_id", "question_id"])
     counts = answered.groupBy("dj_id", "question_id", "answer").agg(
         (F.count("answer") * F.first("links")).alias("answers_count"))
     per_campaign = resp.groupBy("dj_id").agg(F.count(F.lit(1)).alias("_active"))
     answering = (answered.groupBy("dj_id", "question_id")
                  .agg(F.countDistinct("dj_record_ext_id").alias("_answering")))
-    gaps = (F.broadcast(cq).join(per_campaign, "dj_id")
+    gaps = (t.broadcast_derived(cq, "dj", "app_question_staff", "question").join(per_campaign, "dj_id")
             .join(answering, ["dj_id", "question_id"], "left")
             .where(F.col("_active") > F.coalesce(F.col("_answering"), F.lit(0)))
             .select("dj_id", "question_id", F.lit(None).cast("string").alias("answer"),
@@ -274,7 +274,7 @@ def cohort_members(t: Tables) -> DataFrame:
     resp = respondents_with_campaign(t).select("dj_record_ext_id", "dj_id")
     rows = (t.question_answer.where(F.col("answer").isNotNull())
             .select("dj_record_ext_id", "question_id", "answer")
-            .join(F.broadcast(qs), "question_id")
+            .join(t.broadcast_derived(qs, "question"), "question_id")
             .join(resp, "dj_record_ext_id"))
     return rows.select("dj_id", "sort_order", "answer", "dj_record_ext_id").distinct()
 
@@ -307,7 +307,8 @@ def multi_select_option_counts(t: Tables) -> DataFrame:
 
 def unknown_answer_tags(t: Tables) -> DataFrame:
     known = t.small("question_answer_locale").select(F.col("tag").alias("token")).distinct()
-    rows = _distinct_tokens(t.question_answer).join(F.broadcast(known), "token", "left_anti")
+    rows = _distinct_tokens(t.question_answer).join(t.broadcast_derived(known, "question_answer_locale"),
+                                                    "token", "left_anti")
     return rows.groupBy("token").agg(
         F.count(F.lit(1)).alias("answer_rows"),
         F.countDistinct("dj_record_ext_id").alias("respondents"))
@@ -349,10 +350,10 @@ def question_completion_rate(t: Tables) -> DataFrame:
     answered = (t.question_answer.where(F.col("answer").isNotNull())
                 .select("dj_record_ext_id", "question_id")
                 .join(resp, "dj_record_ext_id")
-                .join(F.broadcast(cq), ["dj_id", "question_id"], "left_semi")
+                .join(t.broadcast_derived(cq, "dj", "app_question_staff", "question"), ["dj_id", "question_id"], "left_semi")
                 .groupBy("dj_id", "question_id")
                 .agg(F.countDistinct("dj_record_ext_id").alias("answered")))
-    out = (F.broadcast(cq).join(active, "dj_id", "left")
+    out = (t.broadcast_derived(cq, "dj", "app_question_staff", "question").join(active, "dj_id", "left")
            .join(answered, ["dj_id", "question_id"], "left")
            .select("dj_id", "question_id",
                    F.coalesce(F.col("active_respondents"), F.lit(0)).alias("active_respondents"),
@@ -378,7 +379,7 @@ def two_question_crosstab(t: Tables, dj_id: int, row_question: int, col_question
 def question_order_conflicts(t: Tables) -> DataFrame:
     links = t.small("app_question_staff").select("app_id", "question_id").distinct()
     qs = active_questions(t).select("question_id", "sort_order")
-    linked = links.join(F.broadcast(qs), "question_id")
+    linked = links.join(t.broadcast_derived(qs, "question"), "question_id")
     agg = linked.groupBy("app_id", "sort_order").agg(
         F.count(F.lit(1)).alias("questions"), F.min("question_id").alias("min_id"),
         F.max("question_id").alias("max_id"))

@@ -128,6 +128,15 @@ class Tables:
                 self._small[name] = bounded_broadcast(self.read(name), limit)
         return self._small[name]
 
+    def is_small(self, *names: str) -> bool:
+        """True when every named dictionary passed the broadcast size check."""
+        sizes = self._dictionary_sizes()
+        return all(sizes.get(n, BROADCAST_ROW_LIMIT + 1) <= BROADCAST_ROW_LIMIT for n in names)
+
+    def broadcast_derived(self, df: DataFrame, *names: str) -> DataFrame:
+        """Hint ``df``, derived only from the named dictionaries, when they are all small."""
+        return F.broadcast(df) if self.is_small(*names) else df
+
     def _dictionary_sizes(self) -> dict[str, int]:
         """Row counts (capped at the bound + 1) of all dictionaries, in one job."""
         if self._sizes is None:
