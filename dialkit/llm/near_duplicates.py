@@ -5,12 +5,12 @@ signature: the minima of many universal hash functions over the set.  Documents
 signatures agree in a whole band share a bucket.  With 32 bands of 5 minima, a pair of
 similarity 0.8 misses all buckets with probability 3e-6.
 
-Buckets are never expanded into all their pairs.  In each pass, the smallest document
-of a bucket is compared with those not yet in its component, first by signature
-and then on full sets, and then leaves the bucket.  Buckets that lie in one component
-are done.  Passes go on until few enough pairs remain to compare them all, so
-every link between bucket mates is found, and a bucket of any size costs each pass one
-comparison a document at most.
+Buckets are not expanded into all their pairs.  In each pass, one document of a bucket
+is compared with those not yet in its component, first by signature and then on
+full sets, and then leaves the bucket.  Buckets that lie in one component are done.
+Passes go on until so few pairs of different components remain that all can be compared,
+so every link that could join two components is found, and a bucket of any size costs
+each pass one comparison a document at most.
 
 Documents with equal sets are linked without comparison.  A document without words is
 linked with none.  A null text counts as empty.  Rows that share an id are one
@@ -35,6 +35,8 @@ BANDS, ROWS = 32, 5
 SLACK = 0.16
 #: Document ids up to this number are sent to all executors (8 bytes each); more are joined.
 BROADCAST_IDS = 4_000_000
+#: All remaining pairs are compared at once when there are this many a row at most.
+PAIRS_PER_ROW = 16
 _seeds = np.random.default_rng(7)
 _FACTORS = _seeds.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _seeds.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -130,6 +132,33 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return chosen.mapInArrow(describe, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    common = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+            .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
+
+
+def _open_buckets(left: DataFrame, found: DataFrame, work: Workspace) -> tuple[DataFrame, int, int]:
+    """The buckets that hold several components, their rows, and the pairs still to compare.
+
+    Rows outside their bucket's largest component are marked ``outside``; the smallest of them
+    is the ``head``.  Any pair of two components has a row outside.
+    """
+    placed = left.join(found, left["id"] == found["node"], "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count("id").alias("n"))
+    sizes = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("n").alias("components"))
+    open_ = sizes.where("components > 1").select("bucket", "main", F.col("n").alias("size"))
+    marked = placed.join(open_, "bucket").withColumn("outside", F.col("component") != F.col("main.component"))
+    heads = marked.where("outside").groupBy("bucket").agg(F.min("id").alias("head"))
+    left = work.keep(marked.join(heads, "bucket").drop("main"))
+    rows, pairs = left.agg(F.count("id"), F.sum(F.when(F.col("outside"), F.col("size")))).first()
+    return left, rows, pairs
+
+
 def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id, kept for every row of ``docs`` (doc_id, text).
 
@@ -139,47 +168,33 @@ def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = 5, pe
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     every = work.keep(_fingerprints(docs, shingle_words))
     filled = every.where("doc_id is not null and set_key is not null")
-    first = filled.groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    equal = filled.join(first, "set_key").where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    first = work.keep(filled.groupBy("set_key").agg(F.min("doc_id").alias("id")))
+    # One document stands for all with the same set.
     prints = work.keep(filled.join(first, "set_key").where("doc_id = id")
-                       .select("id", "n_shingles", "signature").dropDuplicates(["id"]))
-
+                       .select("id", "signature").dropDuplicates(["id"]))
     spread = _buckets(prints)
     shared = spread.groupBy("bucket").agg(F.count("id").alias("n")).where("n > 1").select("bucket")
     left = work.keep(spread.join(shared, "bucket"))
-    sets = None
-    links = work.keep(equal)
-    found = connected_components(links, work)
-    while True:
-        # Buckets with more than one component, and the pairs that comparing all would take.
-        placed = left.join(found, left["id"] == found["node"], "left").select(
-            "bucket", "id", F.coalesce("component", "id").alias("component"))
-        open_ = placed.groupBy("bucket").agg(
-            F.min("id").alias("head"), F.count("id").alias("n"), F.min("component").alias("low"),
-            F.max("component").alias("high")).where("low != high").select("bucket", "head", "n")
-        left = work.keep(placed.join(open_, "bucket"))
-        rows, all_pairs = left.agg(F.count("id"), F.sum((F.col("n") - 1) / 2)).first()
+    sets = work.keep(_sets_of(docs, left.select("id").distinct(), shingle_words))
+    found = left.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
+    links = None
+    last = False
+    while not last:
+        left, rows, pairs_left = _open_buckets(left, found, work)
         if not rows:
             break
-        last = all_pairs <= 4 * rows
-        heads = left.where("id = head") if not last else left
-        one = heads.select("bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
+        last = pairs_left <= PAIRS_PER_ROW * rows
+        one = left.where("outside" if last else "id = head")
+        one = one.select("bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
         two = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_component"))
-        pairs = one.join(two, "bucket").where("a < b and a_component != b_component").select("a", "b").distinct()
-        pairs = work.keep(_alike(pairs, prints, percent / 100))
-        if sets is None:
-            sets = work.keep(_sets_of(docs, left.select("id").distinct(), shingle_words))
-        common = F.size(F.array_intersect("x", "y"))
-        verified = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-                    .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                    .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
-        links = work.keep(links.union(verified))
+        pairs = (one.join(two, "bucket").where("a_component != b_component")
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        verified = _verified(_alike(pairs, prints, percent / 100), sets, percent)
+        links = work.keep(verified if links is None else links.union(verified))
         found = connected_components(links, work)
-        if last:
-            break
         left = left.where("id != head").select("bucket", "id")
 
-    found = found.withColumnRenamed("node", "doc_id")
-    return (every.select("doc_id", "n_shingles").join(found, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    found = found.withColumnRenamed("node", "id")
+    return (every.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left").join(found, "id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

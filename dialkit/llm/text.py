@@ -18,9 +18,9 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b"""!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~""")] = True
-_LOWER = np.arange(256)
+_LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_KEYS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_BYTE_KEYS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -99,10 +99,12 @@ def word_hashes(column: pa.Array, punctuation: bool = True) -> Words:
         keep = ~_PUNCTUATION[data]
         offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
         data = data[keep]
-    return hash_spans(data, *(edges := _edges(data, offsets)), np.searchsorted(edges[0], offsets))
+    starts, ends = _edges(data, offsets)
+    return hash_spans(_LOWER[data], starts, ends, np.searchsorted(starts, offsets))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> Words:
+    """Hashes of the given spans of bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_KEYS[data] * _power("up", len(data)), out=sums[1:])
     return Words(mix((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts]), bounds)

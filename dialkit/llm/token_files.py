@@ -18,24 +18,21 @@ another; null ids come first.
 
 from __future__ import annotations
 
-import re
+import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialkit.llm.text import blocks
+from dialkit.llm.text import blocks, hash_spans, text_bytes
 
 MAGIC = b"DAC1"
 RANK_STEP = 512
-#: A space between two other visible characters always starts a new piece of the
-#: byte-level split, so texts may be encoded piecewise there.
-_CUT = re.compile(r" (?<=\S )(?=\S)")
-
 SEGMENTS = ("part int, seq int, doc_ids array<bigint>, ends array<bigint>, n_tokens bigint, codes binary")
 
 
@@ -95,56 +92,76 @@ class Segment:
         return value
 
 
+def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the texts can be cut and encoded piecewise, document starts included.
+
+    A space between two visible characters always starts a new piece of the byte-level
+    split.  Characters whose first byte may start a wide space count as not visible.
+    """
+    wide = np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))
+    plain = (data > 0x20) & (data != 0x7F)
+    ends_wide = np.zeros(len(data), bool)
+    ends_wide[1:] = wide[:-1]
+    ends_wide[2:] |= wide[:-2]
+    cut = data == 0x20
+    cut[:-1] &= (plain & ~wide)[1:]
+    cut[1:] &= (plain & ~(ends_wide & (data >= 0x80)))[:-1]
+    cut[-1:] = False
+    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(cut)
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece, remembering pieces it has met.
+    """Encodes texts piece by piece, remembering the ids of pieces it has met.
 
-    The remembered pieces are dropped when they exceed ``max_chars``, which bounds memory.
+    Pieces are told apart by 64-bit hashes.  Past ``max_pieces`` or ``max_ids`` the
+    memory starts afresh, which bounds it.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, max_chars: int = 16_000_000):
+    def __init__(self, tokenizer_file: str, end_id: int, max_pieces: int = 600_000, max_ids: int = 8_000_000):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.end_id, self.max_chars = end_id, max_chars
+        self.end_id, self.max_pieces, self.max_ids = end_id, max_pieces, max_ids
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str | bytes, int] = {}
-        self.chars = 0
+        self.known: dict[int, int] = {}
         self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
         self.flat = np.array([self.end_id], np.uint32)
 
-    def _learn(self, pieces: list[str | bytes]) -> None:
-        new = list(dict.fromkeys(p for p in pieces if p not in self.known))
-        if not new:
-            return
-        texts = [p.decode() if isinstance(p, bytes) else f" {p}" for p in new]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-        self.chars += sum(map(len, texts))
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), np.uint32, sizes.sum())])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def _codes(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The place of each piece among the known ones, after learning the new ones."""
+        distinct, example, back = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct = distinct.tolist()
+        new = [i for i, h in enumerate(distinct) if h not in self.known]
+        if new:
+            raw = data.tobytes()
+            at = example[new]
+            texts = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            self.known.update(zip((distinct[i] for i in new), range(len(self.sizes), len(self.sizes) + len(new))))
+            self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())])
+        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[back]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each with the end id, and where each text ends."""
-        if self.chars > self.max_chars:
+        if len(self.sizes) > self.max_pieces or len(self.flat) > self.max_ids:
             self._forget()
-        codes, ends = [], []
-        split = [_CUT.split(t or "") for t in texts]
-        for pieces in split:
-            pieces[0] = pieces[0].encode()  # a text's first piece has no space before it
-        self._learn([p for pieces in split for p in pieces])
-        for pieces in split:
-            codes.extend(map(self.known.__getitem__, pieces))
-            codes.append(0)
-            ends.append(len(codes))
-        codes = np.array(codes, np.int64)
+        data, offsets = text_bytes(texts)
+        starts = _piece_starts(data, offsets)
+        bounds = np.searchsorted(starts, offsets)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        pieces = self._codes(data, hash_spans(data, starts, ends, bounds).hashes, starts, ends)
+        codes = np.insert(pieces, bounds[1:], 0)  # code 0 is the end id
         sizes = self.sizes[codes]
         after = np.cumsum(sizes)
         ids = self.flat[np.arange(after[-1]) + np.repeat(self.starts[codes] - after + sizes, sizes)]
-        return ids, after[np.array(ends) - 1]
+        return ids, after[bounds[1:] + np.arange(len(texts))]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
@@ -155,7 +172,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = PieceEncoder(tokenizer_file, end_id), TaskContext.get().partitionId()
         for seq, block in enumerate(blocks(batches)):
-            ids, ends = encoder.encode(block.column("text").to_pylist())
+            ids, ends = encoder.encode(block.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([seq], pa.int32()),
                  pa.array([block.column("doc_id").to_pylist()], pa.list_(pa.int64())),
