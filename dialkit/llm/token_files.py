@@ -19,6 +19,7 @@ another; null ids come first.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -92,21 +93,40 @@ class Segment:
         return value
 
 
+def _kinds(*chars: bytes) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(b"".join(chars))] = True
+    return table
+
+
+_LETTER = _kinds(string.ascii_letters.encode())
+_MARK = _kinds(string.punctuation.replace("|", "").encode())  # "|" is part of special tokens
+_MARK_BEFORE_LETTER = _kinds(string.punctuation.replace("|", "").replace("'", "").encode())
+
+
 def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the texts can be cut and encoded piecewise, document starts included.
 
-    A space between two visible characters always starts a new piece of the byte-level
-    split.  Characters whose first byte may start a wide space count as not visible.
+    The byte-level split always starts a new piece at a space or line end between two
+    visible characters, after such a line end, and between ASCII letters and punctuation,
+    but for an apostrophe before a letter.  Characters whose first byte may start a wide
+    space count as not visible.
     """
     wide = np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))
-    plain = (data > 0x20) & (data != 0x7F)
+    visible = (data > 0x20) & (data != 0x7F)
     ends_wide = np.zeros(len(data), bool)
     ends_wide[1:] = wide[:-1]
     ends_wide[2:] |= wide[:-2]
-    cut = data == 0x20
-    cut[:-1] &= (plain & ~wide)[1:]
-    cut[1:] &= (plain & ~(ends_wide & (data >= 0x80)))[:-1]
-    cut[-1:] = False
+    after, before = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    after[1:] = (visible & ~(ends_wide & (data >= 0x80)))[:-1]
+    before[:-1] = (visible & ~wide)[1:]
+    # The last character of one document is no neighbour of the next one's first.
+    after[offsets[:-1][offsets[:-1] < len(data)]] = False
+    before[offsets[1:][offsets[1:] > 0] - 1] = False
+    line = (data == 0x0A) & after & before
+    letter = _LETTER[data]
+    cut = ((data == 0x20) & after & before) | line
+    cut[1:] |= line[:-1] | (_MARK[data][1:] & letter[:-1]) | (letter[1:] & _MARK_BEFORE_LETTER[data][:-1])
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
@@ -118,7 +138,7 @@ class PieceEncoder:
     memory starts afresh, which bounds it.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, max_pieces: int = 600_000, max_ids: int = 8_000_000):
+    def __init__(self, tokenizer_file: str, end_id: int, max_pieces: int = 3_000_000, max_ids: int = 16_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
@@ -127,30 +147,33 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.known, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # sorted hashes, their codes
+        self.starts, self.sizes = np.zeros(1, np.int32), np.ones(1, np.int32)
         self.flat = np.array([self.end_id], np.uint32)
 
     def _codes(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The place of each piece among the known ones, after learning the new ones."""
+        """The code of each piece, after learning the new ones."""
         distinct, example, back = np.unique(hashes, return_index=True, return_inverse=True)
-        distinct = distinct.tolist()
-        new = [i for i, h in enumerate(distinct) if h not in self.known]
-        if new:
-            raw = data.tobytes()
-            at = example[new]
-            texts = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+        at = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), bool)
+        new[at < len(self.known)] = self.known[at[at < len(self.known)]] != distinct[at < len(self.known)]
+        if new.any():
+            raw, example = data.tobytes(), example[new]
+            texts = [raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())]
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.known.update(zip((distinct[i] for i in new), range(len(self.sizes), len(self.sizes) + len(new))))
-            self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
+            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+            codes = np.arange(len(self.sizes), len(self.sizes) + len(ids), dtype=np.int32)
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.codes = np.insert(self.codes, at[new], codes)
+            self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes, dtype=np.int32) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())])
-        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[back]
+            at = np.searchsorted(self.known, distinct)
+        return self.codes[at][back] if len(distinct) else np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each with the end id, and where each text ends."""
-        if len(self.sizes) > self.max_pieces or len(self.flat) > self.max_ids:
+        if len(self.known) > self.max_pieces or len(self.flat) > self.max_ids:
             self._forget()
         data, offsets = text_bytes(texts)
         starts = _piece_starts(data, offsets)
