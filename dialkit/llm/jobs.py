@@ -36,7 +36,7 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in the documents."""
-    return license_scan.find_licenses(table(spark, tables_dir, "documents"))
+    return license_scan.find_licenses(table(spark, tables_dir, "documents"), Workspace(spark, "license_scan"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -192,7 +192,7 @@ class LanguageModel:
                          dict(zip(split(self.triples[0], 3), self.triples[1].tolist())), self.word_counts)
 
 
-_automata: dict[int, Automaton] = {}
+_automata: dict[str, Automaton] = {}  # of the current run, built once a worker
 
 
 def score(docs: DataFrame, model: LanguageModel, work: Workspace) -> DataFrame:
@@ -202,15 +202,15 @@ def score(docs: DataFrame, model: LanguageModel, work: Workspace) -> DataFrame:
     automaton's log10 probability of the text.
     """
     parts = {k: v for k, v in vars(model).items() if k not in ("spark", "counts")}
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
+    shared, run = docs.sparkSession.sparkContext.broadcast(parts), work.path
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = LanguageModel.__new__(LanguageModel)
         vars(own).update(shared.value)
-        if shared.id not in _automata:
+        if run not in _automata:
             _automata.clear()
-            _automata[shared.id] = own.automaton()
-        automaton = _automata[shared.id]
+            _automata[run] = own.automaton()
+        automaton = _automata[run]
         logs = np.column_stack([own.base_logs(own.word_counts), own.word_logs(own.word_counts)])
         logs = np.concatenate([np.zeros((1, 2)), logs])
         for block in blocks(batches):

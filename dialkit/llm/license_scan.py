@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialkit.llm.tables import Workspace
+
 SHINGLE = 5
 WIDEST = 32
 BANDS = 8
@@ -88,40 +90,38 @@ def telling_words(templates: dict[str, str]) -> list[str]:
     return sorted(chosen)
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+def _shingled(texts: DataFrame, work: Workspace) -> DataFrame:
+    """row, id, n (words) and shingles; written, so that no later expression computes them again."""
+    words = work.keep(texts.select(F.monotonically_increasing_id().alias("row"), "id", _words(F.col("text")).alias("words")))
+    return work.keep(words.select("row", "id", F.size("words").alias("n"), _shingles("words").alias("shingles")))
+
+
+def find_licenses(docs: DataFrame, work: Workspace, templates: dict[str, str] | None = None) -> DataFrame:
     """doc_id, license, start_word (from 0), containment: each license's best place in each document that has it.
 
     Templates need at least five words.
     """
     spark, templates = docs.sparkSession, templates or TEMPLATES
-    known = (spark.createDataFrame(list(templates.items()), "license string, text string")
-             .withColumn("words", _words(F.col("text"))).withColumn("shingles", _shingles("words"))
-             .select("license", F.size("words").alias("n"), "shingles"))
+    known = _shingled(spark.createDataFrame(list(templates.items()), "id string, text string"), work)
     lengths = {r.n for r in known.select("n").collect()}
     if min(lengths) < SHINGLE:
         raise ValueError(f"a template has fewer than {SHINGLE} words")
     widths = sorted({min(n, WIDEST) for n in lengths})
     keys = lambda step: F.explode(F.concat(*[_window_keys(w, step(w)) for w in widths])).alias("window")
-    index = known.select("license", F.col("shingles").alias("wanted"), keys(lambda w: 1)).select(
-        "license", "wanted", F.col("window.at").alias("offset"), "window.key").dropDuplicates(["license", "key"])
-    wanted = [r.key for r in index.select("key").distinct().collect()]  # fixed by the templates
+    index = work.keep(known.select("row", keys(lambda w: 1)).select(
+        F.col("row").alias("template"), F.col("window.at").alias("offset"), "window.key").dropDuplicates(["template", "key"]))
+    wanted = known.select(F.col("row").alias("template"), F.col("id").alias("license"), F.col("shingles").alias("wanted"))
 
-    longest = max(lengths)
     text = F.lower("text")
     possible = reduce(lambda a, b: a | b, [text.contains(w) for w in telling_words(templates)])
-    hits = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where(possible)
-            .select("doc_id", _words(F.col("text")).alias("words"))
-            .select("doc_id", _shingles("words").alias("shingles"))
-            .withColumn("windows", F.filter(F.concat(*[_window_keys(w, max(1, w // 8)) for w in widths]),
-                                            lambda x: x["key"].isin(wanted)))
-            .where(F.size("windows") > 0)
-            .select("doc_id", "shingles", F.explode("windows").alias("window"))
-            .withColumn("base", F.greatest(F.lit(1), F.col("window.at") - longest))
-            .select("doc_id", "window.at", "window.key", "base", F.slice("shingles", F.col("base"), 2 * longest).alias("near")))
-    start = F.greatest(F.lit(1), F.col("at") - F.col("offset") + 1)
-    there = F.slice("near", F.greatest(F.lit(1), F.col("start") - F.col("base") + 1), F.size("wanted"))
+    texts = _shingled(docs.where(possible).select(F.col("doc_id").cast("bigint").alias("id"), "text"), work)
+    # Few windows meet a template's; only they are brought together with the texts again.
+    places = (texts.select("row", keys(lambda w: max(1, w // 8))).select("row", "window.at", "window.key")
+              .join(F.broadcast(index), "key")
+              .select("row", "template", F.greatest(F.lit(1), F.col("at") - F.col("offset") + 1).alias("start")).distinct())
+    there = F.slice("shingles", F.col("start"), F.size("wanted"))
     share = F.size(F.array_intersect(there, "wanted")) / F.size(F.array_distinct("wanted"))
-    return (hits.join(F.broadcast(index), "key").withColumn("start", start).withColumn("containment", share)
-            .where(F.col("containment") >= CONTAINED)
-            .groupBy("doc_id", "license").agg(F.max(F.struct("containment", -F.col("start"))).alias("best"))
+    return (texts.join(places, "row").join(F.broadcast(wanted), "template")
+            .select("id", "license", "start", share.alias("containment")).where(F.col("containment") >= CONTAINED)
+            .groupBy(F.col("id").alias("doc_id"), "license").agg(F.max(F.struct("containment", -F.col("start"))).alias("best"))
             .select("doc_id", "license", (-F.col("best.col2") - 1).alias("start_word"), "best.containment"))
