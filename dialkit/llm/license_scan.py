@@ -64,14 +64,17 @@ def _from_one(n: Column, step: int = 1) -> Column:
 
 
 def _shingles(words: str) -> Column:
-    return F.transform(_from_one(F.size(words) - SHINGLE + 1), lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
+    return F.transform(_from_one(F.size(words) - SHINGLE + 1),
+                       lambda i: F.xxhash64(*[F.get(words, i + k - 1) for k in range(SHINGLE)]))
 
 
 def _window_keys(width: int, step: int) -> Column:
     """(at, key) of every band of the windows of ``width`` words over column ``shingles``."""
     seeds = F.array(*[F.xxhash64(F.lit(f"band {b}")) for b in range(BANDS)])
     size = width - SHINGLE + 1
-    least = lambda at, seed: F.array_min(F.transform(F.slice("shingles", at, size), lambda x: x.bitwiseXOR(seed)))
+    # Single elements are cheap to reach; slice() would copy the whole text for every window.
+    least = lambda at, seed: F.array_min(F.transform(
+        F.sequence(at - 1, at + size - 2), lambda i: F.get("shingles", i).bitwiseXOR(seed)))
     return F.flatten(F.transform(
         _from_one(F.size("shingles") - size + 1, step),
         lambda at: F.transform(seeds, lambda seed: F.struct(
