@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from dialkit.llm.text import blocks, word_hashes
 
-SAMPLE_ROWS = 8000
-MIN_DOCUMENTS = 5
+SAMPLE_ROWS = 4000
+MIN_DOCUMENTS = 8
 FACTORS = 4
 
 
@@ -54,7 +54,7 @@ class FactorizationMachine(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.logits(docs, terms, len(column)), -500, 500)))
 
 
-def fit(docs: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, steps: int = 150, rate: float = 0.05,
+def fit(docs: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, steps: int = 80, rate: float = 0.1,
         decay: float = 2e-4, seed: int = 0) -> FactorizationMachine:
     """Fit on pairs (document number, distinct term hash) and a 0/1 label per document, by Adam on all rows."""
     terms, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
