@@ -38,8 +38,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of a string column and the offsets of its values; null counts as empty."""
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
+def text_bytes(column: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a string column and the offsets of its values; null counts as empty.
+
+    Without ``punctuation``, ASCII punctuation is left out.
+    """
     if column.null_count:
         column = column.fill_null("")
     if not len(column):
@@ -48,7 +56,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, kind)[column.offset: column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    return data[offsets[0]: offsets[-1]], offsets - offsets[0]
+    data, offsets = data[offsets[0]: offsets[-1]], offsets - offsets[0]
+    if not punctuation:
+        keep = ~_PUNCTUATION[data]
+        data, offsets = data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+    return data, offsets
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
@@ -94,11 +106,7 @@ def count_words(column: pa.Array) -> np.ndarray:
 
 def word_hashes(column: pa.Array, punctuation: bool = True) -> Words:
     """Hashes of all words; without ``punctuation``, ASCII punctuation is left out of the texts."""
-    data, offsets = text_bytes(column)
-    if not punctuation:
-        keep = ~_PUNCTUATION[data]
-        offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
-        data = data[keep]
+    data, offsets = text_bytes(column, punctuation)
     return word_edges(data, offsets)[2]
 
 

@@ -20,11 +20,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialkit.llm.text import blocks, word_hashes
+from dialkit.llm.text import blocks, hash_spans, lower, text_bytes, word_edges
 
 SAMPLE_ROWS = 4000
 MIN_DOCUMENTS = 8
 FACTORS = 4
+STEM_BYTES = 4
+
+
+def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of each text and of longer words' first ``STEM_BYTES`` bytes, and whose they are.
+
+    Punctuation is left out.  Stems catch inflections and compounds that were not seen before.
+    """
+    data, offsets = text_bytes(column, punctuation=False)
+    starts, ends, words = word_edges(data, offsets)
+    long = ends - starts > STEM_BYTES
+    stems = hash_spans(lower(data), starts[long], starts[long] + STEM_BYTES, words.bounds).hashes ^ np.uint64(1)
+    docs = np.repeat(np.arange(len(column)), np.diff(words.bounds))
+    return np.concatenate([words.hashes, stems]), np.concatenate([docs, docs[long]])
 
 
 class FactorizationMachine(NamedTuple):
@@ -45,16 +59,15 @@ class FactorizationMachine(NamedTuple):
 
     def score(self, column: pa.Array) -> np.ndarray:
         """Probability of toxicity of each text."""
-        words = word_hashes(column)
-        at = np.minimum(np.searchsorted(self.terms, words.hashes), len(self.terms) - 1)
-        known = np.flatnonzero(self.terms[at] == words.hashes)
-        docs = np.searchsorted(words.bounds, known, "right") - 1
-        distinct = np.unique(docs * len(self.terms) + at[known])
+        hashes, docs = terms_of(column)
+        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        known = self.terms[at] == hashes
+        distinct = np.unique(docs[known] * len(self.terms) + at[known])
         docs, terms = np.divmod(distinct, len(self.terms))
         return 1 / (1 + np.exp(-np.clip(self.logits(docs, terms, len(column)), -500, 500)))
 
 
-def fit(docs: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, steps: int = 80, rate: float = 0.1,
+def fit(docs: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, steps: int = 50, rate: float = 0.1,
         decay: float = 2e-4, seed: int = 0) -> FactorizationMachine:
     """Fit on pairs (document number, distinct term hash) and a 0/1 label per document, by Adam on all rows."""
     terms, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -84,8 +97,9 @@ def fit(docs: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, steps: int = 80
 
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        words = word_hashes(block.column("text"))
-        terms = [np.unique(words.hashes[a:b]).tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+        hashes, docs = terms_of(block.column("text"))
+        order = np.argsort(docs, kind="stable")
+        terms = [np.unique(x).tobytes() for x in np.split(hashes[order], np.cumsum(np.bincount(docs, minlength=block.num_rows))[:-1])]
         yield pa.RecordBatch.from_arrays([block.column("toxic"), pa.array(terms, pa.binary())], ["toxic", "terms"])
 
 
