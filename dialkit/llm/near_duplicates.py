@@ -5,12 +5,13 @@ signature: the minima of many universal hash functions over the set.  Documents
 signatures agree in a whole band share a bucket.  With 32 bands of 5 minima, a pair of
 similarity 0.8 misses all buckets with probability 3e-6.
 
-Buckets are not expanded into all their pairs.  In each pass, one document of a bucket
-is compared with those not yet in its component, first by signature and then on
-full sets, and then leaves the bucket.  Buckets that lie in one component are done.
-Passes go on until so few pairs of different components remain that all can be compared,
-so every link that could join two components is found, and a bucket of any size costs
-each pass one comparison a document at most.
+Buckets are not expanded into all their pairs.  In each pass, one document outside a
+bucket's largest component is compared with all other components, and all documents
+outside with one of the largest component, first by signature and then on full sets.
+Buckets that lie in one component are done.  When so few pairs of different components
+remain that all can be compared, this is done at once and ends the work.  Otherwise passes go
+on until one finds no link that joins two components.  A bucket of any size costs
+each pass two comparisons a document at most.
 
 Documents with equal sets are linked without comparison.  A document without words is
 linked with none.  A null text counts as empty.  Rows that share an id are one
@@ -140,25 +141,42 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _open_buckets(left: DataFrame, found: DataFrame, work: Workspace) -> tuple[DataFrame, int, int]:
+def _open_buckets(left: DataFrame, found: DataFrame, number: int, work: Workspace) -> tuple[DataFrame, int, int]:
     """The buckets that hold several components, their rows, and the pairs still to compare.
 
     Rows outside their bucket's largest component are marked ``outside``; the smallest of them
-    is the ``head``.  Any pair of two components has a row outside.
+    is the ``head``.  The ``probe`` is a row of the largest component, another one in each pass.
     """
     placed = left.join(found, left["id"] == found["node"], "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
     sizes = placed.groupBy("bucket", "component").agg(F.count("id").alias("n"))
-    sizes = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("n").alias("components"))
-    open_ = sizes.where("components > 1").select("bucket", "main", F.col("n").alias("size"))
+    open_ = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count("n").alias("components")
+    ).where("components > 1").select("bucket", "main", "size")
     marked = placed.join(open_, "bucket").withColumn("outside", F.col("component") != F.col("main.component"))
-    heads = marked.where("outside").groupBy("bucket").agg(F.min("id").alias("head"))
-    left = work.keep(marked.join(heads, "bucket").drop("main"))
+    order = F.xxhash64("id", "bucket", F.lit(number))
+    picked = marked.groupBy("bucket").agg(
+        F.min(F.when(F.col("outside"), F.struct("id", "component"))).alias("head"),
+        F.min(F.when(~F.col("outside"), F.struct(order.alias("order"), "id"))).alias("probe"))
+    left = work.keep(marked.join(picked, "bucket").select(
+        "bucket", "id", "component", "outside", "size", "head", F.col("probe.id").alias("probe")))
     rows, pairs = left.agg(F.count("id"), F.sum(F.when(F.col("outside"), F.col("size")))).first()
     return left, rows, pairs
 
 
+def _all_pairs(left: DataFrame) -> DataFrame:
+    """Every pair of different components in a bucket; one of the two is outside."""
+    one = left.where("outside").select("bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
+    two = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_component"))
+    return one.join(two, "bucket").where("a_component != b_component").select("a", "b")
+
+
+def _star_pairs(left: DataFrame) -> DataFrame:
+    """Each bucket's head with all other components, and its probe with all rows outside."""
+    return (left.where("component != head.component").select(F.col("head.id").alias("a"), F.col("id").alias("b"))
+            .union(left.where("outside").select("probe", "id")))
+
+
 def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id, kept for every row of ``docs`` (doc_id, text).
 
@@ -177,22 +195,21 @@ def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = 5, pe
     left = work.keep(spread.join(shared, "bucket"))
     sets = work.keep(_sets_of(docs, left.select("id").distinct(), shingle_words))
     found = left.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    links = None
-    last = False
+    links, known, last, number = None, 0, False, 0
     while not last:
-        left, rows, pairs_left = _open_buckets(left, found, work)
+        left, rows, pairs_left = _open_buckets(left, found, number, work)
         if not rows:
             break
         last = pairs_left <= PAIRS_PER_ROW * rows
-        one = left.where("outside" if last else "id = head")
-        one = one.select("bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
-        two = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_component"))
-        pairs = (one.join(two, "bucket").where("a_component != b_component")
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        pairs = (_all_pairs(left) if last else _star_pairs(left)).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         verified = _verified(_alike(pairs, prints, percent / 100), sets, percent)
         links = work.keep(verified if links is None else links.union(verified))
+        if (count := links.count()) == known:
+            break
+        known, number = count, number + 1
         found = connected_components(links, work)
-        left = left.where("id != head").select("bucket", "id")
+        left = left.where("id != head.id").select("bucket", "id")
 
     found = found.withColumnRenamed("node", "id")
     return (every.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left").join(found, "id", "left")
