@@ -44,6 +44,10 @@ def answer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.write_answer_matrix(matrix, new_run_dir(spark, "answer_matrix"))
 
 
+def answer_matrix_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survey.answer_matrix_campaign(_t(spark, tables_dir), REPORT_CAMPAIGN)
+
+
 def answer_matrix_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.answer_matrix_latest(_t(spark, tables_dir))
 

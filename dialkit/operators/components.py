@@ -16,6 +16,7 @@ the lineage.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from dialkit.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200,
+def connected_components(nodes: DataFrame, memberships: DataFrame,
                          node: str = "node", key: str = "key") -> DataFrame:
     """(node, component) for every node; ``component`` is the smallest node id."""
     spark = nodes.sparkSession
@@ -34,7 +35,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     links = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
     links = links.checkpoint(eager=True)
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for rounds in count(1):
         key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         offered = links.join(key_min, "key").groupBy("node").agg(F.min("klabel").alias("offer"))
         hopped = (labels.join(offered, "node", "left")
@@ -49,8 +50,6 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
         updated = updated.checkpoint(eager=True)
         changed = updated.where(F.col("new") < F.col("label")).limit(1).count()
         labels = updated.select("node", F.col("new").alias("label"))
-        rounds = _ + 1
         if changed == 0:
             log.info("connected components converged after %d rounds", rounds)
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -93,7 +93,7 @@ def interview_completion(t: Tables, seed: int = 7, max_iter: int = 30, max_depth
             OneHotEncoder(inputCols=["zone_i"], outputCols=["zone_v"], handleInvalid="keep"),
             VectorAssembler(inputCols=[*NUMERIC_FEATURES, "zone_v", "campaign_i"], outputCol="features"),
             GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                          seed=seed, maxBins=256),
+                          seed=seed, maxBins=max(256, train.select("campaign").distinct().count() + 2)),
         ]
         model = Pipeline(stages=stages).fit(train)
         scored_holdout = model.transform(holdout)
@@ -110,7 +110,7 @@ def interview_completion(t: Tables, seed: int = 7, max_iter: int = 30, max_depth
 
 # ---------------------------------------------------------------- topics
 
-def answer_topics(answers: DataFrame, topics: int = 8, min_words: int = 4, vocab: int = 5000,
+def answer_topics(answers: DataFrame, topics: int = 8, min_words: int = 2, vocab: int = 1 << 18,
                   seed: int = 11, max_iter: int = 20) -> tuple[DataFrame, DataFrame]:
     """(answer rows with their topic, topics with their top terms).
 
@@ -124,7 +124,7 @@ def answer_topics(answers: DataFrame, topics: int = 8, min_words: int = 4, vocab
     stop = StopWordsRemover(inputCol="_tokens", outputCol="_words",
                             stopWords=StopWordsRemover.loadDefaultStopWords("russian")
                             + StopWordsRemover.loadDefaultStopWords("english"))
-    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocab, minDF=2)
+    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocab)
     lda = LDA(k=topics, maxIter=max_iter, seed=seed, featuresCol="_tf", topicDistributionCol="_dist",
               optimizer="online")
     model = Pipeline(stages=[tokenizer, stop, cv, lda]).fit(text)

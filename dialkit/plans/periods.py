@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialkit.functions.columns import month_label, parse_load_month, shift_by_interval, year_label
@@ -116,23 +116,19 @@ def load_periods(df: DataFrame, ts_col: str, periods: list[Period], monthly: boo
                  table_name: str | None = None) -> LoadResult:
     """Write rows of the window partitioned by period; report rows per period.
 
-    The write is one scan of ``df``; an observation on that scan counts all
-    input rows, so the reject count needs no second pass.  Per-period counts
-    come from the stored table, reading only the partition column.
+    The window's bounds reach the scan.  All input rows are counted without reading any
+    column, and per-period counts come from the stored table's partition column.
     """
     spark = df.sparkSession
-    obs = Observation(f"load_{abs(hash(path))}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    accepted, rejected = assign_periods(observed, ts_col, periods, monthly)
+    accepted, rejected = assign_periods(df, ts_col, periods, monthly)
+    total = df.count()
     stored = None
     if periods:
         accepted.sortWithinPartitions("period").write.mode("errorifexists") \
             .partitionBy("period").parquet(path)
-        total = obs.get["rows"]
         stored = spark.read.parquet(path)
         kept = stored.count()
     else:
-        total = df.count()
         kept = 0
     counts = _counts_frame(spark, stored, periods, total - kept, table_name)
     _, plain_rejects = assign_periods(df, ts_col, periods, monthly)
@@ -180,15 +176,12 @@ def apply_retention(df: DataFrame, ts_col: str, as_of: dt.datetime, path: str, m
     cutoff = retention_cutoff(as_of, months)
     ts = F.col(ts_col)
     label = _label(ts, monthly)
-    if monthly:
-        expired = label < F.lit(f"{cutoff.year:04d}_{cutoff.month:02d}")
-    else:
-        expired = F.year(ts) < F.lit(cutoff.year)
-    expired = F.coalesce(expired, F.lit(False))
+    first_kept = dt.datetime(cutoff.year, cutoff.month if monthly else 1, 1)
+    bound = F.lit(first_kept).cast("timestamp_ntz")
     with_period = df.withColumn("period", label)
-    (with_period.where(~expired).sortWithinPartitions("period").write.mode("errorifexists")
+    (with_period.where(ts.isNull() | (ts >= bound)).sortWithinPartitions("period").write.mode("errorifexists")
      .partitionBy("period").parquet(path))
-    report = (with_period.where(expired).groupBy("period")
+    report = (with_period.where(ts < bound).groupBy("period")
               .agg(F.count(F.lit(1)).alias("rows")))
     return report, path
 

@@ -75,7 +75,7 @@ def respondent_question_grid(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------ answer matrix
 
-def _slotted_cells(t: Tables, cluster_by_campaign: bool = False) -> DataFrame:
+def _slotted_cells(t: Tables, cluster_by_campaign: bool = False, dj_id: int | None = None) -> DataFrame:
     """Cells with their slot position and the 20 slot values of their respondent.
 
     With ``cluster_by_campaign`` the cells are range-partitioned on (campaign,
@@ -88,9 +88,9 @@ def _slotted_cells(t: Tables, cluster_by_campaign: bool = False) -> DataFrame:
     One shuffle on (campaign, respondent) serves both windows: the ordered one
     numbers named cells, the unordered one spreads slot values to every cell.
     """
-    questions = campaign_questions(t).withColumn("qnumber", question_number("name"))
+    questions = campaign_questions(t, dj_id).withColumn("qnumber", question_number("name"))
     cells = respondent_cells(t, questions,
-                             respondents_with_campaign(t).select("dj_record_ext_id", "dj_id"))
+                             respondents_with_campaign(t, dj_id).select("dj_record_ext_id", "dj_id"))
     if cluster_by_campaign:
         n = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
         cells = cells.repartitionByRange(n, "dj_id", "dj_record_ext_id")
@@ -126,6 +126,18 @@ def answer_matrix(t: Tables) -> DataFrame:
                     *SLOT_COLUMNS, "modifydate")
 
 
+def answer_matrix_campaign(t: Tables, dj_id: int) -> DataFrame:
+    """The answer matrix of one campaign; empty unless it and its questionnaire are active.
+
+    The campaign filter reaches the scan of the contacts.
+    """
+    active = (t.small("dj").where(F.col("id") == dj_id)
+              .join(t.app.where(is_active("archive")).select(F.col("id").alias("app_id")), "app_id", "left_semi"))
+    s = _slotted_cells(t, dj_id=dj_id)
+    return (s.join(F.broadcast(active.select(F.col("id").alias("dj_id"))), "dj_id", "left_semi")
+            .select(F.col("dj_record_ext_id").cast("string").alias("dj_record_ext_id"), *SLOT_COLUMNS, "modifydate"))
+
+
 def answer_matrix_latest(t: Tables) -> DataFrame:
     """The answer matrix collapsed to one row per respondent, latest change."""
     s = _slotted_cells(t)
@@ -144,7 +156,7 @@ def write_answer_matrix(matrix: DataFrame, path: str) -> DataFrame:
     (matrix.sortWithinPartitions("dj_id").write.mode("errorifexists")
      .partitionBy("dj_id").parquet(path))
     stored = matrix.sparkSession.read.parquet(path)
-    return stored.select(*matrix.columns)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in matrix.schema])
 
 
 # ------------------------------------------------------------ cohort statistics

@@ -289,6 +289,26 @@ def test_log_encoding(spark, tmp_path):
 
 # ---------------------------------------------------------------- operators
 
+def test_ordinals_stay_exact_beyond_the_range_sample(spark):
+    """Range bounds are sampled; dropping the payload from one branch must not shift a number."""
+    n = 300_000
+    df = spark.range(n).repartition(16).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    out = ordinal_within_groups(df, ["g"], [F.col("o")], num_partitions=16)
+    row = out.groupBy("g").agg(F.count("ordinal").alias("n"), F.countDistinct("ordinal").alias("d"),
+                               F.max("ordinal").alias("m")).collect()
+    assert {(r.n, r.d, r.m) for r in row} == {(n // 3,) * 3}
+
+
+def test_answer_matrix_of_one_campaign(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    one = survey.answer_matrix_campaign(tables, 1007)
+    every = survey.answer_matrix(tables).where("dj_id = 1007").select(*one.columns)
+    assert one.count() > 0
+    assert one.exceptAll(every).count() == every.exceptAll(one).count() == 0
+    assert survey.answer_matrix_campaign(tables, -1).count() == 0
+
+
 def test_ordinals_do_not_depend_on_partitioning(spark):
     # One hot group holds most rows, as a large campaign would.
     rows = [(1 if i % 10 else 2 + i % 3, i * 7 % 1000, i) for i in range(3000)]
