@@ -33,6 +33,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(hung, "least").where("n != least").select(F.col("n").alias("a"), F.col("least").alias("b"))
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every larger node has one link, to a node that is the larger one in none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
+
+
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """(node, component) for every node with a link; ``component`` is its smallest node.
 
@@ -41,12 +48,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """
     links = work.keep(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                       .where("a != b").distinct())
-    mark = None
-    while True:
-        row = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if not row[0] or tuple(row) == mark:
-            stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            return stars.union(roots)
-        mark = tuple(row)
+    while not _all_stars(links):
         links = work.keep(_small_star(_large_star(links).distinct()).distinct())
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.union(links.select("b", "b").distinct())

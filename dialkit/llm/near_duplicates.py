@@ -8,10 +8,10 @@ similarity 0.8 misses all buckets with probability 3e-6.
 Buckets are not expanded into all their pairs.  In each pass, one document outside a
 bucket's largest component is compared with all other components, and all documents
 outside with one of the largest component, first by signature and then on full sets.
-Buckets that lie in one component are done.  When so few pairs of different components
-remain that all can be compared, this is done at once and ends the work.  Otherwise passes go
-on until one finds no link that joins two components.  A bucket of any size costs
-each pass two comparisons a document at most.
+Buckets that lie in one component are done.  Once the pairs of different components that
+remain are no more than ``PAIRS_PER_DOCUMENT`` for each document, all their signatures are compared, in
+tiles, and this ends the work.  Otherwise passes go on until one finds no link that joins two
+components.  A bucket of any size costs each pass two comparisons a document at most.
 
 Documents with equal sets are linked without comparison.  A document without words is
 linked with none.  A null text counts as empty.  Rows that share an id are one
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialkit.llm.components import connected_components
@@ -32,12 +32,14 @@ from dialkit.llm.tables import Workspace
 from dialkit.llm.text import Words, blocks, mix, runs, word_hashes
 
 BANDS, ROWS = 32, 5
-#: Signatures of a pair at the threshold agree less than this share below it once in 10**6 pairs.
-SLACK = 0.16
+#: Signatures of a pair at the threshold agree less than this share below it once in 10**4 pairs.
+SLACK = 0.12
 #: Document ids up to this number are sent to all executors (8 bytes each); more are joined.
 BROADCAST_IDS = 4_000_000
-#: All remaining pairs are compared at once when there are this many a row at most.
-PAIRS_PER_ROW = 16
+#: All remaining pairs are compared at once when there are this many a document at most.
+PAIRS_PER_DOCUMENT = 500
+#: Rows of a bucket that are compared with as many others in one step.
+TILE = 128
 _seeds = np.random.default_rng(7)
 _FACTORS = _seeds.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _seeds.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -68,22 +70,34 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _sketches(column: pa.Array) -> np.ndarray:
+    """One row of ``BANDS * ROWS`` bytes each."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+
+
 def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (128 bits of the set, null if empty), signature."""
+    """doc_id, n_shingles, set_key (128 bits of the set, null if empty), signature, sketch.
+
+    The sketch holds the low byte of each minimum.  It is enough to compare two signatures.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            counts, keys, signatures = [], [], []
+            counts, keys, signatures, sketches = [], [], [], []
             for s in shingle_sets(block.column("text"), size):
                 counts.append(len(s))
                 both = (s.sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                 keys.append(np.array(both, np.uint64).tobytes() if len(s) else None)
-                signatures.append(signature(s).tobytes() if len(s) else None)
+                minima = signature(s)
+                signatures.append(minima.tobytes() if len(s) else None)
+                sketches.append(minima.astype(np.uint8).tobytes() if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_key", "signature"])
+                 pa.array(signatures, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "signature", "sketch"])
 
-    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_key binary, signature binary")
+    return docs.mapInArrow(
+        describe, "doc_id bigint, n_shingles bigint, set_key binary, signature binary, sketch binary")
 
 
 def _buckets(prints: DataFrame) -> DataFrame:
@@ -110,12 +124,11 @@ def _alike(pairs: DataFrame, prints: DataFrame, threshold: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
-                    for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).sum(axis=1) >= least))
+            same = _sketches(batch.column("x")) == _sketches(batch.column("y"))
+            yield batch.select(["a", "b"]).filter(pa.array(same.sum(axis=1) >= least))
 
-    signed = (pairs.join(prints.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a")
-              .join(prints.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b"))
+    signed = (pairs.join(prints.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
+              .join(prints.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b"))
     return signed.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -144,8 +157,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _open_buckets(left: DataFrame, found: DataFrame, number: int, work: Workspace) -> tuple[DataFrame, int, int]:
     """The buckets that hold several components, their rows, and the pairs still to compare.
 
-    Rows outside their bucket's largest component are marked ``outside``; the smallest of them
-    is the ``head``.  The ``probe`` is a row of the largest component, another one in each pass.
+    Rows outside their bucket's largest component are marked ``outside``; one of them is the
+    ``head``.  The ``probe`` is a row of the largest component.  Both are picked by a hash, so that
+    the many buckets of a large group compare its rows with different ones.
     """
     placed = left.join(found, left["id"] == found["node"], "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
@@ -156,19 +170,57 @@ def _open_buckets(left: DataFrame, found: DataFrame, number: int, work: Workspac
     marked = placed.join(open_, "bucket").withColumn("outside", F.col("component") != F.col("main.component"))
     order = F.xxhash64("id", "bucket", F.lit(number))
     picked = marked.groupBy("bucket").agg(
-        F.min(F.when(F.col("outside"), F.struct("id", "component"))).alias("head"),
+        F.min(F.when(F.col("outside"), F.struct(order.alias("order"), "id", "component"))).alias("head"),
         F.min(F.when(~F.col("outside"), F.struct(order.alias("order"), "id"))).alias("probe"))
     left = work.keep(marked.join(picked, "bucket").select(
-        "bucket", "id", "component", "outside", "size", "head", F.col("probe.id").alias("probe")))
+        "bucket", "id", "component", "outside", "size", (F.col("size") - F.col("main.n")).alias("size_outside"),
+        "head", F.col("probe.id").alias("probe")))
     rows, pairs = left.agg(F.count("id"), F.sum(F.when(F.col("outside"), F.col("size")))).first()
     return left, rows, pairs
 
 
-def _all_pairs(left: DataFrame) -> DataFrame:
-    """Every pair of different components in a bucket; one of the two is outside."""
-    one = left.where("outside").select("bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
-    two = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_component"))
-    return one.join(two, "bucket").where("a_component != b_component").select("a", "b")
+def _all_alike(left: DataFrame, prints: DataFrame, threshold: float) -> DataFrame:
+    """Of all pairs of different components in a bucket, those with signatures alike.
+
+    One of the two is outside.  Rows are dealt into tiles, and every tile of rows outside meets
+    every tile of the bucket, so that no task holds a whole bucket.
+    """
+    least = (threshold - SLACK) * BANDS * ROWS
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("rows")
+            ends, rows = rows.offsets.to_numpy(), rows.flatten()
+            if not len(rows):
+                continue
+            ids, components = (rows.field(c).to_numpy() for c in ("id", "component"))
+            sketches, guest = _sketches(rows.field("sketch")), rows.field("guest").to_numpy(zero_copy_only=False)
+            found = []
+            for start, stop in zip(ends[:-1] - ends[0], ends[1:] - ends[0]):
+                own = np.arange(start, stop)
+                guests, hosts = own[guest[start:stop]], own[~guest[start:stop]]
+                for g in guests:
+                    others = hosts[components[hosts] != components[g]]
+                    near = others[(sketches[others] == sketches[g]).sum(axis=1) >= least]
+                    found.append(np.stack([np.full(len(near), ids[g]), ids[near]]))
+            a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    def tiles(size: str) -> Column:
+        return F.ceil(F.col(size) / TILE)
+
+    rows = (left.join(prints.select("id", "sketch"), "id")
+            .withColumn("place", F.xxhash64("id"))
+            .withColumn("all_tiles", tiles("size")).withColumn("outside_tiles", tiles("size_outside")))
+    guests = rows.where("outside").select(
+        "bucket", F.pmod("place", "outside_tiles").alias("guests"),
+        F.explode(F.expr("sequence(0, all_tiles - 1)")).alias("hosts"), "id", "component", "sketch", F.lit(True).alias("guest"))
+    hosts = rows.select(
+        "bucket", F.explode(F.expr("sequence(0, outside_tiles - 1)")).alias("guests"),
+        F.pmod("place", "all_tiles").alias("hosts"), "id", "component", "sketch", F.lit(False).alias("guest"))
+    met = guests.union(hosts).groupBy("bucket", "guests", "hosts").agg(
+        F.collect_list(F.struct("id", "component", "sketch", "guest")).alias("rows"))
+    return met.select("rows").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _star_pairs(left: DataFrame) -> DataFrame:
@@ -177,6 +229,10 @@ def _star_pairs(left: DataFrame) -> DataFrame:
             .union(left.where("outside").select("probe", "id")))
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id, kept for every row of ``docs`` (doc_id, text).
 
@@ -189,26 +245,27 @@ def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = 5, pe
     first = work.keep(filled.groupBy("set_key").agg(F.min("doc_id").alias("id")))
     # One document stands for all with the same set.
     prints = work.keep(filled.join(first, "set_key").where("doc_id = id")
-                       .select("id", "signature").dropDuplicates(["id"]))
+                       .select("id", "signature", "sketch").dropDuplicates(["id"]))
     spread = _buckets(prints)
     shared = spread.groupBy("bucket").agg(F.count("id").alias("n")).where("n > 1").select("bucket")
     left = work.keep(spread.join(shared, "bucket"))
     sets = work.keep(_sets_of(docs, left.select("id").distinct(), shingle_words))
     found = left.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    links, known, last, number = None, 0, False, 0
+    last, number, documents = False, 0, prints.count()
     while not last:
         left, rows, pairs_left = _open_buckets(left, found, number, work)
         if not rows:
             break
-        last = pairs_left <= PAIRS_PER_ROW * rows
-        pairs = (_all_pairs(left) if last else _star_pairs(left)).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        verified = _verified(_alike(pairs, prints, percent / 100), sets, percent)
-        links = work.keep(verified if links is None else links.union(verified))
-        if (count := links.count()) == known:
+        last = number > 0 and pairs_left <= PAIRS_PER_DOCUMENT * documents
+        if last:
+            pairs = _ordered(_all_alike(left, prints, percent / 100))
+        else:
+            pairs = _alike(_ordered(_star_pairs(left)), prints, percent / 100)
+        links = work.keep(_verified(pairs, sets, percent))
+        if links.isEmpty():
             break
-        known, number = count, number + 1
-        found = connected_components(links, work)
+        number += 1
+        found = connected_components(links.union(found), work)
         left = left.where("id != head.id").select("bucket", "id")
 
     found = found.withColumnRenamed("node", "id")
