@@ -250,6 +250,16 @@ def load_by_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.load_by_policy(policy, AS_OF, new_run_dir(spark, "load_by_policy"))
 
 
+def storage_policy_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.load_activity(_t(spark, tables_dir).operator_activity, AS_OF,
+                                 new_run_dir(spark, "storage_policy_load"))
+
+
+def retention_by_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.expire_activity(_t(spark, tables_dir).operator_activity, AS_OF,
+                                   new_run_dir(spark, "retention_by_policy"))
+
+
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     report, _ = periods.apply_retention(t.question_answer, "createdate", AS_OF,
@@ -321,6 +331,10 @@ def load_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.load_batch_summary(_t(spark, tables_dir))
 
 
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.load_reconciliation(_t(spark, tables_dir))
+
+
 def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.status_breakdown(_t(spark, tables_dir))
 

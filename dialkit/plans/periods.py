@@ -25,8 +25,8 @@ from dialkit.functions.columns import month_label, parse_load_month, shift_by_in
 
 RETENTION_MONTHS = 40
 
-# Default storage policy for six tables: (table, monthly?, forward, backward).
-DEFAULT_POLICY = (
+# Storage policy of the operator activity tables: (table, monthly?, forward, backward).
+ACTIVITY_POLICY = (
     ("stat_operation", True, 12, 40),
     ("stat_session", True, 12, 40),
     ("stat_surfing", True, 12, 40),
@@ -156,6 +156,22 @@ def load_by_policy(tables: list[tuple[str, DataFrame, str, bool, int, int]], as_
     return out
 
 
+def load_activity(activity: DataFrame, as_of: dt.datetime, root: str) -> DataFrame:
+    """Store each activity table by its policy's periods; return the rows that fit none.
+
+    ``root`` gets a folder per table and ``<table>_rejects`` with the rejected rows' full columns.
+    """
+    spark, out = activity.sparkSession, None
+    for name, monthly, forward, backward in ACTIVITY_POLICY:
+        rows = activity.where(F.col("table_name") == name)
+        accepted, rejected = assign_periods(rows, "createdate", window(as_of, monthly, forward, backward), monthly)
+        accepted.sortWithinPartitions("period").write.partitionBy("period").parquet(f"{root}/{name}")
+        rejected.write.parquet(f"{root}/{name}_rejects")
+        stored = spark.read.schema(rejected.schema).parquet(f"{root}/{name}_rejects")
+        out = stored if out is None else out.unionByName(stored)
+    return out.select("table_name", "id", "createdate")
+
+
 # ---------------------------------------------------------------- retention
 
 def retention_cutoff(as_of: dt.datetime | dt.date, months: int = RETENTION_MONTHS) -> dt.date:
@@ -186,6 +202,17 @@ def apply_retention(df: DataFrame, ts_col: str, as_of: dt.datetime, path: str, m
     return report, path
 
 
+def expire_activity(activity: DataFrame, as_of: dt.datetime, root: str) -> DataFrame:
+    """Apply the retention to each activity table by its own periods; report what expired."""
+    out = None
+    for name, monthly, _, _ in ACTIVITY_POLICY:
+        expired, _ = apply_retention(activity.where(F.col("table_name") == name), "createdate", as_of,
+                                     f"{root}/{name}", monthly)
+        expired = expired.select(F.lit(name).alias("table_name"), "period", "rows")
+        out = expired if out is None else out.unionByName(expired)
+    return out
+
+
 # ---------------------------------------------------------------- load months
 
 def period_row_counts(frames: list[tuple[str, DataFrame]]) -> DataFrame:

@@ -83,6 +83,29 @@ def load_batch_summary(t: Tables) -> DataFrame:
         F.countDistinct("period").alias("periods"))
 
 
+def load_reconciliation(t: Tables) -> DataFrame:
+    """Recorded loads against the respondents stored under them, one row per load id in either.
+
+    Respondents are counted per load and contact campaign first, so a large load is spread
+    over many tasks.
+    """
+    contacts = t.dj_record.select(F.col("id").alias("dj_record_id"), F.col("dj_id").alias("contact_dj_id"))
+    stored = (t.dj_record_ext.where(F.col("load_id").isNotNull()).groupBy("load_id", "dj_record_id")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .join(contacts.dropDuplicates(["dj_record_id"]), "dj_record_id", "left")
+              .groupBy("load_id", "contact_dj_id")
+              .agg(F.sum("n").alias("n"), F.count("dj_record_id").alias("contacts")))
+    loads = (t.dj_load.where(F.col("id").isNotNull()).select(F.col("id").alias("load_id"), "dj_id", "countload")
+             .dropDuplicates(["load_id"]).withColumn("recorded", F.lit(True)))
+    total = stored.join(loads, "load_id", "full").groupBy("load_id").agg(
+        F.coalesce(F.max("recorded"), F.lit(False)).alias("recorded"), F.max("dj_id").alias("dj_id"),
+        F.max("countload").alias("countload"), F.coalesce(F.sum("n"), F.lit(0)).alias("respondents"),
+        F.coalesce(F.sum("contacts"), F.lit(0)).alias("contacts"),
+        F.coalesce(F.sum(F.when(F.col("contact_dj_id") != F.col("dj_id"), F.col("n"))), F.lit(0)).alias("foreign_respondents"))
+    return total.select("load_id", "recorded", "dj_id", "countload", "respondents", "contacts",
+                        (F.col("countload") - F.col("contacts")).alias("difference"), "foreign_respondents")
+
+
 def status_breakdown(t: Tables) -> DataFrame:
     resp = respondents_with_campaign(t, active_only=False)
     return resp.groupBy("dj_id", "cause_codes_id").agg(
