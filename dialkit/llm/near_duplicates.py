@@ -101,7 +101,7 @@ def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _buckets(prints: DataFrame) -> DataFrame:
-    """(bucket, id) for every band of every signature."""
+    """(bucket, id) for every band of every signature; the bucket's lowest bits hold the band."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,6 +112,7 @@ def _buckets(prints: DataFrame) -> DataFrame:
             key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
             for i in range(ROWS):
                 key = mix(key + rows[:, :, i])
+            key = key // np.uint64(BANDS) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
             ids = np.repeat(batch.column("id").to_numpy(), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(ids)], ["bucket", "id"])
 
@@ -183,7 +184,8 @@ def _all_alike(left: DataFrame, prints: DataFrame, threshold: float) -> DataFram
     """Of all pairs of different components in a bucket, those with signatures alike.
 
     One of the two is outside.  Rows are dealt into tiles, and every tile of rows outside meets
-    every tile of the bucket, so that no task holds a whole bucket.
+    every tile of the bucket, so that no task holds a whole bucket.  A pair that shares several
+    buckets is given by that of the first band only.
     """
     least = (threshold - SLACK) * BANDS * ROWS
 
@@ -195,13 +197,17 @@ def _all_alike(left: DataFrame, prints: DataFrame, threshold: float) -> DataFram
                 continue
             ids, components = (rows.field(c).to_numpy() for c in ("id", "component"))
             sketches, guest = _sketches(rows.field("sketch")), rows.field("guest").to_numpy(zero_copy_only=False)
+            bands = batch.column("bucket").to_numpy().view(np.uint64) % np.uint64(BANDS)
             found = []
-            for start, stop in zip(ends[:-1] - ends[0], ends[1:] - ends[0]):
+            for band, start, stop in zip(bands, ends[:-1] - ends[0], ends[1:] - ends[0]):
                 own = np.arange(start, stop)
                 guests, hosts = own[guest[start:stop]], own[~guest[start:stop]]
                 for g in guests:
                     others = hosts[components[hosts] != components[g]]
-                    near = others[(sketches[others] == sketches[g]).sum(axis=1) >= least]
+                    same = sketches[others] == sketches[g]
+                    alike = same.sum(axis=1) >= least
+                    near, same = others[alike], same[alike].reshape(-1, BANDS, ROWS).all(axis=2)
+                    near = near[same.argmax(axis=1) == band]
                     found.append(np.stack([np.full(len(near), ids[g]), ids[near]]))
             a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -220,7 +226,7 @@ def _all_alike(left: DataFrame, prints: DataFrame, threshold: float) -> DataFram
         F.pmod("place", "all_tiles").alias("hosts"), "id", "component", "sketch", F.lit(False).alias("guest"))
     met = guests.union(hosts).groupBy("bucket", "guests", "hosts").agg(
         F.collect_list(F.struct("id", "component", "sketch", "guest")).alias("rows"))
-    return met.select("rows").mapInArrow(compare, "a bigint, b bigint")
+    return met.select("bucket", "rows").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _star_pairs(left: DataFrame) -> DataFrame:
