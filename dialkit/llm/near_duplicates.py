@@ -8,10 +8,10 @@ similarity 0.8 misses all buckets with probability 3e-6.
 Buckets are not expanded into all their pairs.  In each pass, one document outside a
 bucket's largest component is compared with all other components, and all documents
 outside with one of the largest component, first by signature and then on full sets.
-Buckets that lie in one component are done.  Once the pairs of different components that
-remain are no more than ``PAIRS_PER_DOCUMENT`` for each document, all their signatures are compared, in
-tiles, and this ends the work.  Otherwise passes go on until one finds no link that joins two
-components.  A bucket of any size costs each pass two comparisons a document at most.
+A bucket of any size costs a pass two comparisons a document at most.  Buckets that lie in
+one component are done.  When a pass no longer halves the rows outside, a last step compares
+all that remains: full sets are dealt into tiles of bounded size, and a tile gives only the
+links that join components, never more than it has rows.
 
 Documents with equal sets are linked without comparison.  A document without words is
 linked with none.  A null text counts as empty.  Rows that share an id are one
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialkit.llm.components import connected_components
@@ -36,10 +36,10 @@ BANDS, ROWS = 32, 5
 SLACK = 0.12
 #: Document ids up to this number are sent to all executors (8 bytes each); more are joined.
 BROADCAST_IDS = 4_000_000
-#: All remaining pairs are compared at once when there are this many a document at most.
-PAIRS_PER_DOCUMENT = 500
-#: Rows of a bucket that are compared with as many others in one step.
-TILE = 128
+#: So many buckets and components of several tiles are sent to all executors (32 bytes each); more are joined.
+BROADCAST_PLACES = 500_000
+#: Shingles on either side of a tile (8 bytes each), or one document.
+TILE = 1 << 15
 _seeds = np.random.default_rng(7)
 _FACTORS = _seeds.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _seeds.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -155,78 +155,92 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _open_buckets(left: DataFrame, found: DataFrame, number: int, work: Workspace) -> tuple[DataFrame, int, int]:
-    """The buckets that hold several components, their rows, and the pairs still to compare.
+def _open_buckets(left: DataFrame, found: DataFrame, number: int, work: Workspace) -> tuple[DataFrame, int]:
+    """The rows of buckets that hold several components, and how many are outside the largest one.
 
-    Rows outside their bucket's largest component are marked ``outside``; one of them is the
-    ``head``.  The ``probe`` is a row of the largest component.  Both are picked by a hash, so that
-    the many buckets of a large group compare its rows with different ones.
+    Rows outside are marked; one of them is the ``head``.  The ``probe`` is a row of the largest
+    component, ``main``.  Both are picked by a hash, so that the many buckets of a large group
+    compare its rows with different ones.
     """
     placed = left.join(found, left["id"] == found["node"], "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
     sizes = placed.groupBy("bucket", "component").agg(F.count("id").alias("n"))
     open_ = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count("n").alias("components")
-    ).where("components > 1").select("bucket", "main", "size")
-    marked = placed.join(open_, "bucket").withColumn("outside", F.col("component") != F.col("main.component"))
+        F.max(F.struct("n", "component")).alias("main"), F.count("n").alias("components")
+    ).where("components > 1").select("bucket", "main.component", "components").toDF("bucket", "main", "components")
+    marked = placed.join(open_, "bucket").withColumn("outside", F.col("component") != F.col("main"))
     order = F.xxhash64("id", "bucket", F.lit(number))
     picked = marked.groupBy("bucket").agg(
         F.min(F.when(F.col("outside"), F.struct(order.alias("order"), "id", "component"))).alias("head"),
         F.min(F.when(~F.col("outside"), F.struct(order.alias("order"), "id"))).alias("probe"))
     left = work.keep(marked.join(picked, "bucket").select(
-        "bucket", "id", "component", "outside", "size", (F.col("size") - F.col("main.n")).alias("size_outside"),
-        "head", F.col("probe.id").alias("probe")))
-    rows, pairs = left.agg(F.count("id"), F.sum(F.when(F.col("outside"), F.col("size")))).first()
-    return left, rows, pairs
-
-
-def _all_alike(left: DataFrame, prints: DataFrame, threshold: float) -> DataFrame:
-    """Of all pairs of different components in a bucket, those with signatures alike.
-
-    One of the two is outside.  Rows are dealt into tiles, and every tile of rows outside meets
-    every tile of the bucket, so that no task holds a whole bucket.  A pair that shares several
-    buckets is given by that of the first band only.
+        "bucket", "id", "component", "main", "components", "outside", "head", F.col("probe.id").alias("probe")))
+    return left, left.where("outside").count()
+
+
+def _tile_links(rows: pa.StructArray, percent: int) -> np.ndarray:
+    """Links (a, b) between guests and hosts that join all components which any such link joins."""
+    ids, component = rows.field("id").to_numpy(), rows.field("component").to_numpy().copy()
+    guest = rows.field("guest").to_numpy(zero_copy_only=False)
+    hosts = np.flatnonzero(~guest)
+    lists = rows.field("shingles")
+    ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    values, codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    sizes = np.diff(ends)
+    hosted = codes[np.repeat(~guest, sizes)]
+    starts = np.concatenate([[0], np.cumsum(sizes[hosts])[:-1]]).astype(np.int64)
+    found, own = [], np.zeros(len(values), np.int32)
+    for g in np.flatnonzero(guest):
+        if (component[hosts] == component[g]).all():
+            continue
+        mine = codes[ends[g]: ends[g + 1]]
+        own[mine] = 1
+        common = np.add.reduceat(own[hosted], starts)
+        own[mine] = 0
+        linked = (100 * common >= percent * (sizes[g] + sizes[hosts] - common)) & (component[hosts] != component[g])
+        joined, first = np.unique(component[hosts[linked]], return_index=True)
+        if len(joined):
+            found.append(np.stack([np.full(len(first), ids[g]), ids[hosts[linked][first]]]))
+            component[np.isin(component, joined)] = component[g]
+    return np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+
+
+def _all_links(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join all components which any pair of rows in one bucket joins.
+
+    Rows outside meet the members of their bucket's largest component once for all
+    buckets, and each other in every bucket.
     """
-    least = (threshold - SLACK) * BANDS * ROWS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("rows")
-            ends, rows = rows.offsets.to_numpy(), rows.flatten()
-            if not len(rows):
-                continue
-            ids, components = (rows.field(c).to_numpy() for c in ("id", "component"))
-            sketches, guest = _sketches(rows.field("sketch")), rows.field("guest").to_numpy(zero_copy_only=False)
-            bands = batch.column("bucket").to_numpy().view(np.uint64) % np.uint64(BANDS)
-            found = []
-            for band, start, stop in zip(bands, ends[:-1] - ends[0], ends[1:] - ends[0]):
-                own = np.arange(start, stop)
-                guests, hosts = own[guest[start:stop]], own[~guest[start:stop]]
-                for g in guests:
-                    others = hosts[components[hosts] != components[g]]
-                    same = sketches[others] == sketches[g]
-                    alike = same.sum(axis=1) >= least
-                    near, same = others[alike], same[alike].reshape(-1, BANDS, ROWS).all(axis=2)
-                    near = near[same.argmax(axis=1) == band]
-                    found.append(np.stack([np.full(len(near), ids[g]), ids[near]]))
-            a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    def tiles(size: str) -> Column:
-        return F.ceil(F.col(size) / TILE)
-
-    rows = (left.join(prints.select("id", "sketch"), "id")
-            .withColumn("place", F.xxhash64("id"))
-            .withColumn("all_tiles", tiles("size")).withColumn("outside_tiles", tiles("size_outside")))
-    guests = rows.where("outside").select(
-        "bucket", F.pmod("place", "outside_tiles").alias("guests"),
-        F.explode(F.expr("sequence(0, all_tiles - 1)")).alias("hosts"), "id", "component", "sketch", F.lit(True).alias("guest"))
-    hosts = rows.select(
-        "bucket", F.explode(F.expr("sequence(0, outside_tiles - 1)")).alias("guests"),
-        F.pmod("place", "all_tiles").alias("hosts"), "id", "component", "sketch", F.lit(False).alias("guest"))
-    met = guests.union(hosts).groupBy("bucket", "guests", "hosts").agg(
-        F.collect_list(F.struct("id", "component", "sketch", "guest")).alias("rows"))
-    return met.select("bucket", "rows").mapInArrow(compare, "a bigint, b bigint")
+            for i in range(len(rows)):
+                a, b = _tile_links(rows.slice(i, 1).flatten(), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    member = [F.col("id"), F.col("component")]
+    by_component = left.select(F.lit(0).alias("kind"), F.col("main").alias("place"), *member,
+                               F.col("outside").alias("guest")).distinct()
+    several = left.where("outside and components > 2")
+    by_bucket = several.select(F.lit(1).alias("kind"), F.col("bucket").alias("place"), *member,
+                               F.explode(F.array(F.lit(True), F.lit(False))).alias("guest"))
+    rows = by_component.union(by_bucket).join(sets.select("id", F.size("shingles").alias("n")), "id")
+    # Most places fit into one tile; only the larger ones are listed.
+    large = rows.groupBy("kind", "place").agg(
+        *(F.ceil(F.sum(F.when(F.col("guest") == side, F.col("n"))) / TILE).alias(name)
+          for side, name in ((True, "guest_tiles"), (False, "host_tiles")))
+    ).where("guest_tiles > 1 or host_tiles > 1")
+    dealt = rows.join(F.broadcast(large) if large.count() <= BROADCAST_PLACES else large, ["kind", "place"], "left")
+    own, others = (F.when(F.col("guest"), F.coalesce(a, F.lit(1))).otherwise(F.coalesce(b, F.lit(1)))
+                   for a, b in (("guest_tiles", "host_tiles"), ("host_tiles", "guest_tiles")))
+    dealt = (dealt.withColumn("own", F.pmod(F.xxhash64("id"), own))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1))))
+    tiles = dealt.join(sets, "id").groupBy(
+        "kind", "place", F.when(F.col("guest"), F.col("own")).otherwise(F.col("other")).alias("guests"),
+        F.when(F.col("guest"), F.col("other")).otherwise(F.col("own")).alias("hosts"),
+    ).agg(F.collect_list(F.struct("id", "component", "guest", "shingles")).alias("rows"), F.count_if("guest").alias("n"))
+    return tiles.where("n between 1 and size(rows) - 1").select("rows").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _star_pairs(left: DataFrame) -> DataFrame:
@@ -257,21 +271,20 @@ def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = 5, pe
     left = work.keep(spread.join(shared, "bucket"))
     sets = work.keep(_sets_of(docs, left.select("id").distinct(), shingle_words))
     found = left.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    last, number, documents = False, 0, prints.count()
-    while not last:
-        left, rows, pairs_left = _open_buckets(left, found, number, work)
-        if not rows:
+    number, before = 0, None
+    while True:
+        left, outside = _open_buckets(left, found, number, work)
+        if not outside:
             break
-        last = number > 0 and pairs_left <= PAIRS_PER_DOCUMENT * documents
+        last = before is not None and 2 * outside > before
         if last:
-            pairs = _ordered(_all_alike(left, prints, percent / 100))
+            links = _all_links(left, sets, percent)
         else:
-            pairs = _alike(_ordered(_star_pairs(left)), prints, percent / 100)
-        links = work.keep(_verified(pairs, sets, percent))
-        if links.isEmpty():
+            links = _verified(_alike(_ordered(_star_pairs(left)), prints, percent / 100), sets, percent)
+        found = connected_components(work.keep(links).union(found), work)
+        if last:
             break
-        number += 1
-        found = connected_components(links.union(found), work)
+        number, before = number + 1, outside
         left = left.where("id != head.id").select("bucket", "id")
 
     found = found.withColumnRenamed("node", "id")
