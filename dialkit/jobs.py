@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialkit.plans import contacts, ingest, models, periods, quality, reports, survey, transfer
 from dialkit.session import new_run_dir
@@ -224,6 +225,16 @@ def import_contacts_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contacts.rows_added(pub)
 
 
+def import_successive_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the staged rows with odd ids, then the others, and tell what became of each."""
+    t = _t(spark, tables_dir)
+    odd = F.pmod("import_id", F.lit(2)) == 1
+    outcome, _ = contacts.import_batches(
+        t, REPORT_CAMPAIGN, [t.import_phones.where(odd), t.import_phones.where(~odd)], IMPORT_OVERVIEW,
+        IMPORT_COUNTLOAD, AS_OF, new_run_dir(spark, "import_successive_batches"))
+    return outcome
+
+
 # ------------------------------------------------------------------ periods
 
 def load_periods_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,6 +305,16 @@ def copy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target).select("user_id", "value")
 
 
+def copy_table_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy account codes and phones into one table; copies without an id or a column fail alone."""
+    t = _t(spark, tables_dir)
+    ext = t.dj_record_ext
+    copies = [(ext, {"user_id": "id", "value": "dop1"}), (ext, {"user_id": "load_id", "value": "dop1"}),
+              (ext, {"user_id": "id", "value": "dop6"}), (t.dj_record, {"user_id": "id", "value": "phone"})]
+    return transfer.copy_tables(spark, copies, new_run_dir(spark, "copy_table_status") + "/user",
+                                "user_id bigint, value string", required=("user_id",))
+
+
 def append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log each respondent's operator note (dop3) with its flag field (dop5)."""
     t = _t(spark, tables_dir)

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -200,6 +201,21 @@ def next_load_id(t: Tables) -> int:
         return 1
 
 
+def status_codes(t: Tables) -> dict[str, int]:
+    """Ids of the statuses that an import sets, by name; the usual ones without a ``cause_codes`` table."""
+    codes = {"QUEUE": CAUSE_QUEUE, "BLACK_LIST": CAUSE_BLACK_LIST}
+    try:
+        known = t.cause_codes
+    except AnalysisException:
+        return codes
+    named = known.where(F.col("code_name").isin(*codes) & F.col("id").isNotNull())
+    for name, low, high in named.groupBy("code_name").agg(F.min("id"), F.max("id")).collect():
+        if low != high:
+            raise ValueError(f"status {name} has several ids, {low} and {high} among them")
+        codes[name] = low
+    return codes
+
+
 def assign_contact_ids(t: Tables, survivors: DataFrame) -> DataFrame:
     """New contact ids M+1, M+2, ... in import_id order, M the largest existing id.
 
@@ -242,8 +258,9 @@ def plan_import(t: Tables, dj_id: int, as_of: dt.datetime, pair_by_row: bool = F
         b = survivors.where(F.col("phone").isNotNull()).select("import_id", "phone", "timezone", *DOP_FIELDS)
         pairs = a.join(b, "phone")
     pairs = pairs.join(flagged, "phone", "left")
-    status = F.when(F.coalesce(F.col("_flag"), F.lit(False)), F.lit(CAUSE_BLACK_LIST)) \
-        .otherwise(F.lit(CAUSE_QUEUE)).cast("bigint")
+    codes = status_codes(t)
+    status = F.when(F.coalesce(F.col("_flag"), F.lit(False)), F.lit(codes["BLACK_LIST"])) \
+        .otherwise(F.lit(codes["QUEUE"])).cast("bigint")
     respondents = pairs.select(
         "contact_import_id", "import_id", "dj_record_id",
         F.lit(False).alias("archive"), status.alias("cause_codes_id"),
@@ -255,7 +272,7 @@ def plan_import(t: Tables, dj_id: int, as_of: dt.datetime, pair_by_row: bool = F
         .join(flagged.select("phone"), "phone", "left_semi")
     flags = (t.dj_record_ext.join(contact_phones, "dj_record_id", "left_semi")
              .select("id", "dj_record_id", F.col("cause_codes_id").alias("cause_codes_id_before"),
-                     F.lit(CAUSE_BLACK_LIST).cast("bigint").alias("cause_codes_id")))
+                     F.lit(codes["BLACK_LIST"]).cast("bigint").alias("cause_codes_id")))
     return ImportPlan(dj_id, as_of, dedupe, survivors, contacts, respondents, flags, lid, period)
 
 
@@ -277,8 +294,9 @@ def run_import(t: Tables, dj_id: int, overview: str, countload: int, as_of: dt.d
     Outputs, each a table under the published attempt: ``import_phones`` (the
     staging table after deduplication), ``dj_record`` and ``dj_record_ext``
     (the appended rows in those tables' schemas, with new ids, partitioned by
-    load month), ``dj_load`` (one row) and ``status_changes`` (existing
-    respondents set to BLACK_LIST).  Rerunning
+    load month), ``contact_ids`` (the new contact of each staged row), ``dj_load``
+    (one row) and ``status_changes`` (existing respondents set to BLACK_LIST).
+    ``tables_after`` gives the tables as the next import reads them.  Rerunning
     with the same parameters after a completed run writes nothing.
     """
     pub = Publication(t.spark, f"{out_root.rstrip('/')}/import-{_run_key(dj_id, overview, countload, as_of, t.tables_dir)}")
@@ -313,6 +331,7 @@ def _publish(t: Tables, plan: ImportPlan, pub: Publication, dj_id: int, overview
 
     step("import_phones", plan.survivors)
     step("dj_record", conform(plan.contacts, SCHEMAS["dj_record"]), ["period"])
+    step("contact_ids", plan.contacts.select("import_id", F.col("id").alias("contact_id")))
     load = t.spark.createDataFrame([(plan.load_id, dj_id, overview, countload)],
                                    "id bigint, dj_id bigint, overview string, countload int")
     step("dj_load", load)
@@ -326,6 +345,53 @@ def _publish(t: Tables, plan: ImportPlan, pub: Publication, dj_id: int, overview
     return report_frame(t, lines), pub
 
 
+def tables_after(t: Tables, pub: Publication) -> Tables:
+    """The tables with a published import in them: new rows added, changed statuses set.
+
+    The import's rows are merged as the tables are read, so that an import writes in
+    proportion to its batch and not to the tables.
+    """
+    load = pub.table("dj_load")
+    try:
+        load = t.dj_load.unionByName(load)
+    except AnalysisException:
+        pass  # the first import makes this table
+    changes = pub.table("status_changes").select("id", F.col("cause_codes_id").alias("_new")).distinct()
+    old = t.dj_record_ext.join(changes, "id", "left").withColumn(
+        "cause_codes_id", F.coalesce("_new", "cause_codes_id")).drop("_new")
+    return t.replacing(
+        dj_load=load, dj_record=t.dj_record.unionByName(conform(pub.table("dj_record"), SCHEMAS["dj_record"])),
+        dj_record_ext=old.unionByName(conform(pub.table("dj_record_ext"), SCHEMAS["dj_record_ext"])))
+
+
+def import_batches(t: Tables, dj_id: int, batches: list[DataFrame], overview: str, countload: int,
+                   as_of: dt.datetime, out_root: str) -> tuple[DataFrame, Tables]:
+    """Import staged batches in turn, each on the tables that the one before left.
+
+    Returns what became of every staged row, and the tables after the last batch.  The rows
+    of a batch in which nothing survives have no contact, and the next batch still runs.
+    """
+    outcomes = []
+    for number, staged in enumerate(batches, 1):
+        before = t.replacing(import_phones=staged)
+        row = staged.select("import_id", F.lit(number).alias("batch"))
+        try:
+            _, pub = run_import(before, dj_id, f"{overview}, batch {number}", countload, as_of, out_root)
+        except ImportError_:
+            outcomes.append(row.selectExpr(
+                "*", *(f"cast(null as bigint) as {c}" for c in ("contact_id", "load_id", "respondents", "cause_codes_id"))))
+            continue
+        called = pub.table("dj_record_ext").groupBy(F.col("dj_record_id").alias("contact_id")).agg(
+            F.count("id").alias("respondents"), F.max("cause_codes_id").alias("cause_codes_id"))
+        load_id = pub.table("dj_load").first()["id"]
+        made = pub.table("contact_ids").join(called, "contact_id", "left").select(
+            "import_id", "contact_id", F.lit(load_id).cast("bigint").alias("load_id"),
+            F.coalesce("respondents", F.lit(0)).cast("bigint").alias("respondents"), "cause_codes_id")
+        outcomes.append(row.join(made, "import_id", "left"))
+        t = tables_after(before, pub)
+    return reduce(DataFrame.unionByName, outcomes), t
+
+
 def rows_added(pub: Publication) -> DataFrame:
     """Rows the published import added to each stored table."""
     spark = pub.spark

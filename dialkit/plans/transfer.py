@@ -30,23 +30,34 @@ def _error_status(prefix: str, e: Exception) -> str:
 
 
 def copy_table(source: DataFrame, columns: dict[str, str], target_path: str,
-               name: str = "user") -> str:
+               name: str = "user", required: tuple[str, ...] = ()) -> str:
     """Append ``source`` columns (target name -> source expression) to a table.
 
     Returns ``'<name> OK'``, or ``'<name> error: <state>, <message> &context:
     <context>'`` instead of raising.  Spark commits an append only when every
-    task has succeeded, so a failed copy leaves the target unchanged.
+    task has succeeded, so a failed copy leaves the target unchanged.  A null in a
+    ``required`` target column makes the copy fail.
     """
     try:
         selected = source.select(*[F.expr(src).alias(dst) for dst, src in columns.items()])
+        for c in required:
+            if not selected.where(F.col(c).isNull()).isEmpty():
+                raise ValueError(f"null value in column {c} of the copied rows")
         selected.write.mode("append").parquet(target_path)
         return f"{name} OK"
     except Exception as e:
         return _error_status(name, e)
 
 
-def copy_status_frame(spark: SparkSession, statuses: list[str]) -> DataFrame:
-    return spark.createDataFrame([(i + 1, s) for i, s in enumerate(statuses)], "run int, status string")
+def copy_tables(spark: SparkSession, copies: list[tuple[DataFrame, dict[str, str]]], target_path: str,
+                schema: str, name: str = "user", required: tuple[str, ...] = ()) -> DataFrame:
+    """Run copies into one new table in turn; a row each tells how it went and the table's size then."""
+    spark.createDataFrame([], schema).write.parquet(target_path)
+    report = []
+    for run, (source, columns) in enumerate(copies, 1):
+        status = copy_table(source, columns, target_path, name, required)
+        report.append((run, status == f"{name} OK", status, spark.read.schema(schema).parquet(target_path).count()))
+    return spark.createDataFrame(report, "run int, ok boolean, status string, target_rows bigint")
 
 
 def log_rows(df: DataFrame, message: str, comment: str) -> DataFrame:

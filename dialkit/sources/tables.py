@@ -67,7 +67,7 @@ DICTIONARY_TABLES = (
 )
 BROADCAST_ROW_LIMIT = 200_000
 
-# Call statuses stored in dj_record_ext.cause_codes_id.
+# Call statuses stored in dj_record_ext.cause_codes_id.  An import looks its two up in cause_codes.
 CAUSE_QUEUE = 1
 CAUSE_BLACK_LIST = 2
 CAUSE_DONE = 3
@@ -107,6 +107,12 @@ class Tables:
         self._small: dict[str, DataFrame] = {}
         self._sizes: dict[str, int] | None = None
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same tables, but for those given."""
+        out = Tables(self.spark, self.tables_dir)
+        out._cache = self._cache | {n: conform(df, SCHEMAS[n]) if n in SCHEMAS else df for n, df in tables.items()}
+        return out
+
     def path(self, name: str) -> str:
         return f"{self.tables_dir}/{name}.parquet"
 

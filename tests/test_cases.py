@@ -204,6 +204,47 @@ def test_import_publishes_once(spark, tmp_path):
     assert {r.dj_record_id for r in stored} <= new_contacts and min(new_contacts) == 3
 
 
+def test_import_resumes_after_a_stop_during_the_commit(spark, tmp_path):
+    t = _import_tables(spark, tmp_path, STAGED)
+    root = tmp_path / "runs3"
+    _, pub = contacts.run_import(t, 1, "test load", 5, AS_OF, str(root))
+    other = contacts.Publication(spark, str(root / "stopped"))
+    (root / "stopped" / "_published").mkdir(parents=True)  # as a stop leaves it, without a record
+    assert other.committed() is None
+    other.new_attempt().commit({"report": ["done"]})
+    assert other.committed()["report"] == ["done"] and pub.committed() is not None
+
+
+def test_second_import_sees_the_first(spark, tmp_path):
+    t = _import_tables(spark, tmp_path, STAGED)
+    first = t.import_phones
+    again = first.where("import_id in (2, 4)").withColumn("import_id", F.col("import_id") + 10)
+    fresh = first.where("import_id = 5").selectExpr("import_id + 20 as import_id", "'7999' as phone", "timezone",
+                                                    "dop1", "dop2", "dop3", "dop4", "dop5")
+    outcome, after = contacts.import_batches(
+        t, 1, [first, again, again.unionByName(fresh)], "test load", 5, AS_OF, str(tmp_path / "batches"))
+    got = {(r.batch, r.import_id): r[2:] for r in outcome.collect()}
+    # Id 1 is known from the start; the second batch holds only phones of the first.
+    assert got.pop((1, 1)) == got.pop((2, 12)) == got.pop((2, 14)) == got.pop((3, 12)) == got.pop((3, 14)) == (None,) * 4
+    assert {k: v[1:] for k, v in got.items()} == {
+        (1, 2): (1, 2, 1), (1, 3): (1, 2, 1), (1, 4): (1, 1, 2), (1, 5): (1, 1, 2), (1, 6): (1, 0, None), (3, 25): (2, 1, 1)}
+    assert sorted(v[0] for v in got.values()) == [3, 4, 5, 6, 7, 8]
+    assert sorted(r.id for r in after.dj_load.collect()) == [1, 2]
+    assert {r.id: r.cause_codes_id for r in after.dj_record_ext.where("id <= 12").collect()} == {11: 3, 12: 2}
+    assert after.dj_record.count() == 8 and after.dj_record_ext.select("id").distinct().count() == 9
+
+
+def test_copies_fail_alone(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, note string")
+    holes = rows.union(spark.createDataFrame([(None, "b")], rows.schema))
+    names = {"user_id": "id", "value": "note"}
+    report = transfer.copy_tables(
+        spark, [(rows, names), (holes, names), (rows, {"user_id": "id", "value": "missing"}), (rows, names)],
+        str(tmp_path / "copies"), "user_id bigint, value string", required=("user_id",)).collect()
+    assert [(r.run, r.ok, r.target_rows) for r in report] == [(1, True, 2), (2, False, 2), (3, False, 2), (4, True, 4)]
+    assert "null value in column user_id" in report[1].status and report[2].status.startswith("user error: 42703, ")
+
+
 def test_import_of_only_known_phones_fails(spark, tmp_path):
     t = _import_tables(spark, tmp_path, [(1, "7001", None)])
     with pytest.raises(contacts.ImportError_, match="Imported records not found"):
