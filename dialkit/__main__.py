@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")
     p.add_argument("--out", help="write the result here as Parquet")
     p.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    p.add_argument("--master", default=None, help="Spark master; default from the environment or local[*]")
+    p.add_argument("--master", default=None, help="Spark master; default that of the submission, or local[*]")
     p.add_argument("--list", action="store_true", help="list the job names and exit")
     args = p.parse_args(argv)
     if args.list:
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         p.error(f"unknown job {args.job!r}; see --list")
 
     from dialkit.session import build_session
-    spark = build_session(args.master or "local[*]", f"dialkit-{args.job}")
+    spark = build_session(args.master, f"dialkit-{args.job}")
     df = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
         df.write.parquet(args.out)

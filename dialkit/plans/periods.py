@@ -131,8 +131,7 @@ def load_periods(df: DataFrame, ts_col: str, periods: list[Period], monthly: boo
     else:
         kept = 0
     counts = _counts_frame(spark, stored, periods, total - kept, table_name)
-    _, plain_rejects = assign_periods(df, ts_col, periods, monthly)
-    return LoadResult(counts, plain_rejects, path if periods else None)
+    return LoadResult(counts, rejected, path if periods else None)
 
 
 def load_forward(df: DataFrame, ts_col: str, as_of: dt.datetime, n: int, path: str,
@@ -147,11 +146,15 @@ def load_backward(df: DataFrame, ts_col: str, as_of: dt.datetime, n: int, path:
 
 def load_by_policy(tables: list[tuple[str, DataFrame, str, bool, int, int]], as_of: dt.datetime,
                    root: str) -> DataFrame:
-    """Load each (name, df, ts_col, monthly, forward, backward) by its policy."""
+    """Load each (name, df, ts_col, monthly, forward, backward) by its policy; count rows per period.
+
+    ``root`` gets a folder per table and ``<table>_rejects`` with the rows that fit no period.
+    """
     out = None
     for name, df, ts_col, monthly, fwd, back in tables:
         res = load_periods(df, ts_col, window(as_of, monthly, fwd, back), monthly,
                            f"{root}/{name}", table_name=name)
+        res.rejects.write.parquet(f"{root}/{name}_rejects")
         out = res.counts if out is None else out.unionByName(res.counts)
     return out
 

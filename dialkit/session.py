@@ -8,25 +8,30 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp arithmetic,
 # adaptive execution for runtime re-planning, skew splitting and partition
-# coalescing.
+# coalescing, and streaming state on disk rather than in executor memory.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "dialkit",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the job settings; the web UI stays off."""
-    builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(JOB_CONF)
-    conf.update({
-        "spark.ui.enabled": "false",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
-    })
+def build_session(master: str | None = None, app_name: str = "dialkit",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the job settings; the web UI stays off.
+
+    Without ``master`` and ``shuffle_partitions``, those of the submission hold.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    conf = JOB_CONF | {"spark.ui.enabled": "false"}
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
