@@ -1,5 +1,6 @@
 """Every operator against a plain version on small rows, odd ones included."""
 
+import itertools
 import math
 import os
 import random
@@ -55,6 +56,35 @@ def test_near_duplicates_match_brute_force(spark, texts):
         i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_tiles_join_what_any_pair_joins(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 100)
+    draw = random.Random(3)
+    # Made-up sets: copies of a few with some members exchanged, around the threshold.
+    bases = [draw.sample(range(10_000), 30) for _ in range(4)]
+    sets = {i: sorted({draw.randrange(10_000) if draw.random() < 0.09 else x for x in bases[i % 4]}) for i in range(60)}
+    root = {i: i for i in sets}
+
+    def join(a, b, root):
+        old, new = root[a], root[b]
+        root.update({k: new for k, v in root.items() if v == old})
+
+    for a, b in itertools.combinations(sets, 2):
+        common = len(set(sets[a]) & set(sets[b]))
+        if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+            join(a, b, root)
+    left = spark.createDataFrame([(7, i, i, 0, 60, i != 0) for i in sets],
+                                 "bucket bigint, id bigint, component bigint, main bigint, components bigint, outside boolean")
+    shingles = spark.createDataFrame(list(sets.items()), "id bigint, shingles array<bigint>")
+    found = {i: i for i in sets}
+    for a, b in near_duplicates._all_links(left, shingles, 80).collect():
+        join(a, b, found)
+
+    def groups(r):
+        return {frozenset(k for k in r if r[k] == v) for v in r.values()}
+
+    assert groups(found) == groups(root) and 4 < len(groups(root)) < 60
+
+
 def test_token_files_round_trip(spark, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     odd = [(200, "a  b　c  d\n\n e's it's <|endoftext|> x'll"), (201, " lead and trail ")]
