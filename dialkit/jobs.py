@@ -101,6 +101,11 @@ def labelled_answer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.labelled_answer_report(_t(spark, tables_dir))
 
 
+def labelled_translation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survey.labelled_translation_report(_t(spark, tables_dir), REPORT_CAMPAIGN, "intersect all",
+                                              COHORT_NUMBERS, COHORT_LABELS)
+
+
 def multi_select_option_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.multi_select_option_counts(_t(spark, tables_dir))
 

@@ -271,6 +271,20 @@ def translate_answers(t: Tables) -> DataFrame:
     return d.translate_distinct(answers)
 
 
+def labelled_translation_report(t: Tables, dj_id: int, condition: str, filter_numbers: str,
+                                filter_labels: str) -> DataFrame:
+    """Answers of one cohort to every question of ``dj_id``, counted by their translated labels.
+
+    An answer without a label stands for itself; unanswered questions count under a null label.
+    """
+    members = cohort_for(t, dj_id, condition, filter_numbers, filter_labels)
+    cells = respondent_cells(t, campaign_questions(t, dj_id), members)
+    labelled = LabelDictionary(t.question_answer_locale).translate(cells)
+    return (labelled.withColumn("answer_label", F.coalesce("answer_label", "answer"))
+            .groupBy("question_id", "descr", "answer_label")
+            .agg(F.count("answer").alias("answers_count"), F.countDistinct("dj_record_ext_id").alias("respondents")))
+
+
 def label_answer_rows(t: Tables) -> DataFrame:
     """Every answer row with its display labels; repeats kept."""
     d = LabelDictionary(t.question_answer_locale)
