@@ -1,16 +1,15 @@
-"""Log-probabilities of texts under a backoff n-gram model held as an automaton.
+"""Log-probabilities of texts under an n-gram model read as an automaton with failure arcs.
 
-Word counts cover every word of the training documents.  Single words get a discounted
-share of the training tokens; the discounts go to unseen words, as one class.  Sequences of two
-and three words that make up at least one ``MAX_STATES``-th of the training tokens
-become states (so there are at most ``MAX_STATES`` of each length, at any corpus size), with discounted
-probabilities too.  What a state's arcs leave over goes to its failure arc, which
-leads to the state of the sequence without its first word.  All probabilities after a state sum to one.
+Every sequence of one, two or three words of the training documents counts, however rare it is and
+however large the corpus.  A state is a sequence of up to two words.  Its arcs have the counts of the words
+after it, and ``PRIOR`` further counts go to its failure arc, which leads to the state without its first
+word.  Single words get a discounted share of the training tokens; the discounts go to unseen
+words, as one class.  All probabilities after a state sum to one.
 
-A text is read once from left to right.  The current state is kept; where it has no arc for
-the next word, failure arcs are followed and their weights added.  Counts of frequent words
-travel with the automaton; those of the remaining words are joined to the
-documents that hold them.
+The automaton is never held as a whole.  Texts are read in blocks.  Each block lists its own sequences
+once, sorted, in shards by their hash; a shard adds up the counts of all blocks and answers
+each with the counts of what it listed.  So a task holds only the part that its own texts reach, and
+a frequent sequence has no more entries than there are blocks.
 
 Tokens are the words of a text and one end token.  Null texts count as empty: they
 have the end token alone.  Without training documents, all words are unseen.
@@ -19,7 +18,8 @@ have the end token alone.  Without training documents, all words are unseen.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialkit.llm.tables import Workspace
-from dialkit.llm.text import Words, blocks, word_hashes
+from dialkit.llm.text import Words, blocks, mix, text_bytes, word_hashes
 
-MAX_STATES = 200_000
+PRIOR = 2.0
 BASE_COUNT = 0.1
-DISCOUNT = 0.75
+READ_BYTES = 8 << 20
 END = np.uint64(0x656E64)  # the end token; words never hash to it but by chance
 
 
@@ -41,213 +41,164 @@ def tokens(column: pa.Array) -> Words:
     return Words(np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds)))
 
 
-def _count(batches: Iterator[pa.RecordBatch], grams) -> Iterator[pa.RecordBatch]:
-    """(gram, n) with each gram once per task, or more often where a task holds very many."""
-    kept, sizes, held = [], [], 0
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the block they are read in, which is named by its first row."""
+    first, held = None, 0
+    for batch in blocks(batches):
+        size = int(text_bytes(batch.column("text"))[1][-1])
+        if first is None or held + size > READ_BYTES:
+            first, held = batch.column("row")[0].as_py(), 0
+        held += size
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, first)), *batch.columns],
+                                         ["block", *batch.schema.names])
 
-    def merged() -> pa.RecordBatch:
-        every, at = np.unique(np.concatenate(kept), return_inverse=True)
-        counts = np.bincount(at, np.concatenate(sizes), len(every)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
-    for block in blocks(batches):
-        gram, n = np.unique(grams(tokens(block.column("text"))), return_counts=True)
-        kept.append(gram)
-        sizes.append(n)
-        held += len(gram)
-        if held > 3_000_000:
-            yield merged()
-            kept, sizes, held = [], [], 0
-    if kept:
-        yield merged()
+class Listed:
+    """The tokens of some texts and their sequences, each once: single words, and pairs with triples."""
 
+    def __init__(self, texts: list[pa.RecordBatch]):
+        found = [tokens(t.column("text")) for t in texts]
+        self.lengths = np.concatenate([np.diff(f.bounds) for f in found])
+        words = np.concatenate([f.hashes for f in found])
+        place = np.arange(len(words)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        self.second, self.third = np.flatnonzero(place > 0), np.flatnonzero(place > 1)
+        after = lambda before, at: mix(before[at - 1] * np.uint64(0x9E3779B97F4A7C15) + words[at])
+        pairs = np.zeros(len(words), np.uint64)
+        pairs[self.second] = after(words, self.second)
+        # 56 bits tell sequences apart and pack better.
+        every = words, np.concatenate([pairs[self.second], after(pairs, self.third)])
+        self.sequences, self.at = zip(*(np.unique(x >> np.uint64(8), return_inverse=True) for x in every))
 
-def _counts(docs: DataFrame, grams) -> DataFrame:
-    return (docs.select("text").mapInArrow(partial(_count, grams=grams), "gram bigint, n bigint")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    def learned(self, held_out: np.ndarray) -> list[np.ndarray]:
+        """Count of each sequence in the texts that are not held out."""
+        weight = np.repeat(~held_out, self.lengths)
+        weights = weight, np.concatenate([weight[self.second], weight[self.third]])
+        return [np.bincount(at, w, len(s)).astype(np.uint64) for at, w, s in zip(self.at, weights, self.sequences)]
 
 
-class Automaton:
-    """States for frequent words, pairs and triples, with arcs and failure arcs.
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, the highest bytes of all first, compressed."""
+    return pa.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T[::-1]), "zstd", asbytes=True)
 
-    Words are numbered by the order of their sorted hashes, from 1; 0 is the start state.  The state of a
-    single word is its number; pairs and triples follow.  ``arcs[state << 32 | word]`` is (next state,
-    log10 probability less that of the word alone).  ``failure[state]`` is
-    (state without the first word, log10 of the weight).
-    """
 
-    def __init__(self, words: np.ndarray, word_logs: np.ndarray, pairs: dict[tuple[int, int], int],
-                 triples: dict[tuple[int, int, int], int], word_counts: np.ndarray):
-        self.words = words
-        self.arcs: dict[int, tuple[int, float]] = {}
-        number = {pair: len(words) + 1 + i for i, pair in enumerate(pairs)}
-        self.failure = [(0, 0.0)] * (len(words) + 1 + len(pairs))
-        logs = np.concatenate([[0.0], word_logs]).tolist()
-        after: dict[int, list[tuple[int, int, int]]] = {}
-        for (a, b), n in pairs.items():
-            after.setdefault(a, []).append((b, n, number[a, b]))
-        self._add(after, [0, *word_counts.tolist()], [0] * (len(words) + 1), logs)
-        after, counts, fails = {}, {}, {}
-        for (a, b, c), n in triples.items():
-            after.setdefault(number[a, b], []).append((c, n, number[b, c]))
-        for (a, b), state in number.items():
-            counts[state], fails[state] = pairs[a, b], b
-            self.failure[state] = (b, 0.0)
-        self._add(after, counts, fails, logs)
-
-    def _add(self, after, counts, fails, logs) -> None:
-        """Arcs of the given states and what is left for their failure arcs."""
-        for state, found in after.items():
-            left = below = 1.0
-            for word, n, target in found:
-                p = (n - DISCOUNT) / counts[state]
-                left -= p
-                below -= 10 ** (self.relative(fails[state], word)[1] + logs[word])
-                self.arcs[state << 32 | word] = (target, float(np.log10(p)) - logs[word])
-            self.failure[state] = (fails[state], float(np.log10(max(left, 1e-9) / max(below, 1e-9))))
-
-    def relative(self, state: int, word: int) -> tuple[int, float]:
-        """Next state, and the word's log10 probability after ``state`` less that of the word alone."""
-        total = 0.0
-        while state:
-            if arc := self.arcs.get(state << 32 | word):
-                return arc[0], total + arc[1]
-            state, weight = self.failure[state]
-            total += weight
-        return word, total
-
-    def read(self, numbers: list[int]) -> float:
-        """One pass over a text's word numbers (0: not a frequent word)."""
-        state, total, arcs, failure = 0, 0.0, self.arcs, self.failure
-        for word in numbers:
-            while state:
-                arc = arcs.get(state << 32 | word)
-                if arc:
-                    state = arc[0]
-                    total += arc[1]
-                    break
-                state, weight = failure[state]
-                total += weight
-            else:
-                state = word
-        return total
-
-
-def _numbers(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Number of each word among the sorted frequent ones, from 1; 0 if it is not there."""
-    at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-    return np.where(words[at] == hashes, at + 1, 0) if len(words) else np.zeros(len(hashes), np.int64)
-
-
-def _sequences(found: Words, words, known: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Codes of the pairs of frequent words, or of the triples whose two pairs are both in ``known``."""
-    numbers = _numbers(words.value, found.hashes).astype(np.uint64)
-    doc = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
-    pairs = numbers[:-1] << np.uint64(20) | numbers[1:]
-    whole = (numbers[:-1] > 0) & (numbers[1:] > 0) & (doc[:-1] == doc[1:])
-    if not known:
-        return pairs[whole]
-    frequent = whole & (_numbers(known[0], pairs) > 0)
-    both = np.flatnonzero(frequent[:-1] & frequent[1:])
-    return pairs[both] << np.uint64(20) | numbers[both + 2]
-
-
-class LanguageModel:
-    """Word counts of a corpus, as a table, and the automaton's parts, which fit every executor."""
-
-    def __init__(self, training: DataFrame, work: Workspace):
-        self.spark = training.sparkSession
-        self.counts = work.keep(_counts(training, lambda t: t.hashes))
-        row = self.counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count(F.when(F.col("n") == 1, 1)),
-                              F.count(F.when(F.col("n") == 2, 1))).first()
-        self.total, self.distinct, once, twice = row
-        self.word_discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
-        self.least = max(1, -(-self.total // MAX_STATES))
-        frequent = self.counts.where(F.col("n") >= self.least).toArrow()
-        words = frequent.column("gram").to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        self.words, self.word_counts = words[order], frequent.column("n").to_numpy()[order]
-        shared = self.spark.sparkContext.broadcast(self.words)
-        self.pairs = self._frequent(training, shared, ())
-        self.triples = self._frequent(training, shared, (self.pairs[0],))
-
-    def _frequent(self, training: DataFrame, words, known) -> tuple[np.ndarray, np.ndarray]:
-        table = _counts(training, partial(_sequences, words=words, known=known)).where(F.col("n") >= self.least).toArrow()
-        codes, order = table.column("gram").to_numpy().view(np.uint64), np.argsort(table.column("gram").to_numpy().view(np.uint64))
-        return codes[order], table.column("n").to_numpy()[order]
-
-    def word_logs(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words alone, by their counts; 0 stands for the class of unseen words."""
-        unseen = max(self.word_discount * self.distinct, 1) / max(self.total, 1)
-        return np.log10(np.where(counts > 0, (counts - self.word_discount) / max(self.total, 1), min(unseen, 1)))
-
-    def base_logs(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + BASE_COUNT) / (self.total + BASE_COUNT * (self.distinct + 1)))
-
-    def automaton(self) -> Automaton:
-        low = (1 << 20) - 1
-        split = lambda codes, k: zip(*((codes >> np.uint64(20 * i) & np.uint64(low)).tolist() for i in reversed(range(k))))
-        return Automaton(self.words, self.word_logs(self.word_counts),
-                         dict(zip(split(self.pairs[0], 2), self.pairs[1].tolist())),
-                         dict(zip(split(self.triples[0], 3), self.triples[1].tolist())), self.word_counts)
-
-
-_automata: dict[str, Automaton] = {}  # of the current run, built once a worker
-
-
-def score(docs: DataFrame, model: LanguageModel, work: Workspace) -> DataFrame:
-    """doc_id, n_tokens, n_known, base_score and score for every row of ``docs``.
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes[::-1].T).view("<u8").ravel()
 
-    ``base_score`` adds up words alone with ``BASE_COUNT`` added to every count; ``score`` is the
-    automaton's log10 probability of the text.
-    """
-    parts = {k: v for k, v in vars(model).items() if k not in ("spark", "counts")}
-    shared, run = docs.sparkSession.sparkContext.broadcast(parts), work.path
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = LanguageModel.__new__(LanguageModel)
-        vars(own).update(shared.value)
-        if run not in _automata:
-            _automata.clear()
-            _automata[run] = own.automaton()
-        automaton = _automata[run]
-        logs = np.column_stack([own.base_logs(own.word_counts), own.word_logs(own.word_counts)])
-        logs = np.concatenate([np.zeros((1, 2)), logs])
-        for block in blocks(batches):
-            found = tokens(block.column("text"))
-            numbers = _numbers(own.words, found.hashes)
-            listed = numbers.tolist()
-            doc = np.repeat(np.arange(block.num_rows), np.diff(found.bounds))
-            sums = [np.bincount(doc, logs[numbers, k], block.num_rows) for k in (0, 1)]
-            known = np.bincount(doc[numbers > 0], minlength=block.num_rows)
-            sums[1] += [automaton.read(listed[a:b]) for a, b in zip(found.bounds[:-1], found.bounds[1:])]
-            rare = [found.hashes[a:b][numbers[a:b] == 0].view(np.int64) for a, b in zip(found.bounds[:-1], found.bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("row"), block.column("doc_id"), pa.array(np.diff(found.bounds)), pa.array(known),
-                 pa.array(sums[0]), pa.array(sums[1]), pa.array(rare, pa.list_(pa.int64()))],
-                ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    sized = "n_tokens bigint, n_known bigint, base_score double, score double"
-    read_once = work.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
-                          .mapInArrow(read, f"row bigint, doc_id bigint, {sized}, rare array<bigint>"))
-    rare_counts = model.counts.where(F.col("n") < model.least)
-    tokens_left = read_once.select("row", F.explode("rare").alias("gram"))
-    n = F.coalesce("n", F.lit(0))
-    unseen = float(model.word_logs(np.zeros(1))[0])
-    alone = F.when(n > 0, F.log10((F.greatest(n, F.lit(1)) - model.word_discount) / max(model.total, 1))).otherwise(unseen)
-    base = F.log10((n + BASE_COUNT) / (model.total + BASE_COUNT * (model.distinct + 1)))
-    added = tokens_left.join(rare_counts, "gram", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(base).alias("more_base"), F.sum(alone).alias("more"))
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return read_once.join(added, "row", "left").select(
-        "doc_id", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", "more"))
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Texts of one block that follow each other."""
+    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in blocks(batches):
+            ids = batch.column("block").to_numpy()
+            ends = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
+            yield from ((ids[a], batch.slice(a, b - a)) for a, b in zip(ends, ends[1:]))
+
+    for _, parts in groupby(cut(), lambda x: x[0]):
+        yield [part for _, part in parts]
+
+
+LISTS = "block bigint, piece bigint, longer int, shard int, size int, sequences binary, counts binary"
+ANSWERS = "block bigint, piece bigint, longer int, shard int, size int, counts binary, tokens bigint, words bigint, once bigint, twice bigint"
+
+
+def _lists(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for texts in _pieces(batches):
+        listed = Listed(texts)
+        held_out = np.concatenate([t.column("held_out").to_numpy(zero_copy_only=False) for t in texts])
+        block, piece = (texts[0].column(c)[0].as_py() for c in ("block", "row"))
+        for longer, (grams, counts) in enumerate(zip(listed.sequences, listed.learned(held_out))):
+            ends = np.searchsorted(grams, np.array([(i << 56) // shards for i in range(shards + 1)], np.uint64))
+            rows = [(block, piece, longer, i, int(b - a), _pack(np.diff(grams[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
+                    for i, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            yield pa.RecordBatch.from_pylist([dict(zip(_names(LISTS), r)) for r in rows], _schema(LISTS))
+
+
+def _names(columns: str) -> list[str]:
+    return [c.split()[0] for c in columns.split(", ")]
+
+
+def _schema(columns: str) -> pa.Schema:
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+
+
+def _answer(lists: pa.Table) -> pa.Table:
+    """Counts over all blocks for every list of a shard; its first row also has the shard's totals."""
+    rows = lists.to_pylist()
+    grams = np.concatenate([np.cumsum(_unpack(r.pop("sequences"), r["size"]), dtype=np.uint64) for r in rows])
+    counts = np.concatenate([_unpack(r["counts"], r["size"]) for r in rows])
+    every, at = np.unique(grams, return_inverse=True)
+    total = np.bincount(at, counts, len(every)).astype(np.uint64)
+    answers = np.split(total[at], np.cumsum([r["size"] for r in rows])[:-1])
+    sums = [int(total.sum()), *(int(x.sum()) for x in (total > 0, total == 1, total == 2))]
+    out = [r | {"counts": _pack(a)} | dict(zip(("tokens", "words", "once", "twice"), [0] * 4 if i else sums))
+           for i, (r, a) in enumerate(zip(rows, answers))]
+    return pa.Table.from_pylist(out, _schema(ANSWERS))
+
+
+class Totals(NamedTuple):
+    """Tokens and distinct words of the training documents, and the discount of single words."""
+
+    tokens: int
+    distinct: int
+    discount: float
+
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words alone, by their counts; 0 stands for the class of unseen words."""
+        unseen = self.discount * self.distinct / self.tokens if self.tokens else 1.0
+        return np.where(counts > 0, (counts - self.discount) / max(self.tokens, 1), unseen)
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + BASE_COUNT) / (self.tokens + BASE_COUNT * (self.distinct + 1))
+
+
+def _read(listed: Listed, answers: list[np.ndarray], totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+    """Count of every token, and its probability after the tokens before it."""
+    words, longer = (counts[at].astype(float) for counts, at in zip(answers, listed.at))
+    pairs, (twos, threes) = np.zeros(len(words)), np.split(longer, [len(listed.second)])
+    pairs[listed.second] = twos
+    p = totals.alone(words)
+    for at, arcs, states in ((listed.second, twos, words), (listed.third, threes, pairs)):
+        p[at] = (arcs + PRIOR * p[at]) / (states[at - 1] + PRIOR)
+    return words, p
 
 
 def score_held_out(docs: DataFrame, held_out: Column, work: Workspace) -> DataFrame:
-    """Learn from the documents for which ``held_out`` is not true and score all."""
-    marked = docs.select("doc_id", "text").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    model = LanguageModel(marked.where("not held_out"), work)
-    scored = score(docs, model, work)
-    return (scored.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-            .withColumn("train_tokens", F.lit(model.total).cast("bigint"))
-            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+    """Learn from the documents for which ``held_out`` is not true and score all.
+
+    ``base_score`` adds up words alone with ``BASE_COUNT`` added to every count; ``score`` is the
+    automaton's log10 probability of the text.
+    """
+    numbered = work.keep(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
+                    F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+        .mapInArrow(_number, "block bigint, row bigint, doc_id bigint, held_out boolean, text string"))
+    shards = max(1, numbered.select("block").distinct().count())
+    answers = work.keep(numbered.mapInArrow(lambda batches: _lists(batches, shards), LISTS)
+                        .groupBy("longer", "shard").applyInArrow(_answer, ANSWERS))
+    size, distinct, once, twice = answers.where("longer = 0").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words", "once", "twice"))).first()
+    totals = Totals(size, distinct, min(0.9, max(0.1, once / max(once + 2 * twice, 1))))
+
+    def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, out = texts.sort_by("row"), []
+        given = answers.sort_by([("piece", "ascending"), ("longer", "ascending"), ("shard", "ascending")]).to_pylist()
+        pieces = [(piece, list(rows)) for piece, rows in groupby(given, lambda r: r["piece"])]
+        starts = np.searchsorted(texts.column("row").to_numpy(), [piece for piece, _ in pieces]).tolist()
+        for (_, rows), a, b in zip(pieces, starts, [*starts[1:], texts.num_rows]):
+            part = texts.slice(a, b - a)
+            listed = Listed(list(blocks(part.to_batches())))
+            counts = [np.concatenate([np.zeros(0), *(_unpack(r["counts"], r["size"]) for r in rows if r["longer"] == k)]) for k in (0, 1)]
+            words, p = _read(listed, counts, totals)
+            doc = np.repeat(np.arange(part.num_rows), listed.lengths)
+            add = lambda x: np.bincount(doc, x, part.num_rows)
+            out.append(pa.table({
+                "doc_id": part.column("doc_id"), "held_out": part.column("held_out"), "n_tokens": listed.lengths,
+                "n_known": add(words > 0).astype(np.int64), "train_tokens": np.full(part.num_rows, totals.tokens),
+                "base_score": add(np.log10(totals.base(words))), "score": add(np.log10(p))}))
+        return pa.concat_tables(out)
+
+    return numbered.groupBy("block").cogroup(answers.drop("tokens", "words", "once", "twice").groupBy("block")).applyInArrow(
+        read, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+              "base_score double, score double")

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -140,14 +141,41 @@ def test_language_model(spark, texts):
     assert rows[100].score > rows[100].base_score  # copies of it were learned
 
 
-def test_automaton_probabilities_sum_to_one(spark, texts):
-    model = language_model.LanguageModel(frame(spark, texts), Workspace(spark, "test"))
-    automaton = model.automaton()
-    logs = model.word_logs(model.word_counts)
-    unseen = 10 ** model.word_logs(np.zeros(1))[0]
-    for state in (0, 1, len(model.words), len(automaton.failure) - 1):
-        whole = sum(10 ** (automaton.relative(state, w + 1)[1] + x) for w, x in enumerate(logs))
-        assert whole + unseen * 10 ** automaton.relative(state, 0)[1] == pytest.approx(1, abs=1e-6)
+def test_automaton_probabilities_match_plain_counts_and_sum_to_one(spark, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "READ_BYTES", 3000)
+    rows = language_model.score_held_out(frame(spark, texts), F.col("doc_id") % 5 == 0, Workspace(spark, "test")).collect()
+    tokens = {i: (*(t or "").lower().split(), None) for i, t in texts}
+    counts = Counter(t[a:a + n] for i, t in tokens.items() if i % 5 for n in (1, 2, 3) for a in range(len(t) - n + 1))
+    words = [g for g in counts if len(g) == 1]
+    total, once, twice = sum(counts[w] for w in words), *(sum(counts[w] == n for w in words) for n in (1, 2))
+    discount = min(0.9, max(0.1, once / (once + 2 * twice)))
+
+    def chance(sequence):
+        """Probability of the last word after the others."""
+        if len(sequence) == 1:
+            return (counts[sequence] - discount if counts[sequence] else discount * len(words)) / total
+        return (counts[sequence] + 2 * chance(sequence[1:])) / (counts[sequence[:-1]] + 2)
+
+    for before in [(), tokens[1][:1], tokens[1][:2], tokens[101][4:6], ("unseen",), ("unseen", tokens[1][0])]:
+        assert sum(chance((*before, *w)) for w in [*words, ("never",)]) == pytest.approx(1)
+    assert len(rows) == len(texts)
+    for r in rows:
+        t = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(math.log10(chance(t[max(0, i - 2):i + 1])) for i in range(len(t))))
+
+
+def test_language_model_without_training(spark):
+    rows = language_model.score_held_out(frame(spark, [(1, "a b"), (2, None)]), F.lit(True), Workspace(spark, "test")).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.score) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
+
+
+def test_language_model_keeps_context_in_a_large_corpus(spark):
+    filler = " ".join(f"w{i % 50}" for i in range(30_000))
+    rows = [(i, filler) for i in range(1, 21)] + [(i, "needle thread") for i in range(31, 34)] + [(40, "needle thread"), (41, "thread needle")]
+    found = {r.doc_id: r for r in language_model.score_held_out(
+        frame(spark, rows), F.col("doc_id") >= 40, Workspace(spark, "test")).collect()}
+    assert found[40].train_tokens > 600_000 and found[40].base_score == pytest.approx(found[41].base_score)
+    assert found[40].score > found[41].score + 3
 
 
 def test_vector_search_matches_brute_force(spark):
