@@ -1,14 +1,15 @@
 """Passages that repeat within or across documents, found by sliding spans of sentences.
 
-A text is cut into sentences: after . ! ? or a line end, and in long stretches also after
-other punctuation or after a word whose hash says so, so that copies are cut alike
-wherever they stand.  From every sentence on, the shortest run of at least ``SENTENCES``
-sentences and ``SPAN_WORDS`` words is hashed.  Equal spans are joined over all documents.
+A text is cut into short sentences: after punctuation, at line ends, and before the words whose
+hash, taken with the next words, is the smallest of ``WINDOW`` in a row (the first one of equals).  So copies are cut alike
+wherever they stand, and at least once in ``WINDOW`` words.  From every sentence on, the shortest
+run of at least ``SPAN_WORDS`` words is hashed; where it ends at a line or text end only, the run to the
+next other cut is hashed too, as copies may be wrapped differently.  Equal spans are joined over all documents.
 The first, by document id and position, stays; sentences covered by any later one go.
 
-A passage is found from ``SPAN_WORDS`` words on, plus the sentences its ends fall in.  Shorter repeats,
-such as a common opening line, stay.  Null and empty texts have no spans.  Rows without
-an id take no part.
+Any 50 words in a row that stand elsewhere too hold a whole span.  Of a longer passage, less than a
+window stays at either end.  Shorter repeats, such as a common opening line, may stay.  Null and empty texts have
+no spans.  Rows without an id take no part.
 """
 
 from __future__ import annotations
@@ -21,46 +22,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialkit.llm.tables import Workspace
-from dialkit.llm.text import blocks, mix, text_bytes, word_edges
+from dialkit.llm.text import Words, blocks, mix, runs, text_bytes, word_edges
 
-SENTENCES = 3
 SPAN_WORDS = 25
-#: A word ends a sentence by its hash once in so many words.
-CUT_EVERY = 12
+WINDOW = 8
+#: Neighbouring words hashed together to choose a cut.
+TOGETHER = 2
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?,;:")] = True
 
 
-class Sentences:
-    """Sentences of a block of texts, as word ranges, and the spans that start at them."""
+def _smallest(words: Words) -> np.ndarray:
+    """Places of the words whose hash with the next ones is the smallest of a window inside one text."""
+    hashes, ends = runs(words, TOGETHER)
+    if len(hashes) < WINDOW:
+        return np.zeros(0, np.int64)
+    left = np.repeat(ends[1:], np.diff(ends)) - np.arange(len(hashes))
+    first = np.flatnonzero(left >= WINDOW)
+    least, at = hashes[first], first.copy()
+    for i in range(1, WINDOW):
+        other = hashes[first + i]
+        less = other < least
+        least, at = np.where(less, other, least), np.where(less, first + i, at)
+    at = np.unique(at)
+    text = np.searchsorted(ends, at, "right") - 1
+    return at - ends[text] + words.bounds[text]
+
+
+class Spans:
+    """Spans of a block of texts, as word ranges from ``start`` to ``stop``, with their texts and hashes."""
 
     def __init__(self, column: pa.Array):
         self.data, self.offsets = text_bytes(column)
         self.starts, self.ends, words = word_edges(self.data, self.offsets)
-        hashes, self.bounds = words
+        hashes, bounds = words
         n = len(hashes)
-        last = np.zeros(n, bool)
+        own, every = np.zeros(n + 1, bool), np.zeros(n + 1, bool)  # cuts before a word: by the words alone, and all
         if n:
-            last = _STOPS[self.data[self.ends - 1]] | (hashes % np.uint64(CUT_EVERY) == 0)
+            own[1:] = _STOPS[self.data[self.ends - 1]]
+            own[_smallest(words)] = True
             lines = np.concatenate([[0], np.cumsum(self.data == 0x0A)])
-            last[:-1] |= lines[self.starts[1:]] > lines[self.ends[:-1]]
-            last[self.bounds[1:][self.bounds[1:] > 0] - 1] = True
-        self.stop = np.flatnonzero(last) + 1  # word after each sentence
-        self.start = np.concatenate([[0], self.stop[:-1]])[: len(self.stop)]
-        self.doc = np.searchsorted(self.bounds, self.start, "right") - 1
+            every[1:-1] = lines[self.starts[1:]] > lines[self.ends[:-1]]
+            every[bounds] = True
+            every |= own
+        start = np.flatnonzero(every[:-1])
+        found = []
+        for cuts in (every, own):
+            cuts = np.append(np.flatnonzero(cuts), n + 1)  # the last one lies after all texts
+            found.append(cuts[np.searchsorted(cuts, np.minimum(start + SPAN_WORDS, n + 1))])
+        again = found[0] != found[1]
+        self.start, self.stop = np.concatenate([start, start[again]]), np.concatenate([found[0], found[1][again]])
+        self.doc = np.searchsorted(bounds, self.start, "right") - 1
+        whole = self.stop <= bounds[self.doc + 1] if n else np.zeros(0, bool)
+        self.start, self.stop, self.doc = self.start[whole], self.stop[whole], self.doc[whole]
         # Prefix sums give the hash of any run of words.
         power = np.cumprod(np.full(n + 1, 0x9E3779B97F4A7C15, np.uint64))
         back = np.cumprod(np.full(n + 1, pow(0x9E3779B97F4A7C15, -1, 2**64), np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:n], dtype=np.uint64)])
-        by_words = np.searchsorted(self.stop, self.start + SPAN_WORDS)
-        self.until = np.maximum(by_words, np.arange(len(self.stop)) + SENTENCES - 1)  # last sentence of the span
-        whole = self.until < len(self.stop)
-        whole[whole] = self.doc[self.until[whole]] == self.doc[whole]
-        self.at = np.flatnonzero(whole)
-        self.until = self.until[self.at]
-        a, b = self.start[self.at], self.stop[self.until]
-        self.spans = mix((sums[b] - sums[a]) * back[a] + (b - a).astype(np.uint64))
-        self.first_of_doc = np.searchsorted(self.doc, np.arange(len(column)))
+        a, b = self.start, self.stop
+        self.hashes = mix((sums[b] - sums[a]) * back[a] + (b - a).astype(np.uint64))
 
 
 SPANS = "span bigint, doc_id bigint, start int, stop int"
@@ -68,13 +88,12 @@ SPANS = "span bigint, doc_id bigint, start int, stop int"
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        s = Sentences(block.column("text"))
-        doc = s.doc[s.at]
-        begin = s.offsets[doc]
+        s = Spans(block.column("text"))
+        begin = s.offsets[s.doc]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(s.spans.view(np.int64)), block.column("doc_id").take(pa.array(doc)),
-             pa.array((s.starts[s.start[s.at]] - begin).astype(np.int32)),
-             pa.array((s.ends[s.stop[s.until] - 1] - begin).astype(np.int32))], ["span", "doc_id", "start", "stop"])
+            [pa.array(s.hashes.view(np.int64)), block.column("doc_id").take(pa.array(s.doc)),
+             pa.array((s.starts[s.start] - begin).astype(np.int32)),
+             pa.array((s.ends[s.stop - 1] - begin).astype(np.int32))], ["span", "doc_id", "start", "stop"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

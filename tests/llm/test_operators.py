@@ -199,6 +199,18 @@ def test_repeated_passages(spark, texts):
     assert len(found[2].text.split()) < 35 and found[2].text.startswith("Something else")
 
 
+def test_any_fifty_repeated_words_lose_most(spark):
+    draw = random.Random(21)
+    rows = []
+    for i in range(400):
+        words = prose(draw, 50).split()
+        wrapped = "".join(w + draw.choice(["\n", " ", " ", " "]) for w in words)
+        rows += [(2 * i, f"{prose(draw, 30)} {' '.join(words)} {prose(draw, 30)}"), (2 * i + 1, f"{prose(draw, 30)} {wrapped} {prose(draw, 30)}")]
+    found = {r.doc_id: r for r in repeated_passages.remove_repeats(frame(spark, rows), Workspace(spark, "test")).collect()}
+    assert set(found) == {2 * i + 1 for i in range(400)}
+    assert all(25 <= sum(len(p.split()) for p in r.removed) <= 52 for r in found.values())
+
+
 def test_source_mix(spark, texts):
     docs, work = frame(spark, texts), Workspace(spark, "test")
     mixed = source_mix.mix_sources(docs, work)
