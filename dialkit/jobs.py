@@ -514,7 +514,8 @@ def predict_interview_completion(spark: SparkSession, tables_dir: str) -> DataFr
 
 def free_text_answer_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free-text answers with their topic; the topics' top terms are stored beside them."""
-    rows, topics = models.answer_topics(_t(spark, tables_dir).question_answer)
+    t = _t(spark, tables_dir)
+    rows, topics = models.answer_topics(t.question_answer, t.question_answer_locale)
     root = new_run_dir(spark, "free_text_answer_topics")
     topics.write.parquet(f"{root}/topics")
     return rows

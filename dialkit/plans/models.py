@@ -27,7 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialkit.functions.columns import parse_load_month
+from dialkit.functions.columns import parse_load_month, tokens
 from dialkit.sources.tables import CAUSE_DONE, CAUSE_NO_ANSWER, CAUSE_QUEUE, CAUSE_REFUSED, DOP_FIELDS, Tables
 
 NUMERIC_FEATURES = [
@@ -110,21 +110,27 @@ def interview_completion(t: Tables, seed: int = 7, max_iter: int = 30, max_depth
 
 # ---------------------------------------------------------------- topics
 
-def answer_topics(answers: DataFrame, topics: int = 8, min_words: int = 2, vocab: int = 1 << 18,
-                  seed: int = 11, max_iter: int = 20) -> tuple[DataFrame, DataFrame]:
-    """(answer rows with their topic, topics with their top terms).
+def free_text(answers: DataFrame, locale: DataFrame) -> DataFrame:
+    """The answers that are not made up of the locale's tags alone; blank ones are left out."""
+    parts = answers.select("answer").where(F.col("answer").rlike(r"\S")).distinct().select(
+        "answer", F.explode(F.filter(tokens("answer"), lambda x: x != "")).alias("tag"))
+    return answers.join(parts.join(locale.select("tag"), "tag", "left_anti").select("answer").distinct(), "answer", "left_semi")
 
-    Free-text answers are the non-NULL answers with at least ``min_words``
-    words; codes and short replies are left out.
+
+def answer_topics(answers: DataFrame, locale: DataFrame, topics: int = 8, seed: int = 11,
+                  max_iter: int = 20) -> tuple[DataFrame, DataFrame]:
+    """(free-text answer rows with their topic, topics with their top terms).
+
+    Every term counts.  Answers of stop words alone have weight 0.
     """
-    text = (answers.where(F.col("answer").isNotNull())
-            .where(F.size(F.split(F.trim(F.col("answer")), r"\s+")) >= min_words))
+    text = free_text(answers, locale)
     tokenizer = RegexTokenizer(inputCol="answer", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+",
-                               toLowercase=True, minTokenLength=2)
+                               toLowercase=True)
     stop = StopWordsRemover(inputCol="_tokens", outputCol="_words",
                             stopWords=StopWordsRemover.loadDefaultStopWords("russian")
                             + StopWordsRemover.loadDefaultStopWords("english"))
-    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocab)
+    terms = stop.transform(tokenizer.transform(text)).select(F.explode("_words")).distinct().count()
+    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=max(1, terms))
     lda = LDA(k=topics, maxIter=max_iter, seed=seed, featuresCol="_tf", topicDistributionCol="_dist",
               optimizer="online")
     model = Pipeline(stages=[tokenizer, stop, cv, lda]).fit(text)

@@ -292,7 +292,9 @@ def test_predict_interview_completion_scores_queued(spark, sf001, frames):
     assert all(0.0 <= r.p_done <= 1.0 for r in rows)
 
 
-def test_free_text_topics_cover_long_answers(spark, sf001, frames):
+def test_free_text_topics_cover_every_answer_but_codes(spark, sf001, frames):
     rows = jobs.free_text_answer_topics(spark, sf001).collect()
-    assert rows
-    assert all(1 <= r.topic <= 8 and len(r.answer.split()) >= 4 for r in rows)
+    tags = {r.tag for r in spark.read.parquet(f"{sf001}/question_answer_locale.parquet").collect()}
+    free = [a for a in frames["question_answer"].answer.dropna() if a.strip() and set(a.split(";")) - {""} - tags]
+    assert Counter(r.answer for r in rows) == Counter(free) and "Кредит" in free
+    assert all(1 <= r.topic <= 8 for r in rows)
