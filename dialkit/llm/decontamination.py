@@ -3,13 +3,14 @@
 A spaced seed is a mask over consecutive words of which some positions are ignored.
 Two passages that differ in single words still agree under a mask whose ignored
 positions fall on the differences.  The masks' hashes of all benchmark positions are
-looked up at every position of every document.  Around a hit, the two texts are
+looked up at every position of every document.  Each item is also cut into one part more than
+words of it may differ, so that one part is always found as it stands.  Around a hit, the two texts are
 compared word by word on the same diagonal, so substituted words are tolerated.
 
 Words are compared in lower case without ASCII punctuation.  A passage counts when at
 least ``MATCH_SHARE`` of an item's words agree at their places, or ``RUN_WORDS`` in a
-stretch of that share.  Items of fewer than ``SHORTEST`` words are common phrases and are not
-looked for.  Null and empty texts match nothing.
+stretch of that share.  Items of fewer than ``SHORTEST`` words must agree in every word.
+Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ MATCH_SHARE = 0.8
 ITEMS_PER_PASS = 50_000
 
 
+def least_equal(size: int) -> int:
+    """How many words of an item must agree at their places."""
+    return size if size < SHORTEST else int(np.ceil(MATCH_SHARE * size))
+
+
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the mask's positions at every place where the whole mask fits."""
     n = max(len(words) - len(mask) + 1, 0)
@@ -47,13 +53,20 @@ class SeedTable:
     def __init__(self, item_ids: list[int], texts: pa.Array):
         words = word_hashes(texts, punctuation=False)
         self.items = [(i, words.hashes[a:b]) for i, a, b in zip(item_ids, words.bounds[:-1], words.bounds[1:])
-                      if b - a >= SHORTEST]
+                      if b > a]
+        self.masks = set(MASKS)
         seeds, places = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
         for number, (_, item) in enumerate(self.items):
             for mask in MASKS:
                 found = _seeds(item, mask)
                 seeds.append(found)
                 places.append(np.column_stack([np.full(len(found), number), np.arange(len(found))]))
+            parts = len(item) - least_equal(len(item)) + 1
+            cuts = [i * len(item) // parts for i in range(parts + 1)]
+            for a, b in zip(cuts, cuts[1:]):
+                self.masks.add("1" * (b - a))
+                seeds.append(_seeds(item[a:b], "1" * (b - a)))
+                places.append(np.array([[number, a]]))
         seeds, places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.places = seeds[order], places[order]
@@ -63,7 +76,7 @@ class SeedTable:
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Item numbers and diagonals (document place less item place) with a common seed, both distinct."""
         out = [np.zeros((0, 2), np.int64)]
-        for mask in MASKS:
+        for mask in self.masks:
             seeds = _seeds(words, mask)
             at = np.flatnonzero(self.maybe[(seeds >> np.uint64(42)).astype(np.int64)])
             low, high = (np.searchsorted(self.seeds, seeds[at], side) for side in ("left", "right"))
@@ -79,7 +92,7 @@ def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, in
     """The longest qualifying stretch of ``doc`` laid over ``item``: start, end, equal words."""
     start, end = max(shift, 0), min(shift + len(item), len(doc))
     equal = doc[start:end] == item[start - shift: end - shift]
-    if equal.sum() >= MATCH_SHARE * len(item):
+    if equal.sum() >= least_equal(len(item)):
         at = np.flatnonzero(equal)
         return start + int(at[0]), start + int(at[-1]) + 1, int(equal.sum())
     # Score each equal word so that stretches above the share rise; take the best stretch.

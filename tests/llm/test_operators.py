@@ -235,6 +235,22 @@ def test_benchmark_passages(spark, texts):
     assert {(r.doc_id, r.item_id) for r in found} == {(300, 1), (301, 1)}
 
 
+def test_short_benchmark_items_with_any_words_changed(spark):
+    draw = random.Random(4)
+    items = {n: [f"item{n}x{i}" for i in range(n)] for n in (1, 3, 7, 8, 9, 10, 12, 15, 16)}
+    rows, want = [], set()
+    for n, words in items.items():
+        for changes in range(4):
+            for places in itertools.combinations(range(n), changes):
+                text = " ".join("other" if i in places else w for i, w in enumerate(words))
+                rows.append((len(rows), f"{prose(draw, 3)} {text} {prose(draw, 3)}"))
+                if changes == 0 or n >= 8 and 5 * changes <= n:
+                    want.add((rows[-1][0], n))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id int, text string")
+    found = decontamination.contaminated(frame(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_toxicity_learns_and_scores_odd_texts(spark):
     rng = random.Random(2)
     rows = [(i, prose(rng, 40) + (" worthless clown." if i % 4 == 0 else "")) for i in range(2000)] + [(9000, None), (9001, "")]
