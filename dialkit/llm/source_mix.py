@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is cut into blocks of equal length in words.  Sources get whole numbers of blocks
-by highest quotients (weight over 1, 3, 5, ...), and no source more than
-``MAX_REPEATS`` times its size.  A source's blocks are spread over its shards in proportion
+The mix is cut into blocks of equal length in words, which is at most ``BLOCK_WORDS`` and no more than
+the smallest target.  Sources get blocks by highest quotients (weight over 1, 3, 5, ...), and no source more than
+``MAX_REPEATS`` times its size; the last block of a source that reaches this limit may be shorter.  A source's blocks are spread over its shards in proportion
 to their sizes.  Within a shard, documents stand in an order given by a seeded hash, and
 the shard's quota is taken from its start, in whole rounds and a last part.  So
 the same seed always takes the same words.
@@ -92,7 +92,10 @@ def mix_sources(docs: DataFrame, work: Workspace, weights: Sequence[float] = WEI
     words = [r.n for r in totals]
     own = [weights[i % len(weights)] for i in range(len(words))]
     goal = targets(words, own)
-    quotas = apportion(sum(words) // BLOCK_WORDS, own, [MAX_REPEATS * n // BLOCK_WORDS for n in words])
+    block = max(1, min([BLOCK_WORDS, *(int(t) for t in goal if t > 0)]))
+    limits = [-(-MAX_REPEATS * n // block) for n in words]
+    missing = sum(q * block - MAX_REPEATS * n for q, n, t in zip(limits, words, goal) if t >= MAX_REPEATS * n)  # in short blocks
+    quotas = apportion((sum(words) + missing) // block, own, limits)
     plan = spark.createDataFrame(
         [(r.source, r.n, float(t), int(q), max(1, -(-r.n // shard_words))) for r, t, q in zip(totals, goal, quotas)],
         "source string, source_size bigint, target double, quota bigint, shards bigint")
@@ -108,7 +111,8 @@ def mix_sources(docs: DataFrame, work: Workspace, weights: Sequence[float] = WEI
     upto, before = share(F.col("end")), share(F.col("end") - F.col("n"))
     shards = shards.withColumn("end", F.sum("n").over(by_source)).select(
         F.col("source").alias("of"), F.col("shard").alias("in"), F.col("n").alias("shard_size"),
-        F.least((upto - before) * BLOCK_WORDS, MAX_REPEATS * F.col("n")).alias("words"))
+        F.when(F.col("quota") * block >= MAX_REPEATS * F.col("source_size"), MAX_REPEATS * F.col("n"))
+        .otherwise(F.least((upto - before) * block, MAX_REPEATS * F.col("n"))).alias("words"))
     ends = F.sum("size").over(Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size")
                               .rowsBetween(Window.unboundedPreceding, 0))
     rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("words") / F.col("shard_size"))).otherwise(0)

@@ -225,6 +225,14 @@ def test_source_mix(spark, texts):
     assert source_mix.targets([10, 90], [1, 1]).tolist() == [30, 70]
 
 
+def test_mix_keeps_small_sources(spark):
+    rows = [(0, prose(random.Random(1), 3000)), (1, "one two three four five"), (2, "six"), (3, prose(random.Random(2), 2000))]
+    taken = {r.doc_id: r.taken for r in source_mix.mix_sources(
+        frame(spark, rows).withColumn("source", F.when(F.col("doc_id") == 3, "0").otherwise(F.col("doc_id").cast("string"))),
+        Workspace(spark, "test")).collect()}
+    assert (taken[1], taken[2]) == (15, 3) and abs(sum(taken.values()) - 5006) <= source_mix.BLOCK_WORDS
+
+
 def test_benchmark_passages(spark, texts):
     item = prose(random.Random(11), 30)
     words = item.split()
