@@ -127,10 +127,11 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, whole; all columns stay.
 
     A document of which only a part is taken (one a shard at most) is kept whole if that
-    part is half of it or more.
+    part is half of it or more.  Rows of a source that share an id, or have none, are repeated alike.
     """
-    times, key = spare_name(docs, "times"), spare_name(docs, "mixed_id")
-    copies = mixed.groupBy(F.col("doc_id").alias(key)).agg(
+    times, key, of = (spare_name(docs, name) for name in ("times", "mixed_id", "mixed_source"))
+    copies = mixed.groupBy(F.col("doc_id").alias(key), F.col("source").alias(of)).agg(
         F.max(F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5)).cast("int").alias(times))
-    joined = docs.join(copies.where(F.col(times) > 0), docs["doc_id"] == copies[key])
+    joined = docs.join(copies.where(F.col(times) > 0), docs["doc_id"].eqNullSafe(copies[key])
+                       & docs["source"].cast("string").eqNullSafe(copies[of]))
     return joined.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*[docs[c] for c in docs.columns])

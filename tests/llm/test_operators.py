@@ -233,6 +233,14 @@ def test_mix_keeps_small_sources(spark):
     assert (taken[1], taken[2]) == (15, 3) and abs(sum(taken.values()) - 5006) <= source_mix.BLOCK_WORDS
 
 
+def test_repeated_documents_keep_rows_without_id(spark):
+    docs = frame(spark, [(1, prose(random.Random(1), 300)), (2, prose(random.Random(2), 300)), (3, prose(random.Random(3), 300))])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") != 2, F.col("doc_id")))
+    mixed = source_mix.mix_sources(docs, Workspace(spark, "test"), weights=(1,))
+    rows = source_mix.repeat_documents(docs, mixed).collect()
+    assert sorted((r.doc_id or 0, r.source) for r in rows) == [(0, "s2"), (1, "s1"), (3, "s0")]
+
+
 def test_benchmark_passages(spark, texts):
     item = prose(random.Random(11), 30)
     words = item.split()
