@@ -11,7 +11,6 @@ highest batch that touched it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,8 @@ from pyspark.sql.utils import AnalysisException
 
 def file_glob(path: str) -> str:
     """A glob matching exactly ``path``: stream sources need a folder or a glob."""
-    p = PurePosixPath(path)
-    name = p.name
-    return str(p.parent / f"{name[:-1]}[{name[-1]}]")
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 class Ledger:
