@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialkit.llm import (decontamination, language_model, license_scan, near_duplicates, repeated_passages,
-                         secret_scan, source_mix, token_files, toxicity, vector_search)
+from dialkit.llm import (decontamination, filter_audit, hard_negatives, language_model, license_scan, near_duplicates,
+                         repeated_passages, repeated_strings, secret_scan, source_mix, token_files, toxicity, vector_search)
 from dialkit.llm.tables import Workspace, table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -82,3 +82,23 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_tokens(table(spark, tables_dir, "documents"), path,
                              os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return token_files.read_token_digests(spark, path)
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size and digest once strings of 400 bytes that stand elsewhere too are removed."""
+    return repeated_strings.digests(repeated_strings.remove_repeats(
+        table(spark, tables_dir, "documents"), Workspace(spark, "repeated_strings")))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in each part of the documents, in every order."""
+    counts = filter_audit.count_failures(spark, f"{tables_dir}/documents.parquet", table(spark, tables_dir, "labels"),
+                                         Workspace(spark, "filter_audit"))
+    return filter_audit.every_order(counts)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh row's label is moved to the next of ten."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, label,
+                                         Workspace(spark, "hard_negatives"))

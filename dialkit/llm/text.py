@@ -110,10 +110,11 @@ def word_hashes(column: pa.Array, punctuation: bool = True) -> Words:
     return word_edges(data, offsets)[2]
 
 
-def word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, Words]:
+def word_edges(data: np.ndarray, offsets: np.ndarray,
+               fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, Words]:
     """Start and end of every word in ``data``, and the hashes."""
     starts, ends = _edges(data, offsets)
-    return starts, ends, hash_spans(_LOWER[data], starts, ends, np.searchsorted(starts, offsets))
+    return starts, ends, hash_spans(_LOWER[data] if fold_case else data, starts, ends, np.searchsorted(starts, offsets))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> Words:
