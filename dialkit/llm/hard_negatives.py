@@ -16,7 +16,6 @@ zeros.  Of rows with the same id, the smallest counts.  Ties go to the smaller i
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,13 +31,14 @@ CELL_ROWS = 4096
 SEARCH_ROWS = 8192
 LEAF_ROWS = 64
 CHILDREN = 8
+NONE = -(2**63) + 1  # below any score
 _FOUND = "anchor_id bigint, positive_id bigint, vec_id bigint, score bigint"
 
 
-def matrix(vectors: pd.Series, width: int, kind: type = float) -> np.ndarray:
-    out = np.zeros((len(vectors), width), kind)
+def matrix(vectors: pd.Series, width: int) -> np.ndarray:
+    out = np.zeros((len(vectors), width))
     for row, v in zip(out, vectors):
-        row[: len(v)] = v if kind is float else [int(x) for x in v]
+        row[: len(v)] = v
     return out
 
 
@@ -102,50 +102,60 @@ class CoverTree:
             node += 1
         self.centres, self.radii = np.array(centres), np.array(radii)
 
-    def search(self, asked: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, score, fits) -> Iterator[list]:
-        """For each asked vector, up to k (-score, row) with scores from low to high, best first.
+    def search(self, asked: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, score) -> tuple[np.ndarray, np.ndarray]:
+        """For each asked vector its k best scores from low to high, and their rows; ``NONE`` where there are fewer.
 
-        ``score(i, rows)`` gives exact scores of asked vector i, and ``fits(i, rows)`` which rows may count.
+        Searches descend together: in each round every search visits its best leaf left, and those at the same leaf are
+        scored at once.  ``score(searches, rows)`` gives exact scores, ``NONE`` for rows that may not count.
         """
-        least, most = score_bounds(asked, self.centres, self.radii, self.norm)
-        for i, (bar, top) in enumerate(zip(low.tolist(), high.tolist())):
-            best: list[tuple[int, int]] = []
-            queue = [(-most[i, 0], 0)]
-            while queue and -queue[0][0] >= bar:
-                _, node = heapq.heappop(queue)
-                if least[i, node] > top:
-                    continue
-                if self.children[node]:
-                    for child in range(self.child[node], self.child[node] + self.children[node]):
-                        heapq.heappush(queue, (-most[i, child], child))
-                    continue
+        leaves = np.flatnonzero(np.array(self.children) == 0)
+        least, most = score_bounds(asked, self.centres[leaves], self.radii[leaves], self.norm)
+        most[least > high[:, None]] = -np.inf
+        visits = np.argsort(-most, axis=1, kind="stable")
+        bar = low.copy()
+        scores, found = np.full((len(asked), k), NONE), np.full((len(asked), k), -1)
+        active = np.arange(len(asked))
+        for turn in range(len(leaves)):
+            leaf = visits[active, turn]
+            reached = most[active, leaf] >= bar[active]
+            active, leaf = active[reached], leaf[reached]
+            if not len(active):
+                break
+            order = np.argsort(leaf, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1):
+                node, own = leaves[leaf[at[0]]], active[at]
                 rows = self.order[self.first[node]: self.last[node]]
-                rows = rows[fits(i, rows)]
-                scores = score(i, rows)
-                good = ((scores >= bar) & (scores <= top)).astype(bool)
-                best += [(-int(s), int(r)) for s, r in zip(scores[good], rows[good])]
-                if len(best) >= k:
-                    best = heapq.nsmallest(k, best)
-                    bar = max(bar, -best[-1][0])
-            yield sorted(best)[:k]
+                new = score(own, rows)
+                new[(new < bar[own, None]) | (new > high[own, None])] = NONE
+                better = (new > NONE).any(axis=1)
+                own, new = own[better], new[better]
+                new = np.concatenate([scores[own], new], axis=1)
+                their = np.concatenate([found[own], np.broadcast_to(rows, (len(own), len(rows)))], axis=1)
+                best = np.lexsort([their, -new])[:, :k]
+                scores[own], found[own] = np.take_along_axis(new, best, 1), np.take_along_axis(their, best, 1)
+                bar[own] = np.maximum(bar[own], scores[own, -1])
+        return scores, found
 
 
 def _searcher(same_label: bool, k: int, norm: float, width: int, exact_floats: bool):
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(asked):
-            rows = rows.sort_values("vec_id", ignore_index=True)  # so that row order breaks ties
-            ids, labels = rows.vec_id.to_numpy(), rows.label.to_numpy()
-            points, vectors = matrix(rows.v, width), matrix(asked.asked, width)
-            own, asked_labels = asked.anchor_id.to_numpy(), asked.asked_label.to_numpy()
-            whole, whole_asked = (points, vectors) if exact_floats else (
-                matrix(rows.v, width, object), matrix(asked.asked, width, object))
-            best = CoverTree(points, norm).search(
-                vectors, asked.low.to_numpy(), asked.high.to_numpy(), k, lambda i, at: whole[at] @ whole_asked[i],
-                lambda i, at: ((labels[at] == asked_labels[i]) == same_label) & (ids[at] != own[i]))
-            found = [(a, p, int(ids[row]), -score) for a, p, hits in zip(own.tolist(), asked.positive_id.tolist(), best)
-                     for score, row in hits]
-        return pd.DataFrame(found, columns=["anchor_id", "positive_id", "vec_id", "score"]).astype("int64")
+        if not len(rows) or not len(asked):
+            return pd.DataFrame(columns=["anchor_id", "positive_id", "vec_id", "score"], dtype="int64")
+        rows = rows.sort_values("vec_id", ignore_index=True)  # so that row order breaks ties
+        ids, labels = rows.vec_id.to_numpy(), rows.label.to_numpy()
+        points, vectors = matrix(rows.v, width), matrix(asked.asked, width)
+        own, own_labels = asked.anchor_id.to_numpy(), asked.asked_label.to_numpy()
+        whole, whole_asked = (points, vectors) if exact_floats else (points.astype(np.int64), vectors.astype(np.int64))
+
+        def score(searches: np.ndarray, at: np.ndarray) -> np.ndarray:
+            out = (whole_asked[searches] @ whole[at].T).astype(np.int64)
+            fits = ((labels[at] == own_labels[searches, None]) == same_label) & (ids[at] != own[searches, None])
+            return np.where(fits, out, NONE)
+
+        scores, found = CoverTree(points, norm).search(vectors, asked.low.to_numpy(), asked.high.to_numpy(), k, score)
+        search, place = np.nonzero(scores > NONE)
+        return pd.DataFrame({"anchor_id": own[search], "positive_id": asked.positive_id.to_numpy()[search],
+                             "vec_id": ids[found[search, place]], "score": scores[search, place]})
 
     return search
 
@@ -235,7 +245,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, label: Column, work: W
     cells = Cells(work.keep(rows), work)
     anchors = cells.rows.where("asks").select(
         F.col("vec_id").alias("anchor_id"), F.lit(-1).cast("bigint").alias("positive_id"), F.col("v").alias("asked"),
-        F.col("label").alias("asked_label"), F.lit(-2**63).alias("low"), F.lit(2**63 - 1).alias("high"), "cell")
+        F.col("label").alias("asked_label"), F.lit(NONE + 1).alias("low"), F.lit(2**63 - 1).alias("high"), "cell")
     # The k-th score in an anchor's own cell is the bar for all others.
     near = work.keep(_first(cells.search(anchors, True, positives), positives))
     bars = near.where(F.col("rank") == positives).select("anchor_id", F.col("score").alias("bar"))
