@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dialkit.plans import contacts, ingest, models, periods, quality, reports, survey, transfer
 from dialkit.session import new_run_dir
+from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import Tables
 from dialkit.streaming import answers as stream_answers
 from dialkit.streaming.ledger import file_glob
@@ -32,6 +33,8 @@ AS_OF = dt.datetime(2026, 12, 15, 0, 0, 0)
 COHORT_SHOW = 4
 COHORT_NUMBERS = "1;2"
 COHORT_LABELS = "Да;От 25 до 34 лет"
+# Answers before this moment are in the stored matrix that later ones refresh.
+MATRIX_STORED_TO = dt.datetime(2026, 12, 1)
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -53,6 +56,20 @@ def answer_matrix_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.answer_matrix_latest(_t(spark, tables_dir))
 
 
+def refresh_answer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the matrix of the answers up to December, let the others arrive, return the changed rows."""
+    t = _t(spark, tables_dir)
+    root = new_run_dir(spark, "refresh_answer_matrix")
+    store = StoredTables(spark, f"{root}/store")
+    late = F.coalesce(F.col("createdate") >= F.lit(MATRIX_STORED_TO).cast("timestamp_ntz"), F.lit(False))
+    survey.store_latest_matrix(t.replacing(question_answer=t.question_answer.where(~late)), store)
+    return survey.refresh_latest_matrix(t, t.question_answer.where(late), store, f"{root}/changes")
+
+
+def interview_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survey.export_interviews(_t(spark, tables_dir), f"{new_run_dir(spark, 'interview_export')}/interviews")
+
+
 def answer_stats_intersect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.answer_stats(_t(spark, tables_dir), REPORT_CAMPAIGN, COHORT_SHOW,
                                "intersect all", COHORT_NUMBERS, COHORT_LABELS)
@@ -230,6 +247,27 @@ def import_contacts_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contacts.rows_added(pub)
 
 
+def import_contacts_test_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the staged batch into the first campaign of a test project, where known phones stay."""
+    t = _t(spark, tables_dir)
+    dj_id = contacts.smallest_test_campaign(t)
+    if dj_id is None:
+        return contacts.report_frame(t, [])
+    report, _ = contacts.run_import(t, dj_id, IMPORT_OVERVIEW, IMPORT_COUNTLOAD, AS_OF,
+                                    new_run_dir(spark, "import_contacts_test_project"))
+    return report
+
+
+def contact_base_after_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the staged rows with odd ids, then the others, each knowing only what is stored; report the contact base."""
+    root = new_run_dir(spark, "contact_base_after_imports")
+    for batch, rest in ((1, 1), (2, 0)):
+        t = _t(spark, tables_dir)
+        contacts.import_into(StoredTables(spark, root), t, t.import_phones.where(F.pmod("import_id", F.lit(2)) == rest),
+                             REPORT_CAMPAIGN, f"{IMPORT_OVERVIEW}, batch {batch}", IMPORT_COUNTLOAD, AS_OF)
+    return contacts.contact_base(contacts.stored_tables(_t(spark, tables_dir), StoredTables(spark, root)))
+
+
 def import_successive_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the staged rows with odd ids, then the others, and tell what became of each."""
     t = _t(spark, tables_dir)
@@ -263,32 +301,41 @@ def load_by_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("dj_record_ext", t.dj_record_ext, "callafterdate", True, 12, 40),
         ("question", t.question, "modifydate", False, 2, 4),
     ]
-    return periods.load_by_policy(policy, AS_OF, new_run_dir(spark, "load_by_policy"))
+    return periods.load_by_policy(policy, AS_OF, StoredTables(spark, new_run_dir(spark, "load_by_policy")))
 
 
 def storage_policy_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.load_activity(_t(spark, tables_dir).operator_activity, AS_OF,
-                                 new_run_dir(spark, "storage_policy_load"))
+                                 StoredTables(spark, new_run_dir(spark, "storage_policy_load")))
+
+
+def reload_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the operator activity, then replace the year of the report date by its rows with a detail."""
+    activity = _t(spark, tables_dir).operator_activity
+    store = StoredTables(spark, new_run_dir(spark, "reload_periods"))
+    periods.load_activity(activity, AS_OF, store)
+    return periods.reload_activity(activity.where("detail is not null"), AS_OF.year, AS_OF, store)
 
 
 def retention_by_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.expire_activity(_t(spark, tables_dir).operator_activity, AS_OF,
-                                   new_run_dir(spark, "retention_by_policy"))
+    store = StoredTables(spark, new_run_dir(spark, "retention_by_policy"))
+    periods.store_activity_by_period(_t(spark, tables_dir).operator_activity, store)
+    at = F.split("part", "-")
+    return periods.expire(store, periods.ACTIVITY, AS_OF).select(at[0].alias("table_name"), at[1].alias("period"), "rows")
+
+
+def _expire_answers(spark: SparkSession, tables_dir: str, job: str, monthly: bool) -> DataFrame:
+    store = StoredTables(spark, new_run_dir(spark, job))
+    periods.store_by_period(_t(spark, tables_dir).question_answer, "createdate", store, "question_answer", monthly)
+    return periods.expire(store, "question_answer", AS_OF).withColumnRenamed("part", "period")
 
 
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    report, _ = periods.apply_retention(t.question_answer, "createdate", AS_OF,
-                                        new_run_dir(spark, "apply_retention") + "/question_answer")
-    return report
+    return _expire_answers(spark, tables_dir, "apply_retention", True)
 
 
 def apply_retention_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    report, _ = periods.apply_retention(t.question_answer, "createdate", AS_OF,
-                                        new_run_dir(spark, "apply_retention_yearly") + "/question_answer",
-                                        monthly=False)
-    return report
+    return _expire_answers(spark, tables_dir, "apply_retention_yearly", False)
 
 
 def period_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,6 +211,8 @@ class TimeZoneResolver:
         self._codes = _literal_id_map({k: sorted(v) for k, v in by_code.items()})
         msk = sorted(by_code.get(self.DEFAULT_CODE, ()))
         self._fallback = F.lit(msk[0] if msk else None).cast("bigint")
+        if len(msk) > 1:
+            self._fallback = F.raise_error(F.lit(f"zones {msk} are all coded {self.DEFAULT_CODE}")).cast("bigint")
 
     def matches(self, tz: Column | str) -> Column:
         v = F.col(tz) if isinstance(tz, str) else tz

@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from dialkit.operators.lookups import TimeZoneResolver
 from dialkit.operators.matching import TemplateMatcher, exact_listed
 from dialkit.operators.ordinal import ordinal_within_groups
 from dialkit.operators.publish import Publication
+from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import CAUSE_BLACK_LIST, CAUSE_QUEUE, DOP_FIELDS, SCHEMAS, Tables, conform
 
 
@@ -83,8 +85,7 @@ def surviving_staged(t: Tables, dj_id: int, dedupe: bool | None = None) -> DataF
 def listed_phones(phones: DataFrame, t: Tables, phone: str = "phone") -> DataFrame:
     """``phones`` with ``exact``, ``templates_matched`` and ``listed`` flags."""
     m = TemplateMatcher(t.small("black_list_template"))
-    out = exact_listed(phones, t.black_list, phone, "exact")
-    out = out.withColumn("templates_matched", m.count(F.col(phone)).cast("int"))
+    out = m.add_count(exact_listed(phones, t.black_list, phone, "exact"), phone, "templates_matched")
     return out.withColumn("listed", F.col("exact") | (F.col("templates_matched") > 0))
 
 
@@ -96,9 +97,7 @@ def flagged_phones(t: Tables, survivors: DataFrame) -> DataFrame:
 
 def regex_blacklist_scan(t: Tables) -> DataFrame:
     m = TemplateMatcher(t.small("black_list_template"))
-    return (t.dj_record.select("id", "dj_id", "phone",
-                               m.count(F.col("phone")).cast("int").alias("templates_matched"))
-            .where(F.col("templates_matched") > 0))
+    return m.add_count(t.dj_record.select("id", "dj_id", "phone"), "phone", "templates_matched").where("templates_matched > 0")
 
 
 def exact_blacklist_scan(t: Tables) -> DataFrame:
@@ -178,16 +177,31 @@ def import_batch_profile(t: Tables, dj_id: int) -> DataFrame:
 
 @dataclass
 class ImportPlan:
+    """What an import adds and changes.
+
+    New contacts are numbered, and for that stored once, only when ``contacts`` is asked for; ``respondents`` and
+    ``flags`` need no ids.
+    """
+
+    t: Tables
     dj_id: int
-    as_of: dt.datetime
     dedupe: bool
     survivors: DataFrame
-    contacts: DataFrame
-    respondents: DataFrame
+    respondents_of: Callable[[DataFrame], DataFrame]
     flags: DataFrame
     load_id: int
     period: str
 
+    @cached_property
+    def contacts(self) -> DataFrame:
+        return (self.survivors.select("import_id", "phone").join(assign_contact_ids(self.t, self.survivors), "import_id")
+                .select("import_id", "id", F.lit(self.dj_id).cast("bigint").alias("dj_id"), "phone",
+                        F.lit(True).alias("in_queue"), F.lit(self.period).alias("period")))
+
+    @property
+    def respondents(self) -> DataFrame:
+        return self.respondents_of(self.survivors.select("import_id", "phone", F.lit(None).cast("bigint").alias("id")))
+
 
 def _max_id(df: DataFrame) -> int:
     v = df.agg(F.max("id")).collect()[0][0]
@@ -240,40 +254,34 @@ def plan_import(t: Tables, dj_id: int, as_of: dt.datetime, pair_by_row: bool = F
     dedupe = dedupe_applies(t, dj_id)
     survivors = surviving_staged(t, dj_id, dedupe)
     period = f"{as_of.month}_{as_of.year}"
-    ids = assign_contact_ids(t, survivors)
-    contacts = (survivors.select("import_id", "phone").join(ids, "import_id")
-                .select("import_id", "id", F.lit(dj_id).cast("bigint").alias("dj_id"), "phone",
-                        F.lit(True).alias("in_queue"), F.lit(period).alias("period")))
     flagged = flagged_phones(t, survivors).withColumn("_flag", F.lit(True))
     tz = TimeZoneResolver(t.small("time_zone"))
     lid = next_load_id(t) if load_id is None else load_id
-    if pair_by_row:
-        pairs = contacts.select(F.col("import_id").alias("contact_import_id"),
-                                F.col("id").alias("dj_record_id"), "phone",
-                                F.col("import_id").alias("import_id"))
-        pairs = pairs.join(survivors.select("import_id", "timezone", *DOP_FIELDS), "import_id")
-    else:
-        a = contacts.where(F.col("phone").isNotNull()).select(
-            F.col("import_id").alias("contact_import_id"), F.col("id").alias("dj_record_id"), "phone")
-        b = survivors.where(F.col("phone").isNotNull()).select("import_id", "phone", "timezone", *DOP_FIELDS)
-        pairs = a.join(b, "phone")
-    pairs = pairs.join(flagged, "phone", "left")
     codes = status_codes(t)
     status = F.when(F.coalesce(F.col("_flag"), F.lit(False)), F.lit(codes["BLACK_LIST"])) \
         .otherwise(F.lit(codes["QUEUE"])).cast("bigint")
-    respondents = pairs.select(
-        "contact_import_id", "import_id", "dj_record_id",
-        F.lit(False).alias("archive"), status.alias("cause_codes_id"),
-        F.lit(as_of).cast("timestamp_ntz").alias("callafterdate"),
-        F.lit(lid).cast("bigint").alias("load_id"),
-        tz.zone_id("timezone").alias("timezone_id"),
-        *DOP_FIELDS, F.lit(period).alias("period"))
+
+    def respondents_of(contacts: DataFrame) -> DataFrame:
+        made = contacts.select(F.col("import_id").alias("contact_import_id"), F.col("id").alias("dj_record_id"), "phone")
+        rows = survivors.select("import_id", "phone", "timezone", *DOP_FIELDS)
+        if pair_by_row:
+            pairs = made.join(rows.drop("phone"), F.col("contact_import_id") == F.col("import_id"))
+        else:
+            pairs = made.where("phone is not null").join(rows.where("phone is not null"), "phone")
+        return pairs.join(flagged, "phone", "left").select(
+            "contact_import_id", "import_id", "dj_record_id",
+            F.lit(False).alias("archive"), status.alias("cause_codes_id"),
+            F.lit(as_of).cast("timestamp_ntz").alias("callafterdate"),
+            F.lit(lid).cast("bigint").alias("load_id"),
+            tz.zone_id("timezone").alias("timezone_id"),
+            *DOP_FIELDS, F.lit(period).alias("period"))
+
     contact_phones = t.dj_record.select(F.col("id").alias("dj_record_id"), "phone") \
         .join(flagged.select("phone"), "phone", "left_semi")
     flags = (t.dj_record_ext.join(contact_phones, "dj_record_id", "left_semi")
              .select("id", "dj_record_id", F.col("cause_codes_id").alias("cause_codes_id_before"),
                      F.lit(codes["BLACK_LIST"]).cast("bigint").alias("cause_codes_id")))
-    return ImportPlan(dj_id, as_of, dedupe, survivors, contacts, respondents, flags, lid, period)
+    return ImportPlan(t, dj_id, dedupe, survivors, respondents_of, flags, lid, period)
 
 
 # ---------------------------------------------------------------- running it
@@ -335,7 +343,7 @@ def _publish(t: Tables, plan: ImportPlan, pub: Publication, dj_id: int, overview
     load = t.spark.createDataFrame([(plan.load_id, dj_id, overview, countload)],
                                    "id bigint, dj_id bigint, overview string, countload int")
     step("dj_load", load)
-    step("dj_record_ext", conform(assign_respondent_ids(t, plan.respondents), SCHEMAS["dj_record_ext"]),
+    step("dj_record_ext", conform(assign_respondent_ids(t, plan.respondents_of(plan.contacts)), SCHEMAS["dj_record_ext"]),
          ["period"])
     step("status_changes", plan.flags)
     lines = [first, f"Count records for import {n}", f"Inserted into dj_record  {n}",
@@ -360,7 +368,7 @@ def tables_after(t: Tables, pub: Publication) -> Tables:
     old = t.dj_record_ext.join(changes, "id", "left").withColumn(
         "cause_codes_id", F.coalesce("_new", "cause_codes_id")).drop("_new")
     return t.replacing(
-        dj_load=load, dj_record=t.dj_record.unionByName(conform(pub.table("dj_record"), SCHEMAS["dj_record"])),
+        dj_load=load, import_phones=pub.table("import_phones"), dj_record=t.dj_record.unionByName(conform(pub.table("dj_record"), SCHEMAS["dj_record"])),
         dj_record_ext=old.unionByName(conform(pub.table("dj_record_ext"), SCHEMAS["dj_record_ext"])))
 
 
@@ -392,6 +400,61 @@ def import_batches(t: Tables, dj_id: int, batches: list[DataFrame], overview: st
     return reduce(DataFrame.unionByName, outcomes), t
 
 
+# ---------------------------------------------------------------- imports that later processes see
+
+def stored_tables(t: Tables, store: StoredTables) -> Tables:
+    """The tables with every import of the store in them.
+
+    What imports added lies beside the tables and is read with them, in one scan each however many imports there were.
+    """
+    if not store.parts("imports"):
+        return t
+    changes = store.read("status_changes").groupBy("id").agg(F.max("cause_codes_id").alias("_new"))
+    respondents = t.dj_record_ext.unionByName(store.read("dj_record_ext")).join(changes, "id", "left").withColumn(
+        "cause_codes_id", F.coalesce("_new", "cause_codes_id"))
+    load = store.read("dj_load")
+    try:
+        load = t.dj_load.unionByName(load)
+    except AnalysisException:
+        pass  # the first import makes this table
+    return t.replacing(dj_load=load, dj_record=t.dj_record.unionByName(store.read("dj_record")), dj_record_ext=respondents)
+
+
+def import_into(store: StoredTables, t: Tables, staged: DataFrame, dj_id: int, overview: str, countload: int,
+                as_of: dt.datetime) -> bool:
+    """Import a staged batch on top of the store's earlier imports; tell whether anything was left to import.
+
+    The store takes the whole import or nothing, and an import repeated with the same parameters adds nothing.
+    """
+    before = stored_tables(t, store).replacing(import_phones=staged)
+    try:
+        _, pub = run_import(before, dj_id, overview, countload, as_of, f"{store.root}/imports")
+    except ImportError_:
+        return False
+    if store.parts("imports") and store.read("imports").where(F.col("run") == pub.root).count():
+        return True
+    store.append(imports=t.spark.createDataFrame([(pub.root,)], "run string"),
+                 status_changes=pub.table("status_changes").select("id", "cause_codes_id").distinct(),
+                 **{name: conform(pub.table(name), SCHEMAS[name]) for name in ("dj_record", "dj_record_ext", "dj_load")})
+    return True
+
+
+def contact_base(t: Tables) -> DataFrame:
+    """Contacts, their respondents and the blacklisted ones of these, per campaign and load month."""
+    listed = F.col("cause_codes_id") == status_codes(t)["BLACK_LIST"]
+    called = t.dj_record_ext.groupBy(F.col("dj_record_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("respondents"), F.count(F.when(listed, 1)).alias("blacklisted"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return t.dj_record.select("id", "dj_id", "period").join(called, "id", "left").groupBy("dj_id", "period").agg(
+        F.count(F.lit(1)).alias("contacts"), total("respondents"), total("blacklisted"))
+
+
+def smallest_test_campaign(t: Tables) -> int | None:
+    """The first campaign of a project named as a test."""
+    tests = t.small("project").where(contains_test("shortname")).select(F.col("id").alias("project_id"))
+    return t.small("dj").join(tests, "project_id", "left_semi").agg(F.min("id")).first()[0]
+
+
 def rows_added(pub: Publication) -> DataFrame:
     """Rows the published import added to each stored table."""
     spark = pub.spark

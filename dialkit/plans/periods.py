@@ -16,12 +16,15 @@ handful of rows generated on the driver from the parameters.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialkit.functions.columns import month_label, parse_load_month, shift_by_interval, year_label
+from dialkit.sources.stored import StoredTables
 
 RETENTION_MONTHS = 40
 
@@ -144,35 +147,75 @@ def load_backward(df: DataFrame, ts_col: str, as_of: dt.datetime, n: int, path:
     return load_periods(df, ts_col, window(as_of, monthly, backward=n), monthly, path)
 
 
+REJECTED = "rejected"
+
+
+def _window_label(ts_col: str, as_of: dt.datetime, monthly: bool, forward: int, backward: int) -> Column:
+    """The period of a timestamp, or ``rejected`` outside the window."""
+    periods, ts = window(as_of, monthly, forward, backward), F.col(ts_col)
+    inside = (ts >= F.lit(periods[0].start).cast("timestamp_ntz")) & (ts < F.lit(periods[-1].end).cast("timestamp_ntz"))
+    return F.when(inside, _label(ts, monthly)).otherwise(REJECTED)
+
+
 def load_by_policy(tables: list[tuple[str, DataFrame, str, bool, int, int]], as_of: dt.datetime,
-                   root: str) -> DataFrame:
-    """Load each (name, df, ts_col, monthly, forward, backward) by its policy; count rows per period.
+                   store: StoredTables) -> DataFrame:
+    """Store each (name, df, ts_col, monthly, forward, backward) by its policy; count rows per period.
 
-    ``root`` gets a folder per table and ``<table>_rejects`` with the rows that fit no period.
+    Each table is read once.  Its rows that fit no period become the part ``rejected``; they count under a null period.
     """
     out = None
-    for name, df, ts_col, monthly, fwd, back in tables:
-        res = load_periods(df, ts_col, window(as_of, monthly, fwd, back), monthly,
-                           f"{root}/{name}", table_name=name)
-        res.rejects.write.parquet(f"{root}/{name}_rejects")
-        out = res.counts if out is None else out.unionByName(res.counts)
+    for name, df, ts_col, monthly, forward, backward in tables:
+        store.store(name, df, _window_label(ts_col, as_of, monthly, forward, backward))
+        labels = [(p.label, p.label) for p in window(as_of, monthly, forward, backward)] + [(REJECTED, None)]
+        counts = (df.sparkSession.createDataFrame(labels, "part string, period string")
+                  .join(F.broadcast(store.rows_by_part(name)), "part", "left")
+                  .select(F.lit(name).alias("table_name"), "period", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+        out = counts if out is None else out.unionByName(counts)
     return out
 
 
-def load_activity(activity: DataFrame, as_of: dt.datetime, root: str) -> DataFrame:
-    """Store each activity table by its policy's periods; return the rows that fit none.
+# ---------------------------------------------------------------- operator activity
+
+ACTIVITY = "operator_activity"
+
+
+def _activity_part(period: Callable[..., Column]) -> Column:
+    """``<table>-<period>``, the period by each table's own policy."""
+    label = None
+    for name, *policy in ACTIVITY_POLICY:
+        own = F.col("table_name") == name
+        label = F.when(own, period(*policy)) if label is None else label.when(own, period(*policy))
+    return F.concat_ws("-", "table_name", label)
+
+
+def _known_activity(activity: DataFrame) -> DataFrame:
+    return activity.where(F.col("table_name").isin([name for name, *_ in ACTIVITY_POLICY]))
+
 
-    ``root`` gets a folder per table and ``<table>_rejects`` with the rejected rows' full columns.
+def load_activity(activity: DataFrame, as_of: dt.datetime, store: StoredTables) -> DataFrame:
+    """Store the six activity tables by their policies' periods, in one pass; return the rows that fit none."""
+    store.store(ACTIVITY, _known_activity(activity), _activity_part(partial(_window_label, "createdate", as_of)))
+    rejected = [f"{name}-{REJECTED}" for name, *_ in ACTIVITY_POLICY]
+    return store.read(ACTIVITY, rejected).select("table_name", "id", "createdate")
+
+
+def reload_activity(delivery: DataFrame, year: int, as_of: dt.datetime, store: StoredTables) -> DataFrame:
+    """Put a corrected delivery in place of all stored periods of a year; other periods keep their files.
+
+    Rows of the delivery outside the year or outside a table's window are left out.  Returns the stored rows per table and
+    period before and after.
     """
-    spark, out = activity.sparkSession, None
-    for name, monthly, forward, backward in ACTIVITY_POLICY:
-        rows = activity.where(F.col("table_name") == name)
-        accepted, rejected = assign_periods(rows, "createdate", window(as_of, monthly, forward, backward), monthly)
-        accepted.sortWithinPartitions("period").write.partitionBy("period").parquet(f"{root}/{name}")
-        rejected.write.parquet(f"{root}/{name}_rejects")
-        stored = spark.read.schema(rejected.schema).parquet(f"{root}/{name}_rejects")
-        out = stored if out is None else out.unionByName(stored)
-    return out.select("table_name", "id", "createdate")
+    part = _activity_part(partial(_window_label, "createdate", as_of))
+    rows = _known_activity(delivery).where(F.year("createdate") == year).withColumn("_at", part)
+    rows = rows.where(~F.col("_at").endswith(REJECTED))
+    period = lambda p: p.split("-")[1]
+    before = store.rows_by_part(ACTIVITY).withColumnRenamed("rows", "rows_before")
+    store.replace(ACTIVITY, rows.drop("_at"), part, [p for p in store.parts(ACTIVITY) if period(p)[:4] == str(year)])
+    after = store.rows_by_part(ACTIVITY).withColumnRenamed("rows", "rows_after")
+    at = F.split("part", "-")
+    return (before.join(after, "part", "left").where(~F.col("part").endswith(REJECTED))
+            .select(at[0].alias("table_name"), at[1].alias("period"), "rows_before",
+                    F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")))
 
 
 # ---------------------------------------------------------------- retention
@@ -183,37 +226,34 @@ def retention_cutoff(as_of: dt.datetime | dt.date, months: int = RETENTION_MONTH
     return _add_months(dt.date(base.year, base.month, 1), -months)
 
 
-def apply_retention(df: DataFrame, ts_col: str, as_of: dt.datetime, path: str, monthly: bool = True,
-                    months: int = RETENTION_MONTHS) -> tuple[DataFrame, str]:
-    """Write kept rows partitioned by period; return (expired report, path).
+def store_by_period(df: DataFrame, ts_col: str, store: StoredTables, table: str, monthly: bool = True) -> None:
+    """Store a table by the periods of ``ts_col``; rows without a timestamp become the part ``undated``."""
+    store.store(table, df, F.coalesce(_label(F.col(ts_col), monthly), F.lit("undated")))
+
+
+def store_activity_by_period(activity: DataFrame, store: StoredTables) -> None:
+    store.store(ACTIVITY, _known_activity(activity), _activity_part(
+        lambda monthly, *_: F.coalesce(_label(F.col("createdate"), monthly), F.lit("undated"))))
 
-    Monthly: a period expires when its label sorts before the cutoff month's
-    label.  Yearly: a year expires only when it ends on or before the cutoff
-    month's first day, so a year partly inside the retention stays.  Rows
-    with a NULL timestamp are kept, under a NULL period.
+
+def expire(store: StoredTables, table: str, as_of: dt.datetime, months: int = RETENTION_MONTHS) -> DataFrame:
+    """Drop a stored table's periods that end on or before the cutoff; return part and rows of each.
+
+    Only the list of parts changes: no file is read or written but for the expired ones' row counts.  Undated rows stay.
     """
     cutoff = retention_cutoff(as_of, months)
-    ts = F.col(ts_col)
-    label = _label(ts, monthly)
-    first_kept = dt.datetime(cutoff.year, cutoff.month if monthly else 1, 1)
-    bound = F.lit(first_kept).cast("timestamp_ntz")
-    with_period = df.withColumn("period", label)
-    (with_period.where(ts.isNull() | (ts >= bound)).sortWithinPartitions("period").write.mode("errorifexists")
-     .partitionBy("period").parquet(path))
-    report = (with_period.where(ts < bound).groupBy("period")
-              .agg(F.count(F.lit(1)).alias("rows")))
-    return report, path
-
-
-def expire_activity(activity: DataFrame, as_of: dt.datetime, root: str) -> DataFrame:
-    """Apply the retention to each activity table by its own periods; report what expired."""
-    out = None
-    for name, monthly, _, _ in ACTIVITY_POLICY:
-        expired, _ = apply_retention(activity.where(F.col("table_name") == name), "createdate", as_of,
-                                     f"{root}/{name}", monthly)
-        expired = expired.select(F.lit(name).alias("table_name"), "period", "rows")
-        out = expired if out is None else out.unionByName(expired)
-    return out
+    first_kept = {7: f"{cutoff.year:04d}_{cutoff.month:02d}", 4: f"{cutoff.year:04d}"}
+
+    def expired(part: str) -> bool:
+        label = part.rsplit("-", 1)[-1]
+        return label[:4].isdigit() and label < first_kept[len(label)]
+
+    parts = store.parts(table)
+    gone = [p for p in parts if expired(p)]
+    report = store.rows_by_part(table, gone)
+    if gone:
+        store.commit(**{table: {p: folders for p, folders in parts.items() if p not in gone}})
+    return report
 
 
 # ---------------------------------------------------------------- load months

@@ -15,12 +15,13 @@ Shapes shared by the jobs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialkit.functions.columns import is_active, question_number, tokens
 from dialkit.operators.cohorts import cohort, normalize_operator
 from dialkit.operators.lookups import LabelDictionary, tags_for_labels, with_answer_name
+from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import Tables
 
 SLOTS = 20
@@ -126,15 +127,19 @@ def answer_matrix(t: Tables) -> DataFrame:
                     *SLOT_COLUMNS, "modifydate")
 
 
+def with_active_questionnaire(t: Tables, df: DataFrame, dj_id: int) -> DataFrame:
+    """``df``, or none of its rows if the questionnaire of campaign ``dj_id`` is archived or unknown."""
+    active = (t.small("dj").where(F.col("id") == dj_id)
+              .join(t.app.where(is_active("archive")).select(F.col("id").alias("app_id")), "app_id", "left_semi"))
+    return df.join(F.broadcast(active.select(F.col("id").alias("dj_id"))), "dj_id", "left_semi")
+
+
 def answer_matrix_campaign(t: Tables, dj_id: int) -> DataFrame:
     """The answer matrix of one campaign; empty unless it and its questionnaire are active.
 
     The campaign filter reaches the scan of the contacts.
     """
-    active = (t.small("dj").where(F.col("id") == dj_id)
-              .join(t.app.where(is_active("archive")).select(F.col("id").alias("app_id")), "app_id", "left_semi"))
-    s = _slotted_cells(t, dj_id=dj_id)
-    return (s.join(F.broadcast(active.select(F.col("id").alias("dj_id"))), "dj_id", "left_semi")
+    return (with_active_questionnaire(t, _slotted_cells(t, dj_id=dj_id), dj_id)
             .select(F.col("dj_record_ext_id").cast("string").alias("dj_record_ext_id"), *SLOT_COLUMNS, "modifydate"))
 
 
@@ -159,6 +164,78 @@ def write_answer_matrix(matrix: DataFrame, path: str) -> DataFrame:
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in matrix.schema])
 
 
+# ------------------------------------------------------------ stored matrix, kept up to date
+
+LATEST_MATRIX = "answer_matrix_latest"
+
+
+def _respondent_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("dj_record_ext_id"), F.lit(buckets))
+
+
+def store_latest_matrix(t: Tables, store: StoredTables, buckets: int = 64) -> None:
+    """Store the matrix with one row per respondent, in buckets of respondents."""
+    store.store(LATEST_MATRIX, answer_matrix_latest(t), _respondent_bucket(buckets))
+
+
+def refresh_latest_matrix(t: Tables, arrived: DataFrame, store: StoredTables, changes_path: str,
+                          buckets: int = 64) -> DataFrame:
+    """Bring the stored matrix up to date with ``arrived`` answers; return the rows that changed.
+
+    ``t`` holds all answers, the arrived ones included.  Only respondents with arrived answers are worked out again,
+    and only buckets in which a row changes are written again.  Without changes nothing is.
+    """
+    touched = arrived.select("dj_record_ext_id").distinct()
+    some = t.replacing(question_answer=t.question_answer.join(touched, "dj_record_ext_id", "left_semi"),
+                       dj_record_ext=t.dj_record_ext.join(touched, F.col("id") == touched["dj_record_ext_id"], "left_semi"))
+    fresh = answer_matrix_latest(some)
+    stored = store.read(LATEST_MATRIX)
+    keys, values = ["dj_id", "dj_record_ext_id"], [*SLOT_COLUMNS, "modifydate"]
+    before = stored.select(*keys, F.struct(values).alias("_before"))
+    changed = (fresh.join(before, keys, "left").where(~F.struct(values).eqNullSafe(F.col("_before")))
+               .select(*keys, *values))
+    changed.write.parquet(changes_path)
+    changed = t.spark.read.schema(changed.schema).parquet(changes_path)
+    parts = [str(b) for (b,) in changed.select(_respondent_bucket(buckets)).distinct().collect()]
+    if parts:
+        rows = store.read(LATEST_MATRIX, parts).join(changed, keys, "left_anti").unionByName(changed)
+        store.replace(LATEST_MATRIX, rows, _respondent_bucket(buckets), parts)
+    return changed
+
+
+# ------------------------------------------------------------ whole interviews
+
+_ANSWER = "struct<question_id:bigint,question:string,answer:string,answer_label:string,createdate:timestamp_ntz>"
+
+
+def interviews(t: Tables) -> DataFrame:
+    """Every active respondent with contact, call status and all answers in order, however many."""
+    questions = t.question.select(F.col("id").alias("question_id"), F.col("descr").alias("question"))
+    answers = LabelDictionary(t.question_answer_locale).translate(t.question_answer)
+    answers = answers.join(t.broadcast_derived(questions, "question"), "question_id", "left")
+    # Sorted by fields in turn; a field that tells of a null puts nulls last.
+    entry = F.struct(F.col("createdate").isNull().alias("undated"), F.col("createdate").alias("at"), "question_id",
+                     F.col("answer").isNull().alias("unanswered"), "answer", "question", "answer_label", "createdate")
+    listed = answers.groupBy("dj_record_ext_id").agg(F.sort_array(F.collect_list(entry)).alias("answers"))
+    ordered = F.transform("answers", lambda a: F.struct(*(a[f].alias(f) for f in ("question_id", "question", "answer", "answer_label", "createdate"))))
+    status = t.small("cause_codes").groupBy(F.col("id").alias("cause_codes_id")).agg(F.min("code_name").alias("status"))
+    contacts = t.dj_record.select(F.col("id").alias("dj_record_id"), "dj_id", "phone")
+    return (t.dj_record_ext.where(is_active("archive")).select(F.col("id").alias("dj_record_ext_id"), "dj_record_id", "cause_codes_id")
+            .join(contacts, "dj_record_id").join(t.broadcast_derived(status, "cause_codes"), "cause_codes_id", "left")
+            .join(listed, "dj_record_ext_id", "left")
+            .select("dj_record_ext_id", "dj_id", "phone", "status",
+                    F.coalesce(ordered, F.array()).cast(f"array<{_ANSWER}>").alias("answers")))
+
+
+def export_interviews(t: Tables, path: str) -> DataFrame:
+    """Write one JSON document per respondent and return what the files hold."""
+    rows = interviews(t)
+    micros = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    rows.write.options(**micros, ignoreNullFields="false").json(path)
+    stored = t.spark.read.schema(rows.schema).options(**micros, mode="FAILFAST").json(path)
+    return stored.withColumn("answers", F.coalesce("answers", F.array().cast(f"array<{_ANSWER}>")))
+
+
 # ------------------------------------------------------------ cohort statistics
 
 def _validate(*values) -> None:
@@ -276,9 +353,10 @@ def labelled_translation_report(t: Tables, dj_id: int, condition: str, filter_nu
     """Answers of one cohort to every question of ``dj_id``, counted by their translated labels.
 
     An answer without a label stands for itself; unanswered questions count under a null label.
+    There are no rows unless the campaign and its questionnaire are active.
     """
     members = cohort_for(t, dj_id, condition, filter_numbers, filter_labels)
-    cells = respondent_cells(t, campaign_questions(t, dj_id), members)
+    cells = respondent_cells(t, with_active_questionnaire(t, campaign_questions(t, dj_id), dj_id), members)
     labelled = LabelDictionary(t.question_answer_locale).translate(cells)
     return (labelled.withColumn("answer_label", F.coalesce("answer_label", "answer"))
             .groupBy("question_id", "descr", "answer_label")

@@ -8,10 +8,7 @@ updating results go through ``Ledger`` (one overwritten folder per batch).
 
 Nothing is dropped for lateness: aggregations run in update mode without an
 event-time watermark, which keeps one state row per key (per question and
-answer, per question and hour, per respondent).  Where the lateness of a
-feed is bounded, ``allowed_lateness`` switches the hourly counts to
-watermarked append mode, which emits each window once it is final and frees
-its state.
+answer, per question and hour, per respondent).
 """
 
 from __future__ import annotations
@@ -119,41 +116,21 @@ def dedupe_answers(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 # ------------------------------------------------------------ hourly windows
 
-def hourly_answers(spark: SparkSession, source: str, root: str, allowed_lateness: str | None = None,
-                   max_files_per_trigger: int | None = None, final_after: str | None = "2 days") -> DataFrame:
+def hourly_answers(spark: SparkSession, source: str, root: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer rows per question and hour window of ``createdate``.
 
-    The returned totals come from an update-mode query that keeps every
-    window open, so a row arriving arbitrarily late still counts.  With
-    ``final_after`` a second query on the same source runs with that
-    watermark in append mode and writes each window to ``<root>/final`` once
-    the stream's event time has passed its end by that much: windows are
-    emitted as they become final, and only that output ignores rows later
-    than the allowance.  ``allowed_lateness`` instead puts the watermark on
-    the main query itself, freeing its state at the same price.
+    Every window stays open, so a row counts however late it arrives, and a count holds until further rows do.
     """
-    def counts(stream: DataFrame) -> DataFrame:
-        return (stream.groupBy("question_id", F.window("_event", "1 hour").alias("w"))
-                .agg(F.count(F.lit(1)).alias("answers"))
-                .select("question_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                        "answers"))
-
-    def rows(lateness: str | None) -> DataFrame:
-        # Watermarks need a TIMESTAMP column; the session runs in UTC, so the
-        # cast keeps the wall-clock value and the window starts cast back.
-        s = (stream_table(spark, source, max_files_per_trigger=max_files_per_trigger)
-             .where(F.col("createdate").isNotNull())
-             .withColumn("_event", F.col("createdate").cast("timestamp")))
-        return s.withWatermark("_event", lateness) if lateness else s
-
+    # Windows need a TIMESTAMP column; the session runs in UTC, so the cast keeps the
+    # wall-clock value and the window starts cast back.
+    rows = (stream_table(spark, source, max_files_per_trigger=max_files_per_trigger)
+            .where(F.col("createdate").isNotNull())
+            .groupBy("question_id", F.window(F.col("createdate").cast("timestamp"), "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("answers"))
+            .select("question_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "answers"))
     ledger = Ledger(spark, f"{root}/hourly")
-    mode = "append" if allowed_lateness else "update"
-    run(counts(rows(allowed_lateness)).writeStream.outputMode(mode).foreachBatch(ledger.sink),
-        f"{root}/_checkpoints/hourly")
-    if final_after:
-        final = counts(rows(final_after))
-        run(final.writeStream.format("parquet").option("path", f"{root}/final").outputMode("append"),
-            f"{root}/_checkpoints/final")
+    run(rows.writeStream.outputMode("update").foreachBatch(ledger.sink), f"{root}/_checkpoints/hourly")
     return ledger.latest(["question_id", "window_start"], ["answers"])
 
 

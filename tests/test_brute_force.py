@@ -9,8 +9,12 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dialkit import jobs
+from dialkit.plans import contacts
+from dialkit.session import new_run_dir
+from dialkit.sources.tables import Tables
 
 CAMPAIGN = 1007
 
@@ -28,7 +32,7 @@ def sf001(request):
 @pytest.fixture(scope="module")
 def frames(sf001):
     names = ["dj", "project", "dj_record", "dj_record_ext", "import_phones", "black_list",
-             "black_list_template", "time_zone", "question_answer"]
+             "black_list_template", "time_zone", "question_answer", "dj_load"]
     return {n: pd.read_parquet(f"{sf001}/{n}.parquet") for n in names}
 
 
@@ -171,11 +175,25 @@ def test_import_contacts_report_and_restart(spark, sf001, frames):
     pairs = int(sum(c * c for c in surv.phone.dropna().value_counts()))
     report = [r.message for r in jobs.import_contacts(spark, sf001).orderBy("step").collect()]
     assert report == ["Duplicates deleted", f"Count records for import {n}", f"Inserted into dj_record  {n}",
-                      "_dj_load_id = 1", "Black list scanned", "Black list with templates scanned", "Import ended"]
+                      f"_dj_load_id = {frames['dj_load'].id.max() + 1}", "Black list scanned", "Black list with templates scanned", "Import ended"]
     added = {r.table_name: r.rows_added for r in jobs.import_contacts_restart(spark, sf001).collect()}
     assert added == {"dj_record": n, "dj_load": 1, "dj_record_ext": pairs}
 
 
+def test_import_into_a_test_project_keeps_known_phones(spark, sf001, frames):
+    n = len(frames["import_phones"])
+    report = [r.message for r in jobs.import_contacts_test_project(spark, sf001).orderBy("step").collect()]
+    assert report[:3] == ["Test project", f"Count records for import {n}", f"Inserted into dj_record  {n}"] and len(report) == 7
+
+
+def test_stored_imports_leave_the_tables_that_successive_ones_do(spark, sf001):
+    t = Tables(spark, sf001)
+    odd = F.pmod("import_id", F.lit(2)) == 1
+    _, after = contacts.import_batches(t, CAMPAIGN, [t.import_phones.where(odd), t.import_phones.where(~odd)], "x", 1,
+                                       jobs.AS_OF, new_run_dir(spark, "test"))
+    assert _rows(jobs.contact_base_after_imports(spark, sf001)) == _rows(contacts.contact_base(after))
+
+
 def test_approx_distinct_phones(spark, sf001, frames):
     exact = frames["dj_record"].groupby("dj_id").phone.nunique()
     got = {r.dj_id: r.phones_estimate for r in jobs.approx_distinct_phones(spark, sf001).collect()}

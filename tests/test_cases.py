@@ -4,13 +4,20 @@ All names, phones and answers below are made up for the tests.
 """
 
 import datetime as dt
+import random
+import re
 import uuid
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from dialkit.operators.cohorts import cohort
+from dialkit.operators.matching import TemplateMatcher
 from dialkit.operators.ordinal import ordinal_within_groups, prefix_max_before, top_k_per_group
 from dialkit.plans import contacts, periods, survey, transfer
+from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import SCHEMAS, Tables
 
 D = dt.datetime
@@ -54,6 +61,77 @@ def _survey_tables(spark, tmp_path, extra_answers=()):
     })
 
 
+def test_refreshed_matrix_equals_a_new_one(spark, tmp_path):
+    late = [(10, 2, "later", D(2024, 1, 1)), (13, 3, "x", D(2024, 5, 1)), (14, 1, "archived", D(2024, 5, 1)), (99, 1, "nobody", D(2024, 5, 1)),
+            (11, 1, "a", D(2024, 2, 1))]  # the last one changes slots of respondent 11, the second a date
+    t = _survey_tables(spark, tmp_path, late)
+    arrived = spark.createDataFrame(late, SCHEMAS["question_answer"])
+    store = StoredTables(spark, str(tmp_path / "store"))
+    old = t.replacing(question_answer=t.question_answer.exceptAll(arrived))
+    survey.store_latest_matrix(old, store, 8)
+    before = {tuple(r) for r in store.read(survey.LATEST_MATRIX).collect()}
+    changed = {tuple(r) for r in survey.refresh_latest_matrix(t, arrived, store, str(tmp_path / "c1"), 8).collect()}
+    fresh = {tuple(r) for r in survey.answer_matrix_latest(t).collect()}
+    assert {tuple(r) for r in store.read(survey.LATEST_MATRIX).collect()} == fresh
+    assert changed == fresh - before and {r[1] for r in changed} == {"10", "11", "13"}
+    version = store.version
+    assert survey.refresh_latest_matrix(t, arrived, store, str(tmp_path / "c2"), 8).count() == 0 and store.version == version
+
+
+def test_interviews_hold_all_answers_in_order(spark, tmp_path):
+    when = D(2024, 2, 3, 4, 5, 6, 789012)
+    many = [(10, 1, f"{i:02d}", when) for i in range(25)] + [(10, 77, None, None), (10, 2, None, when), (10, 1, "a;b", None), (10, 1, "a;b", None)]
+    t = _survey_tables(spark, tmp_path, many)
+    t = t.replacing(cause_codes=spark.createDataFrame([(3, "DONE"), (3, "ALSO")], "id long, code_name string"),
+                    question_answer=t.question_answer.where("dj_record_ext_id != 12"))
+    rows = {r.dj_record_ext_id: r for r in survey.export_interviews(t, str(tmp_path / "out")).collect()}
+    assert sorted(rows) == [10, 11, 12, 13] and rows[12].answers == []
+    assert rows[10][1:4] == (1, "70010", "ALSO")
+    found = [(a.question_id, a.question, a.answer, a.answer_label, a.createdate) for a in rows[10].answers]
+    assert found == ([(1, "Q1", "a", "Один", D(2024, 2, 1)), (2, "Q2", "no", "Нет", D(2024, 2, 1)), (3, "Q3", "good", "Хорошо", D(2024, 2, 1))]
+                     + [(1, "Q1", f"{i:02d}", f"{i:02d}", when) for i in range(25)] + [(2, "Q2", None, None, when)]
+                     + [(1, "Q1", "a;b", "Один, Два", None)] * 2 + [(77, None, None, None, None)])
+
+
+def test_translation_report_needs_an_active_questionnaire(spark, tmp_path):
+    t = _survey_tables(spark, tmp_path)
+    for archive, rows in ((False, True), (True, False), (None, False)):
+        some = t.replacing(app=spark.createDataFrame([(1, archive)], "id long, archive boolean"))
+        report = survey.labelled_translation_report(some, 1, "union", "1", "Один")
+        assert bool(report.count()) == rows
+
+
+@pytest.mark.parametrize("operator, members", [("intersect", {1}), ("union", {1, 2, 3}), ("except", {3})])
+def test_cohorts_of_two_hundred_filters(spark, operator, members):
+    filters = spark.createDataFrame([(i, i, "x") for i in range(200)], "idx int, sort_order int, tag string")
+    answers = [(1, i, "x") for i in range(200)] + [(2, i, "x") for i in range(1, 200)] + [(3, 199, "x"), (4, 5, "y")]
+    answers = spark.createDataFrame(answers, "dj_record_ext_id long, sort_order int, answer string")
+    assert {r[0] for r in cohort(answers, filters, 200, operator).collect()} == members
+
+
+TEMPLATES = ["88$", "[0-4]88$", r"(\d)\1{6}$", "^7912", "79[12]0034$", "a?1234", "12345?6", "1234+5", "(12345)?9", "12{3}4567", "5{0,1}67890",
+             "7|123456", "(?:1)23456", r"\+7\(901\)", "00.0012", "[^1]2345", r"\x31234", r"[\d]7777", "9"]
+
+
+def test_template_index_agrees_with_trying_every_template(spark):
+    rng = random.Random(1)
+    phones = ["".join(rng.choices("0123456789", k=rng.randrange(1, 12))) for _ in range(300)]
+    phones += [None, "", "1223456", "122234567", "7901234888", "+7(901)5", "7777777", "12346", "1234445", *phones[:9]]
+    templates = TEMPLATES + [f"^{p}$" for p in phones[:150] if p] + [p[:5] for p in phones[150:200] if p]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(phones)], "n int, phone string")
+    table = spark.createDataFrame([(x,) for x in [*templates, None]], "phone_template string")
+    indexed = TemplateMatcher(table, limit=150)
+    assert indexed.index is not None
+    found = {r.n: r.hits for r in indexed.add_count(df, "phone", "hits").collect()}
+    assert found == {i: 0 if p is None else sum(bool(re.search(x, p)) for x in templates) for i, p in enumerate(phones)}
+
+
+def test_fifty_thousand_templates(spark):
+    table = spark.range(50_000).selectExpr("concat('^79', lpad(id, 9, '0'), '$') as phone_template")
+    df = spark.createDataFrame([("79000000017",), ("79000049999",), ("79000050000",), ("179000000017",)], "phone string")
+    assert [r.hits for r in TemplateMatcher(table).add_count(df, "phone", "hits").orderBy("phone").collect()] == [0, 1, 1, 0]
+
+
 def test_matrix_one_row_per_cell(spark, tmp_path):
     t = _survey_tables(spark, tmp_path)
     rows = survey.answer_matrix(t).collect()
@@ -261,7 +339,6 @@ def test_test_projects_skip_dedupe(spark, tmp_path):
 
 
 def test_posix_classes_are_rejected(spark):
-    from dialkit.operators.matching import TemplateMatcher
     with pytest.raises(ValueError, match="POSIX"):
         TemplateMatcher(spark.createDataFrame([("[[:digit:]]{3}$",)], "phone_template string"))
 
@@ -297,15 +374,57 @@ def test_forward_load_rejects_outside_rows(spark, tmp_path):
     assert stored.count() + res.rejects.count() == df.count()
 
 
+def _files_of(store, table):
+    """Modification time of every stored file of a table's parts."""
+    return {p: {f: f.stat().st_mtime_ns for folder in folders for f in Path(folder).glob("*.parquet")}
+            for p, folders in store.parts(table).items()}
+
+
 def test_retention_month_and_year(spark, tmp_path):
     rows = [(i, D(1995 + i // 12, i % 12 + 1, 3)) for i in range(0, 80)] + [(999, None)]
     df = spark.createDataFrame(rows, "id long, ts timestamp_ntz")
-    monthly, path = periods.apply_retention(df, "ts", D(2000, 6, 15), str(tmp_path / "m"))
-    exp = sorted(r.period for r in monthly.collect())
-    assert len(exp) == 25 and exp[0] == "1995_01" and exp[-1] == "1997_01"
-    assert spark.read.parquet(path).count() + sum(r.rows for r in monthly.collect()) == df.count()
-    yearly, _ = periods.apply_retention(df, "ts", D(2000, 6, 15), str(tmp_path / "y"), monthly=False)
-    assert sorted(r.period for r in yearly.collect()) == ["1995", "1996"]
+    store = StoredTables(spark, str(tmp_path))
+    periods.store_by_period(df, "ts", store, "monthly")
+    periods.store_by_period(df, "ts", store, "yearly", monthly=False)
+    before = _files_of(store, "monthly")
+    expired = {r.part: r.rows for r in periods.expire(store, "monthly", D(2000, 6, 15)).collect()}
+    assert len(expired) == 25 and min(expired) == "1995_01" and max(expired) == "1997_01"
+    assert store.read("monthly").count() + sum(expired.values()) == df.count()
+    # The files of all other periods are as they were.
+    assert _files_of(store, "monthly") == {p: f for p, f in before.items() if p not in expired}
+    assert sorted(r.part for r in periods.expire(store, "yearly", D(2000, 6, 15)).collect()) == ["1995", "1996"]
+    version = store.version
+    assert periods.expire(store, "yearly", D(2000, 6, 15)).count() == 0 and store.version == version
+
+
+def test_reloading_a_year_replaces_only_its_periods(spark, tmp_path):
+    rows = [(i, name, 1, 2, D(2024 + i % 3, i % 12 + 1, 1), None if i % 5 else "on")
+            for i, name in enumerate(["stat_session", "operation", "logon_transition", "elsewhere"] * 30)]
+    activity = spark.createDataFrame(rows, "id long, table_name string, session_id long, user_id long, createdate timestamp_ntz, detail string")
+    store = StoredTables(spark, str(tmp_path))
+    assert periods.load_activity(activity, D(2026, 12, 15), store).count() == 0
+    before = _files_of(store, periods.ACTIVITY)
+    delivery = activity.where("detail is not null")
+    for _ in range(2):
+        report = periods.reload_activity(delivery, 2026, D(2026, 12, 15), store).collect()
+        assert {(r.table_name, r.period): r.rows_after for r in report if r.rows_after} == Counter(
+            (r[1], f"{r[4].year}_{r[4].month:02d}" if r[1] == "stat_session" else str(r[4].year))
+            for r in rows if r[1] != "elsewhere" and (r[4].year != 2026 or r[5]))
+    after = _files_of(store, periods.ACTIVITY)
+    assert all(after[p] == files for p, files in before.items() if "2026" not in p)
+
+
+def test_stored_tables_change_together_and_merge_small_folders(spark, tmp_path):
+    store = StoredTables(spark, str(tmp_path))
+    for n in range(5):
+        store.append(most_folders=3, a=spark.range(n, n + 1), b=spark.range(2))
+    again = StoredTables(spark, str(tmp_path))
+    assert again.version == 5 and sorted(r.id for r in again.read("a").collect()) == [0, 1, 2, 3, 4]
+    assert len(again.parts("a")["all"]) < 4 and again.read("b").count() == 10
+    store.write(spark.range(100))  # a job that stopped before its commit
+    assert again.read("b").count() == 10
+    with pytest.raises(FileNotFoundError):
+        again.read("c")
 
 
 # ---------------------------------------------------------------- copy and log

@@ -115,13 +115,6 @@ def test_hourly_windows(spark, tmp_path):
     src = _files(str(tmp_path / "in"), BATCHES)
     root = str(tmp_path / "h")
     got = {(r.question_id, r.window_start): r.answers for r in
-           streams.hourly_answers(spark, src, root, max_files_per_trigger=1, final_after="1 day").collect()}
+           streams.hourly_answers(spark, src, root, max_files_per_trigger=1).collect()}
     want = Counter((r[1], r[3].replace(minute=0, second=0, microsecond=0)) for r in ALL_ROWS if r[3])
     assert got == dict(want)
-    # Windows ending a day before the newest event are final and emitted once;
-    # the newest window stays open.
-    final = Counter((r.question_id, r.window_start) for r in spark.read.parquet(f"{root}/final").collect())
-    newest = max(r[3] for r in ALL_ROWS if r[3])
-    assert final and all(v == 1 for v in final.values())
-    assert all(w + dt.timedelta(hours=1) + dt.timedelta(days=1) <= newest for _, w in final)
-    assert all(got[k] >= 1 for k in final)
