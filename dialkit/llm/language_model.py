@@ -6,6 +6,9 @@ after it, and ``PRIOR`` further counts go to its failure arc, which leads to the
 word.  Single words get a discounted share of the training tokens; the discounts go to unseen
 words, as one class.  All probabilities after a state sum to one.
 
+A text is read from left to right, carrying the state.  Where a state has no arc for the next word, the failure arc
+is followed; the arcs' log-probabilities add up to the text's.
+
 The automaton is never held as a whole.  Texts are read in blocks.  Each block lists its own sequences
 once, sorted, in shards by their hash; a shard adds up the counts of all blocks and answers
 each with the counts of what it listed.  So a task holds only the part that its own texts reach, and
@@ -67,7 +70,8 @@ class Listed:
         pairs[self.second] = after(words, self.second)
         # 56 bits tell sequences apart and pack better.
         every = words, np.concatenate([pairs[self.second], after(pairs, self.third)])
-        self.sequences, self.at = zip(*(np.unique(x >> np.uint64(8), return_inverse=True) for x in every))
+        self.sequences, first, self.at = zip(*(np.unique(x >> np.uint64(8), return_index=True, return_inverse=True) for x in every))
+        self.first = first[1]
 
     def learned(self, held_out: np.ndarray) -> list[np.ndarray]:
         """Count of each sequence in the texts that are not held out."""
@@ -153,15 +157,65 @@ class Totals(NamedTuple):
         return (counts + BASE_COUNT) / (self.tokens + BASE_COUNT * (self.distinct + 1))
 
 
-def _read(listed: Listed, answers: list[np.ndarray], totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-    """Count of every token, and its probability after the tokens before it."""
-    words, longer = (counts[at].astype(float) for counts, at in zip(answers, listed.at))
-    pairs, (twos, threes) = np.zeros(len(words)), np.split(longer, [len(listed.second)])
-    pairs[listed.second] = twos
-    p = totals.alone(words)
-    for at, arcs, states in ((listed.second, twos, words), (listed.third, threes, pairs)):
-        p[at] = (arcs + PRIOR * p[at]) / (states[at - 1] + PRIOR)
-    return words, p
+class Automaton:
+    """The states and arcs that a block's texts can reach, with log10 weights.
+
+    State 0 is the start, states 1 to ``n`` the block's distinct words, and the others its pairs.  A learned sequence is
+    an arc from the state without its last word; a failure arc leads to the state without its first word.
+    """
+
+    def __init__(self, listed: Listed, counts: list[np.ndarray], totals: Totals):
+        self.listed, self.learned = listed, [c > 0 for c in counts]
+        word, longer = listed.at
+        words, grams = counts
+        alone = totals.alone(words)
+        # Any place where a sequence stands tells of its parts.
+        at = np.concatenate([listed.second, listed.third])[listed.first]
+        triple = listed.first >= len(listed.second)
+        pair = np.zeros(len(word), np.int64)
+        pair[listed.second] = longer[:len(listed.second)]
+        after = np.zeros(len(grams))
+        for some, state, below in ((~triple, words[word[at - 1]], lambda i: alone[word[i]]),
+                                   (triple, grams[pair[at - 1]] if len(grams) else grams, lambda i: after[pair[i]])):
+            after[some] = (grams[some] + PRIOR * below(at[some])) / (state[some] + PRIOR)
+        self.word_arcs, self.longer_arcs = np.log10(alone), np.log10(after)
+        self.word_fails, self.pair_fails = (np.log10(PRIOR / (c + PRIOR)) for c in counts)
+        self.pair = pair
+
+    def steps(self) -> tuple[np.ndarray, np.ndarray]:
+        """For every token and each length of the state before it: the weight of the arcs to follow, and the next length.
+
+        Where a state has no arc for the token, its failure arc is followed first.
+        """
+        word, longer = self.listed.at
+        second, third = self.listed.second, self.listed.third
+        weight, length = np.zeros((len(word), 3)), np.zeros((len(word), 3), np.int8)
+        weight[:, 0], length[:, 0] = self.word_arcs[word], self.learned[0][word]
+        for n, at, arcs, fails in ((1, second, longer[:len(second)], self.word_fails[word]),
+                                   (2, third, longer[len(second):], self.pair_fails[self.pair] if len(self.pair_fails) else None)):
+            known = self.learned[1][arcs]
+            if len(at):
+                weight[at, n] = np.where(known, self.longer_arcs[arcs], fails[at - 1] + weight[at, n - 1])
+                length[at, n] = np.where(known, 2, length[at, n - 1])
+        return weight, length
+
+    def read(self) -> np.ndarray:
+        """Log-probability of each text: all are read from left to right at once, each carrying its state."""
+        weight, length = self.steps()
+        sizes = self.listed.lengths
+        order = np.argsort(-sizes, kind="stable")
+        at = (np.cumsum(sizes) - sizes)[order] * 3
+        weight, length = weight.ravel(), length.ravel()
+        state, total = np.zeros(len(order), np.int64), np.zeros(len(order))
+        # How many texts have a token at each place.
+        for n in (len(order) - np.cumsum(np.bincount(sizes))[:-1]).tolist():
+            arc = at[:n] + state[:n]
+            total[:n] += weight[arc]
+            state[:n] = length[arc]
+            at[:n] += 3
+        out = np.empty(len(order))
+        out[order] = total
+        return out
 
 
 def score_held_out(docs: DataFrame, held_out: Column, work: Workspace) -> DataFrame:
@@ -190,13 +244,13 @@ def score_held_out(docs: DataFrame, held_out: Column, work: Workspace) -> DataFr
             part = texts.slice(a, b - a)
             listed = Listed(list(blocks(part.to_batches())))
             counts = [np.concatenate([np.zeros(0), *(_unpack(r["counts"], r["size"]) for r in rows if r["longer"] == k)]) for k in (0, 1)]
-            words, p = _read(listed, counts, totals)
+            words = counts[0][listed.at[0]]
             doc = np.repeat(np.arange(part.num_rows), listed.lengths)
             add = lambda x: np.bincount(doc, x, part.num_rows)
             out.append(pa.table({
                 "doc_id": part.column("doc_id"), "held_out": part.column("held_out"), "n_tokens": listed.lengths,
                 "n_known": add(words > 0).astype(np.int64), "train_tokens": np.full(part.num_rows, totals.tokens),
-                "base_score": add(np.log10(totals.base(words))), "score": add(np.log10(p))}))
+                "base_score": add(np.log10(totals.base(words))), "score": Automaton(listed, counts, totals).read()}))
         return pa.concat_tables(out)
 
     return numbered.groupBy("block").cogroup(answers.drop("tokens", "words", "once", "twice").groupBy("block")).applyInArrow(

@@ -117,6 +117,18 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int =
     return fit(owners, np.concatenate([np.zeros(0, np.uint64), *terms]), rows.column("toxic").to_numpy().astype(float))
 
 
+def drop_toxic(docs: DataFrame, machine: FactorizationMachine, toxic_from: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``toxic_from``."""
+    model = docs.sparkSession.sparkContext.broadcast(tuple(machine))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = FactorizationMachine(*model.value)
+        for block in blocks(batches):
+            yield block.filter(pa.array(machine.score(block.column("text")) < toxic_from))
+
+    return docs.mapInArrow(apply, docs.schema)
+
+
 def score(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
     """doc_id and score of every row of ``docs``."""
     model = docs.sparkSession.sparkContext.broadcast(tuple(machine))
