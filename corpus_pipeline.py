@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialkit.llm import decontamination, jobs, near_duplicates, source_mix, token_files, toxicity
-from dialkit.llm.tables import Workspace, table
+from dialkit.llm.tables import Workspace, spare_name, table
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("gone")), docs["doc_id"] == F.col("gone"), "left_anti")
+    gone = spare_name(docs, "gone")
+    return docs.join(ids.select(F.col("doc_id").alias(gone)), docs["doc_id"] == F.col(gone), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
     machine = toxicity.train(docs, table(spark, tables_dir, "labels"), F.lit(True))
-    return _without(docs, toxicity.score(docs, machine).where(F.col("score") >= jobs.TOXIC_FROM))
+    return toxicity.drop_toxic(docs, machine, jobs.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
