@@ -4,7 +4,7 @@
 the scheduled reports (the campaign analysed, the report date, the filters)
 are fixed here; the functions in ``dialkit.plans`` take them as arguments.
 Jobs that store data write under a fresh folder of the session's shared
-folder (``spark.checkpoint.dir``) and return what they stored.
+folder (``spark.checkpoint.dir``) and return what they stored; stream jobs keep theirs.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialkit.plans import contacts, ingest, models, periods, quality, reports, survey, transfer
-from dialkit.session import new_run_dir
+from dialkit.plans import contacts, erasure, ingest, models, periods, quality, reports, survey, transfer
+from dialkit.session import job_dir, new_run_dir
 from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import Tables
 from dialkit.streaming import answers as stream_answers
@@ -222,7 +222,7 @@ def blacklist_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_blacklist_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes, updated = contacts.apply_blacklist_all(_t(spark, tables_dir))
-    updated.write.mode("errorifexists").partitionBy("period").parquet(
+    updated.hint("rebalance", F.col("period")).write.mode("errorifexists").partitionBy("period").parquet(
         new_run_dir(spark, "apply_blacklist_all") + "/dj_record_ext")
     return changes
 
@@ -268,6 +268,10 @@ def contact_base_after_imports(spark: SparkSession, tables_dir: str) -> DataFram
     return contacts.contact_base(contacts.stored_tables(_t(spark, tables_dir), StoredTables(spark, root)))
 
 
+def erase_listed_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erasure.erase_listed_people(_t(spark, tables_dir), StoredTables(spark, new_run_dir(spark, "erase_listed_people")))
+
+
 def import_successive_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the staged rows with odd ids, then the others, and tell what became of each."""
     t = _t(spark, tables_dir)
@@ -416,6 +420,10 @@ def timezone_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.timezone_breakdown(_t(spark, tables_dir))
 
 
+def operator_state_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.operator_state_time(_t(spark, tables_dir).operator_activity)
+
+
 def callback_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.callback_queue(_t(spark, tables_dir), AS_OF)
 
@@ -509,6 +517,7 @@ def restart_answer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ streaming
+# A stream job called again goes on where it stopped: only files that arrived since are read.
 
 def _answer_source(spark: SparkSession, tables_dir: str) -> str:
     return file_glob(_t(spark, tables_dir).path("question_answer"))
@@ -516,35 +525,35 @@ def _answer_source(spark: SparkSession, tables_dir: str) -> str:
 
 def stream_answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.answer_counts(spark, _answer_source(spark, tables_dir),
-                                        new_run_dir(spark, "stream_answer_counts"))
+                                        job_dir(spark, "stream_answer_counts", tables_dir))
 
 
 def stream_answer_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "stream_answer_dedupe")
+    root = job_dir(spark, "stream_answer_dedupe", tables_dir)
     return stream_answers.dedupe_answers(spark, _answer_source(spark, tables_dir), f"{root}/sink",
                                          f"{root}/checkpoint")
 
 
 def stream_hourly_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.hourly_answers(spark, _answer_source(spark, tables_dir),
-                                         new_run_dir(spark, "stream_hourly_answers"))
+                                         job_dir(spark, "stream_hourly_answers", tables_dir))
 
 
 def stream_respondent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.respondent_sessions(spark, _answer_source(spark, tables_dir),
-                                              new_run_dir(spark, "stream_respondent_sessions"))
+                                              job_dir(spark, "stream_respondent_sessions", tables_dir))
 
 
 def stream_blacklist_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    root = new_run_dir(spark, "stream_blacklist_flagging")
+    root = job_dir(spark, "stream_blacklist_flagging", tables_dir)
     return stream_answers.blacklist_flags(spark, file_glob(t.path("import_phones")), t.black_list,
                                           t.small("black_list_template"), f"{root}/sink", f"{root}/checkpoint")
 
 
 def stream_late_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.late_answers(spark, _answer_source(spark, tables_dir),
-                                       new_run_dir(spark, "stream_late_answers"))
+                                       job_dir(spark, "stream_late_answers", tables_dir))
 
 
 # ------------------------------------------------------------------ models

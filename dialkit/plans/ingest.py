@@ -90,7 +90,7 @@ def ingest_respondents(spark: SparkSession, path: str, contacts: DataFrame, out_
     cols = list(SCHEMAS["dj_record_ext"].fieldNames())
     (checked.where(F.col("_c").isNull()).select(*cols, F.lit("no_contact").alias("reason"))
      .write.parquet(f"{out_root}/quarantine"))
-    (checked.where(F.col("_c").isNotNull()).select(*cols).sortWithinPartitions("period")
+    (checked.where(F.col("_c").isNotNull()).select(*cols).hint("rebalance", F.col("period"))
      .write.partitionBy("period").parquet(f"{out_root}/dj_record_ext"))
     stored = spark.read.parquet(f"{out_root}/dj_record_ext")
     _check_balance(obs, stored.count(), spark.read.parquet(f"{out_root}/quarantine").count(), 0)

@@ -118,6 +118,26 @@ def timezone_breakdown(t: Tables) -> DataFrame:
     return resp.groupBy("dj_id", "code").agg(F.count(F.lit(1)).alias("respondents"))
 
 
+def operator_state_time(activity: DataFrame) -> DataFrame:
+    """How long each operator spent in each logon state on each day.
+
+    A state lasts until the session's next transition.  Time after midnight counts on the day it falls on.  A session's
+    last state has no end, and one of over a day comes from a wrong date; both are left out.
+    """
+    moves = activity.where((F.col("table_name") == "logon_transition") & F.col("createdate").isNotNull()).select(
+        "user_id", "session_id", "id", F.col("detail").alias("state"), F.to_date("createdate").alias("day"),
+        F.unix_micros(F.col("createdate").cast("timestamp")).alias("since"))
+    until = F.lead("since").over(Window.partitionBy("session_id").orderBy("since", "id"))
+    midnight = F.unix_micros(F.date_add("day", 1).cast("timestamp"))
+    states = moves.withColumn("until", until).where(F.col("until") - F.col("since") <= 86_400_000_000).withColumn("midnight", midnight)
+    entry = lambda day, begun, micros: F.struct(day.alias("day"), F.lit(begun).alias("begun"), micros.alias("micros"))
+    days = states.select("user_id", "state", F.inline(F.array(
+        entry(F.col("day"), 1, F.least("until", "midnight") - F.col("since")),
+        entry(F.date_add("day", 1), 0, F.col("until") - F.col("midnight"))))).where("begun = 1 or micros > 0")
+    return days.groupBy("user_id", "day", "state").agg(
+        F.sum("begun").cast("bigint").alias("changes"), F.expr("sum(micros) div 1000000").alias("seconds"))
+
+
 def callback_queue(t: Tables, as_of: dt.datetime) -> DataFrame:
     """Due respondents ranked per campaign by call time, then id.
 

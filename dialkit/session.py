@@ -61,6 +61,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job`` over ``source``, the same in every run, so that a stream finds its progress again."""
+    return f"{shared_dir(spark)}/dialkit/{job}/source-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/dialkit/{job}/run-{uuid.uuid4().hex}"

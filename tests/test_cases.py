@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dialkit.operators.cohorts import cohort
 from dialkit.operators.matching import TemplateMatcher
 from dialkit.operators.ordinal import ordinal_within_groups, prefix_max_before, top_k_per_group
-from dialkit.plans import contacts, periods, survey, transfer
+from dialkit.plans import contacts, erasure, periods, survey, transfer
 from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import SCHEMAS, Tables
 
@@ -101,6 +101,18 @@ def test_translation_report_needs_an_active_questionnaire(spark, tmp_path):
         assert bool(report.count()) == rows
 
 
+def test_erased_people_leave_all_tables(spark, tmp_path):
+    t = _survey_tables(spark, tmp_path)
+    t = t.replacing(black_list=spark.createDataFrame([("70010",), ("70010",), ("70013",), (None,)], "phone string"),
+                    import_phones=spark.createDataFrame([(1, "70010", None, *_dop()), (2, None, None, *_dop())], SCHEMAS["import_phones"]))
+    store = StoredTables(spark, str(tmp_path / "store"))
+    assert {tuple(r) for r in erasure.erase_listed_people(t, store).collect()} == {(110, 1, 1, 3), (113, 1, 1, 3)}
+    left = t.replacing(**{name: store.read(name) for name in ("dj_record", "dj_record_ext", "question_answer", "import_phones")})
+    assert sorted(r.id for r in left.dj_record_ext.collect()) == [11, 12, 14] and left.import_phones.first().import_id == 2
+    assert {r.dj_record_ext_id for r in left.question_answer.collect()} == {11, 12, 14}
+    assert erasure.erase_listed_people(left, StoredTables(spark, str(tmp_path / "again"))).count() == 0
+
+
 @pytest.mark.parametrize("operator, members", [("intersect", {1}), ("union", {1, 2, 3}), ("except", {3})])
 def test_cohorts_of_two_hundred_filters(spark, operator, members):
     filters = spark.createDataFrame([(i, i, "x") for i in range(200)], "idx int, sort_order int, tag string")

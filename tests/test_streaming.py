@@ -11,7 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from dialkit import jobs
 from dialkit.plans import ingest
+from dialkit.session import job_dir
+from dialkit.sources.tables import SCHEMAS
 from dialkit.streaming import answers as streams
 
 D = dt.datetime
@@ -118,3 +121,15 @@ def test_hourly_windows(spark, tmp_path):
            streams.hourly_answers(spark, src, root, max_files_per_trigger=1).collect()}
     want = Counter((r[1], r[3].replace(minute=0, second=0, microsecond=0)) for r in ALL_ROWS if r[3])
     assert got == dict(want)
+
+
+def test_named_stream_jobs_go_on_where_they_stopped(spark, tmp_path):
+    schema = SCHEMAS["question_answer"]
+    table = str(tmp_path / "question_answer.parquet")
+    for n, batch in enumerate(BATCHES, 1):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(table)
+        got = {(r.question_id, r.window_start): r.answers for r in jobs.stream_hourly_answers(spark, str(tmp_path)).collect()}
+        rows = [r for b in BATCHES[:n] for r in b if r[3]]
+        assert got == Counter((r[1], r[3].replace(minute=0, second=0, microsecond=0)) for r in rows)
+    saved = f"{job_dir(spark, 'stream_hourly_answers', str(tmp_path))}/hourly"
+    assert {r.batch_id for r in spark.read.parquet(saved).select("batch_id").collect()} == set(range(len(BATCHES)))
