@@ -523,37 +523,41 @@ def _answer_source(spark: SparkSession, tables_dir: str) -> str:
     return file_glob(_t(spark, tables_dir).path("question_answer"))
 
 
+def _answer_progress(spark: SparkSession, job: str, tables_dir: str) -> str:
+    return job_dir(spark, job, _t(spark, tables_dir).path("question_answer"))
+
+
 def stream_answer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.answer_counts(spark, _answer_source(spark, tables_dir),
-                                        job_dir(spark, "stream_answer_counts", tables_dir))
+                                        _answer_progress(spark, "stream_answer_counts", tables_dir))
 
 
 def stream_answer_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "stream_answer_dedupe", tables_dir)
+    root = _answer_progress(spark, "stream_answer_dedupe", tables_dir)
     return stream_answers.dedupe_answers(spark, _answer_source(spark, tables_dir), f"{root}/sink",
                                          f"{root}/checkpoint")
 
 
 def stream_hourly_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.hourly_answers(spark, _answer_source(spark, tables_dir),
-                                         job_dir(spark, "stream_hourly_answers", tables_dir))
+                                         _answer_progress(spark, "stream_hourly_answers", tables_dir))
 
 
 def stream_respondent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.respondent_sessions(spark, _answer_source(spark, tables_dir),
-                                              job_dir(spark, "stream_respondent_sessions", tables_dir))
+                                              _answer_progress(spark, "stream_respondent_sessions", tables_dir))
 
 
 def stream_blacklist_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    root = job_dir(spark, "stream_blacklist_flagging", tables_dir)
+    root = job_dir(spark, "stream_blacklist_flagging", t.path("import_phones"))
     return stream_answers.blacklist_flags(spark, file_glob(t.path("import_phones")), t.black_list,
                                           t.small("black_list_template"), f"{root}/sink", f"{root}/checkpoint")
 
 
 def stream_late_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.late_answers(spark, _answer_source(spark, tables_dir),
-                                       job_dir(spark, "stream_late_answers", tables_dir))
+                                       _answer_progress(spark, "stream_late_answers", tables_dir))
 
 
 # ------------------------------------------------------------------ models

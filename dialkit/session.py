@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall clock for timestamp arithmetic,
 # adaptive execution for runtime re-planning, skew splitting and partition
@@ -62,8 +63,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """The folder of ``job`` over ``source``, the same in every run, so that a stream finds its progress again."""
-    return f"{shared_dir(spark)}/dialkit/{job}/source-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+    """The folder of ``job`` over the Parquet feed ``source``, the same in every run, so that a stream finds its progress.
+
+    A feed only gains files.  Where the oldest one has changed, the table was replaced, and the job starts afresh.
+    """
+    seen = F.struct(*(F.col(f"_metadata.{c}").cast("string").alias(c) for c in ("file_modification_time", "file_path", "file_size")))
+    oldest = spark.read.parquet(source).agg(F.min(seen)).first()[0]
+    return f"{shared_dir(spark)}/dialkit/{job}/feed-{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {oldest}').hex}"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

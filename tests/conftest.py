@@ -18,7 +18,7 @@ def data_root() -> Path:
 def spark():
     session = build_session("local[8]", "dialkit-tests", 8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dialkit-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dialkit-ckpt-"))
     yield session
 
 

@@ -131,5 +131,5 @@ def test_named_stream_jobs_go_on_where_they_stopped(spark, tmp_path):
         got = {(r.question_id, r.window_start): r.answers for r in jobs.stream_hourly_answers(spark, str(tmp_path)).collect()}
         rows = [r for b in BATCHES[:n] for r in b if r[3]]
         assert got == Counter((r[1], r[3].replace(minute=0, second=0, microsecond=0)) for r in rows)
-    saved = f"{job_dir(spark, 'stream_hourly_answers', str(tmp_path))}/hourly"
+    saved = f"{job_dir(spark, 'stream_hourly_answers', table)}/hourly"
     assert {r.batch_id for r in spark.read.parquet(saved).select("batch_id").collect()} == set(range(len(BATCHES)))
