@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialkit import jobs
-from dialkit.plans import contacts
+from dialkit.plans import contacts, survey
 from dialkit.session import new_run_dir
 from dialkit.sources.tables import Tables
 
@@ -194,6 +194,14 @@ def test_stored_imports_leave_the_tables_that_successive_ones_do(spark, sf001):
     assert _rows(jobs.contact_base_after_imports(spark, sf001)) == _rows(contacts.contact_base(after))
 
 
+def test_refreshed_matrix_gives_what_late_answers_change(spark, sf001):
+    t = Tables(spark, sf001)
+    early = F.coalesce(F.col("createdate") < F.lit(jobs.MATRIX_STORED_TO).cast("timestamp_ntz"), F.lit(True))
+    before = _rows(survey.answer_matrix_latest(t.replacing(question_answer=t.question_answer.where(early))))
+    changed = _rows(jobs.refresh_answer_matrix(spark, sf001))
+    assert changed and changed == _rows(survey.answer_matrix_latest(t)) - before
+
+
 def test_approx_distinct_phones(spark, sf001, frames):
     exact = frames["dj_record"].groupby("dj_id").phone.nunique()
     got = {r.dj_id: r.phones_estimate for r in jobs.approx_distinct_phones(spark, sf001).collect()}
