@@ -15,7 +15,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialkit.plans import contacts, erasure, ingest, models, periods, quality, reports, survey, transfer
+from dialkit.plans import (
+    answer_analysis, contacts, erasure, ingest, models, periods, quality, reports, standardise, survey, transfer,
+)
 from dialkit.session import job_dir, new_run_dir
 from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import Tables
@@ -135,6 +137,14 @@ def locale_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.locale_collisions(_t(spark, tables_dir))
 
 
+def answer_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_analysis.answer_associations(_t(spark, tables_dir))
+
+
+def weighted_answer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_analysis.weighted_answer_report(_t(spark, tables_dir))
+
+
 def question_answer_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.question_answer_distribution(_t(spark, tables_dir))
 
@@ -505,6 +515,10 @@ def upsert_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.upsert_answers(spark, t.question_answer, UPSERT_SPLIT, new_run_dir(spark, "upsert_answers"))
 
 
+def standardise_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standardise.standardise_answers(_t(spark, tables_dir), new_run_dir(spark, "standardise_answers"))
+
+
 def restart_answer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the answer files incrementally, stop after one batch, resume to the end."""
     t = _t(spark, tables_dir)
@@ -543,6 +557,11 @@ def stream_hourly_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          _answer_progress(spark, "stream_hourly_answers", tables_dir))
 
 
+def stream_completed_interviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_answers.completed_interviews(_t(spark, tables_dir), _answer_source(spark, tables_dir),
+                                               _answer_progress(spark, "stream_completed_interviews", tables_dir))
+
+
 def stream_respondent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_answers.respondent_sessions(spark, _answer_source(spark, tables_dir),
                                               _answer_progress(spark, "stream_respondent_sessions", tables_dir))

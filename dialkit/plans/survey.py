@@ -134,6 +134,12 @@ def with_active_questionnaire(t: Tables, df: DataFrame, dj_id: int) -> DataFrame
     return df.join(F.broadcast(active.select(F.col("id").alias("dj_id"))), "dj_id", "left_semi")
 
 
+def asked_questions(t: Tables) -> DataFrame:
+    """Distinct (dj_id, question_id) that campaigns ask; the campaign, its questionnaire and the question are active."""
+    active = t.small("app").where(is_active("archive")).select(F.col("id").alias("app_id"))
+    return campaign_questions(t).join(active, "app_id", "left_semi").select("dj_id", "question_id").distinct()
+
+
 def answer_matrix_campaign(t: Tables, dj_id: int) -> DataFrame:
     """The answer matrix of one campaign; empty unless it and its questionnaire are active.
 

@@ -25,7 +25,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dialkit.operators.matching import TemplateMatcher
 from dialkit.operators.ordinal import prefix_max_before
-from dialkit.sources.tables import SCHEMAS
+from dialkit.plans.survey import asked_questions, respondents_with_campaign
+from dialkit.sources.tables import SCHEMAS, Tables
 from dialkit.streaming.ledger import Ledger, null_safe_join
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
@@ -134,6 +135,40 @@ def hourly_answers(spark: SparkSession, source: str, root: str,
     return ledger.latest(["question_id", "window_start"], ["answers"])
 
 
+# ------------------------------------------------------------ completed interviews
+
+def completed_interviews(t: Tables, source: str, root: str, max_files_per_trigger: int | None = None,
+                         stop_after: int | None = None) -> DataFrame:
+    """Interviews in which every question of the campaign is answered, and since when.
+
+    The stream keeps when each question of a respondent was first answered; a late row can only move that back.
+    """
+    s = stream_table(t.spark, source, max_files_per_trigger=max_files_per_trigger)
+    first = (s.where(F.col("answer").isNotNull() & F.col("createdate").isNotNull())
+             .groupBy("dj_record_ext_id", "question_id").agg(F.min("createdate").alias("answered_at")))
+    ledger = Ledger(t.spark, f"{root}/first_answers")
+    run(first.writeStream.outputMode("update").foreachBatch(_limited(ledger.sink, stop_after)),
+        f"{root}/_checkpoints/first_answers")
+    return completed_interviews_so_far(t, ledger)
+
+
+def completed_interviews_so_far(t: Tables, first_answers: Ledger) -> DataFrame:
+    """The interviews complete by the batches that ``first_answers`` holds; it can be read while the stream runs.
+
+    Questionnaires are taken as they are now, so a question archived later no longer holds interviews open.
+    """
+    first = first_answers.latest(["dj_record_ext_id", "question_id"], ["answered_at"])
+    if first is None:
+        return t.spark.createDataFrame([], "dj_record_ext_id bigint, dj_id bigint, questions bigint, completed_at timestamp_ntz")
+    asked = asked_questions(t)
+    asked = asked.join(asked.groupBy("dj_id").agg(F.count(F.lit(1)).alias("questions")), "dj_id")
+    return (first.join(respondents_with_campaign(t).select("dj_record_ext_id", "dj_id"), "dj_record_ext_id")
+            .join(t.broadcast_derived(asked, "dj", "app_question_staff", "question"), ["dj_id", "question_id"])
+            .groupBy("dj_record_ext_id", "dj_id", "questions")
+            .agg(F.count(F.lit(1)).alias("answered"), F.max("answered_at").alias("completed_at"))
+            .where("answered = questions").select("dj_record_ext_id", "dj_id", "questions", "completed_at"))
+
+
 # ------------------------------------------------------------ sessions
 
 _SESSION_OUT = T.StructType([

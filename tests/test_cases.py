@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dialkit.operators.cohorts import cohort
 from dialkit.operators.matching import TemplateMatcher
 from dialkit.operators.ordinal import ordinal_within_groups, prefix_max_before, top_k_per_group
-from dialkit.plans import contacts, erasure, periods, survey, transfer
+from dialkit.plans import answer_analysis, contacts, erasure, periods, standardise, survey, transfer
 from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import SCHEMAS, Tables
 
@@ -515,3 +515,48 @@ def test_prefix_max(spark):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == want
+
+
+# ---------------------------------------------------------------- answers together, weights, corrections
+
+def _campaign(spark, path, people, answers, questions=2):
+    """One campaign; ``people`` maps respondents to (zone, load month)."""
+    return _write(spark, str(path), {
+        "dj": [(1, 1, 1, False)],
+        "question": [(i, f"q{i}", f"Q{i}", i, False, None) for i in range(1, questions + 1)],
+        "app_question_staff": [(1, i) for i in range(1, questions + 1)] * 2,
+        "dj_record": [(1, 1, "700", True, "1_2024")],
+        "dj_record_ext": [(i, 1, False, 3, None, None, zone, *_dop(), month) for i, (zone, month) in people.items()],
+        "question_answer": [(*a, None) for a in answers],
+    }).replacing(app=spark.createDataFrame([(1, False)], "id long, archive boolean"))
+
+
+def test_answers_given_together(spark, tmp_path):
+    people = {i: (None, "1_2024") for i in range(8)}
+    answers = [(i, 1, "a" if i < 4 else "b") for i in range(8)] + [(i, 2, "x" if i < 3 else "y") for i in range(6)]
+    answers += [(0, 1, "a"), (0, 1, "b"), (0, 2, None), (1, 9, "x"), (77, 1, "a")]
+    found = {tuple(r)[1:] for r in answer_analysis.answer_associations(_campaign(spark, tmp_path, people, answers), 2).collect()}
+    assert found == {(1, "a", 2, "x", 3, 3 * 8 / (4 * 3)), (1, "b", 2, "y", 2, 2 * 8 / (5 * 3))}
+
+
+def test_weights_restore_the_campaign(spark, tmp_path):
+    # Zone 5 has 30 respondents of whom one answers, zone null has 10 of whom two do; nobody answers in zone 7.
+    people = {i: (5 if i < 30 else None if i < 40 else 7, "1_2024" if i % 2 else "11_2024") for i in range(45)}
+    answers = [(0, 1, "yes"), (0, 1, "yes"), (30, 1, "no"), (31, 1, "no"), (31, 1, "yes")]
+    rows = answer_analysis.weighted_answer_report(_campaign(spark, tmp_path, people, answers)).collect()
+    got = {r.answer: (r.respondents, round(r.weighted_share, 9)) for r in rows}
+    assert got == {"yes": (2, round(35 / 40, 9)), "no": (2, round(10 / 40, 9))}
+
+
+def test_corrected_answers_are_stored_once_and_for_all(spark, tmp_path):
+    tags = ["yes", "Y", "y", "no", "a", "a", "Да"]
+    right = {" yes": "yes", "YES;no": "yes;no", "no;;no; No": "no", "a;": "a", "Y ": "Y"}
+    # Unknown tokens, no token at all, and "да", as only ASCII letters may differ in case.
+    same = ["yes", "yes;maybe", " ; ", "", "Yes please", "да", None, "Y;y"]
+    t = _campaign(spark, tmp_path / "in", {1: (None, "1_2024")}, [(1, 1, a) for a in [*right, *same]] + [(2, 9, " yes")])
+    t = t.replacing(question_answer_locale=spark.createDataFrame([(tag, None) for tag in tags], SCHEMAS["question_answer_locale"]))
+    found = standardise.standardise_answers(t, str(tmp_path / "out")).collect()
+    assert {r.answer: (r.standard_answer, r.rows) for r in found} == {a: (s, 2 if a == " yes" else 1) for a, s in right.items()}
+    stored = spark.read.parquet(str(tmp_path / "out" / "question_answer.parquet"))
+    assert Counter(r.answer for r in stored.collect()) == Counter([*right.values(), *same, "yes"])
+    assert standardise.answer_corrections(t.replacing(question_answer=stored)).count() == 0

@@ -14,8 +14,9 @@ import pytest
 from dialkit import jobs
 from dialkit.plans import ingest
 from dialkit.session import job_dir
-from dialkit.sources.tables import SCHEMAS
+from dialkit.sources.tables import SCHEMAS, Tables
 from dialkit.streaming import answers as streams
+from dialkit.streaming.ledger import Ledger
 
 D = dt.datetime
 T0 = D(2024, 5, 10, 9, 0)
@@ -133,3 +134,25 @@ def test_named_stream_jobs_go_on_where_they_stopped(spark, tmp_path):
         assert got == Counter((r[1], r[3].replace(minute=0, second=0, microsecond=0)) for r in rows)
     saved = f"{job_dir(spark, 'stream_hourly_answers', table)}/hourly"
     assert {r.batch_id for r in spark.read.parquet(saved).select("batch_id").collect()} == set(range(len(BATCHES)))
+
+
+def test_interviews_complete_whatever_the_batches(spark, tmp_path):
+    """Respondents 1 and 2 are asked questions 10 and 11; a late row moves the first one's completion back."""
+    day = 24 * 60 * MIN
+    batches = [[(1, 10, "a", T0), (2, 10, "a", T0), (2, 11, None, T0)],
+               [(1, 11, "b", T0 + day), (2, 11, "b", None), (1, 99, "c", T0 + 2 * day), (3, 11, "b", T0)],
+               [(1, 11, "b", T0 + 5 * MIN), (1, 10, "again", T0 + 3 * day)]]
+    src, root = _files(str(tmp_path / "in"), batches), str(tmp_path / "progress")
+    frame = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    t = Tables(spark, str(tmp_path)).replacing(
+        dj=frame("dj", [(1, 1, 1, False)]), app=spark.createDataFrame([(1, False)], "id long, archive boolean"),
+        question=frame("question", [(i, "q", "Q", 1, i == 12, None) for i in (10, 11, 12)]),
+        app_question_staff=frame("app_question_staff", [(1, 10), (1, 11), (1, 11), (1, 12)]),
+        dj_record=frame("dj_record", [(5, 1, "700", True, "1_2024")]),
+        dj_record_ext=frame("dj_record_ext", [(i, 5, False, 3, None, None, None, *[None] * 5, "1_2024") for i in (1, 2, 3)]))
+    with pytest.raises(Exception):
+        streams.completed_interviews(t, src, root, max_files_per_trigger=1, stop_after=2)
+    so_far = streams.completed_interviews_so_far(t, Ledger(spark, f"{root}/first_answers"))
+    assert [tuple(r) for r in so_far.collect()] == [(1, 1, 2, T0 + day)]
+    done = streams.completed_interviews(t, src, root, max_files_per_trigger=1)
+    assert [tuple(r) for r in done.collect()] == [(1, 1, 2, T0 + 5 * MIN)]
