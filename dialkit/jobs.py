@@ -511,8 +511,13 @@ def ingest_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return ingest.upsert_answers(spark, t.question_answer, UPSERT_SPLIT, new_run_dir(spark, "upsert_answers"))
+    """Store the answers up to ``UPSERT_SPLIT``, merge the others into them, return what is stored."""
+    answers, root = _t(spark, tables_dir).question_answer, new_run_dir(spark, "upsert_answers")
+    store = StoredTables(spark, f"{root}/store")
+    stored = F.coalesce(F.col("createdate") < F.lit(UPSERT_SPLIT).cast("timestamp_ntz"), F.lit(False))
+    ingest.store_latest_answers(answers.where(stored), store)
+    ingest.upsert_answers(answers.where(~stored), store, f"{root}/changes")
+    return store.read(ingest.LATEST_ANSWERS)
 
 
 def standardise_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -563,8 +568,9 @@ def stream_completed_interviews(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_respondent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_answers.respondent_sessions(spark, _answer_source(spark, tables_dir),
-                                              _answer_progress(spark, "stream_respondent_sessions", tables_dir))
+    root = _answer_progress(spark, "stream_respondent_sessions", tables_dir)
+    return stream_answers.respondent_sessions(spark, _answer_source(spark, tables_dir), f"{root}/arrivals",
+                                              f"{root}/checkpoint")
 
 
 def stream_blacklist_flagging(spark: SparkSession, tables_dir: str) -> DataFrame:

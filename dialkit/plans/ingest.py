@@ -9,13 +9,12 @@ removed repeats equal the input.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialkit.functions.columns import month_label
+from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import SCHEMAS, bounded_broadcast
 from dialkit.streaming.answers import run, stream_table
 
@@ -111,29 +110,38 @@ def latest_per_key(df: DataFrame, keys: list[str] = ANSWER_KEY) -> DataFrame:
         *keys, F.col("_best.answer").alias("answer"), F.col("_best.createdate").alias("createdate"))
 
 
-def upsert(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """Matched keys take the later row, new keys are inserted."""
-    cols = [*ANSWER_KEY, "answer", "createdate"]
-    return latest_per_key(store.select(*cols).unionByName(batch.select(*cols)))
+LATEST_ANSWERS = "latest_answers"
+
+
+def _respondent_range(width: int) -> Column:
+    """Respondents with neighbouring ids, who were called at about the same time and so answer together."""
+    return F.coalesce(F.floor(F.col("dj_record_ext_id") / F.lit(width)), F.lit(-1)).cast("string")
+
+
+def store_latest_answers(answers: DataFrame, store: StoredTables, width: int = 1_000_000) -> None:
+    """Store the latest answer of each key, in parts of ``width`` respondent ids."""
+    store.store(LATEST_ANSWERS, latest_per_key(answers), _respondent_range(width))
 
 
-def upsert_answers(spark: SparkSession, answers: DataFrame, split_at: dt.datetime, out_root: str) -> DataFrame:
-    """Build a store from answers before ``split_at``, merge the rest, twice.
+def upsert_answers(batch: DataFrame, store: StoredTables, changes_path: str, width: int = 1_000_000) -> DataFrame:
+    """Merge ``batch`` into the stored answers: later rows replace matched keys, new keys are added.
 
-    Each merge writes a new version of the store; the second merge of the
-    same batch must leave it unchanged.
+    Returns the rows that changed, stored at ``changes_path``.  Only parts with such rows are read and written again,
+    so merging a batch twice changes nothing.
     """
-    cut = F.lit(split_at).cast("timestamp_ntz")
-    store0 = latest_per_key(answers.where(F.col("createdate") < cut))
-    batch = answers.where(~F.coalesce(F.col("createdate") < cut, F.lit(False)))
-    store0.write.parquet(f"{out_root}/v0")
-    upsert(spark.read.parquet(f"{out_root}/v0"), batch).write.parquet(f"{out_root}/v1")
-    v1 = spark.read.parquet(f"{out_root}/v1")
-    upsert(v1, batch).write.parquet(f"{out_root}/v2")
-    v2 = spark.read.parquet(f"{out_root}/v2")
-    if v1.exceptAll(v2).limit(1).count() or v2.exceptAll(v1).limit(1).count():
-        raise RuntimeError("repeating the merge changed the store")
-    return v2.select(*ANSWER_KEY, "answer", "createdate")
+    def parts_of(df: DataFrame) -> list[str]:
+        return [p for (p,) in df.select(_respondent_range(width)).distinct().collect()]
+
+    version = F.struct("createdate", "answer")
+    before = store.read(LATEST_ANSWERS, parts_of(batch)).select(*ANSWER_KEY, version.alias("_before"))
+    (latest_per_key(batch).join(before, ANSWER_KEY, "left")
+     .where(F.col("_before").isNull() | (version > F.col("_before"))).drop("_before").write.parquet(changes_path))
+    changes = batch.sparkSession.read.parquet(changes_path)
+    parts = parts_of(changes)
+    if parts:
+        kept = store.read(LATEST_ANSWERS, parts).join(changes, ANSWER_KEY, "left_anti")
+        store.replace(LATEST_ANSWERS, kept.unionByName(changes), _respondent_range(width), parts)
+    return changes
 
 
 # ---------------------------------------------------------------- restartable load

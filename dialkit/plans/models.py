@@ -74,6 +74,22 @@ def completion_features(t: Tables) -> DataFrame:
                      *cols, label.alias("label"))
 
 
+def campaign_rates(train: DataFrame, prior_calls: int = 50) -> DataFrame:
+    """Share of completed calls per campaign, drawn to the overall share as if by ``prior_calls`` more calls.
+
+    A row without a campaign holds the overall share.
+    """
+    groups = train.rollup("campaign").agg(F.sum("label").alias("done"), F.count(F.lit(1)).alias("calls"))
+    overall = groups.where(F.col("campaign").isNull()).select((F.col("done") / F.col("calls")).alias("r")).first()
+    share = F.lit(overall.r if overall and overall.r is not None else 0.5)
+    return groups.select("campaign", ((F.col("done") + share * prior_calls) / (F.col("calls") + prior_calls)).alias("campaign_rate"))
+
+
+def with_campaign_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
+    """``df`` with the rate of its campaign; -1 for campaigns without finished calls."""
+    return df.join(rates, "campaign", "left").withColumn("campaign_rate", F.coalesce("campaign_rate", F.lit(-1.0)))
+
+
 @dataclass
 class CompletionModel:
     scores: DataFrame
@@ -85,22 +101,22 @@ def interview_completion(t: Tables, seed: int = 7, max_iter: int = 30, max_depth
     feats = completion_features(t).persist()
     try:
         labelled = feats.where(F.col("label").isNotNull())
-        train = labelled.where(F.col("id") % 10 != 0)
-        holdout = labelled.where(F.col("id") % 10 == 0)
+        rates = campaign_rates(labelled.where(F.col("id") % 10 != 0))
+        train = with_campaign_rate(labelled.where(F.col("id") % 10 != 0), rates)
+        holdout = with_campaign_rate(labelled.where(F.col("id") % 10 == 0), rates)
         stages = [
-            StringIndexer(inputCols=["zone", "campaign"], outputCols=["zone_i", "campaign_i"],
-                          handleInvalid="keep"),
+            StringIndexer(inputCols=["zone"], outputCols=["zone_i"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["zone_i"], outputCols=["zone_v"], handleInvalid="keep"),
-            VectorAssembler(inputCols=[*NUMERIC_FEATURES, "zone_v", "campaign_i"], outputCol="features"),
+            VectorAssembler(inputCols=[*NUMERIC_FEATURES, "zone_v", "campaign_rate"], outputCol="features"),
             GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                          seed=seed, maxBins=max(256, train.select("campaign").distinct().count() + 2)),
+                          seed=seed, maxBins=256),
         ]
         model = Pipeline(stages=stages).fit(train)
         scored_holdout = model.transform(holdout)
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                             metricName="areaUnderROC").evaluate(scored_holdout)
         n_holdout = holdout.count()
-        queued = feats.where(F.col("cause_codes_id") == CAUSE_QUEUE)
+        queued = with_campaign_rate(feats.where(F.col("cause_codes_id") == CAUSE_QUEUE), rates)
         scores = (model.transform(queued)
                   .select("id", vector_to_array("probability")[1].alias("p_done")))
         return CompletionModel(scores, float(auc), int(n_holdout))

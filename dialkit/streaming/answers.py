@@ -8,20 +8,14 @@ updating results go through ``Ledger`` (one overwritten folder per batch).
 
 Nothing is dropped for lateness: aggregations run in update mode without an
 event-time watermark, which keeps one state row per key (per question and
-answer, per question and hour, per respondent).
+answer, per question and hour, per respondent and question).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dialkit.operators.matching import TemplateMatcher
 from dialkit.operators.ordinal import prefix_max_before
@@ -171,71 +165,30 @@ def completed_interviews_so_far(t: Tables, first_answers: Ledger) -> DataFrame:
 
 # ------------------------------------------------------------ sessions
 
-_SESSION_OUT = T.StructType([
-    T.StructField("dj_record_ext_id", T.LongType()), T.StructField("session_start", T.TimestampNTZType()),
-    T.StructField("session_end", T.TimestampNTZType()), T.StructField("answers", T.LongType()),
-    T.StructField("version", T.LongType()),
-])
-_SESSION_STATE = T.StructType([T.StructField("sessions", T.StringType()),
-                               T.StructField("version", T.LongType())])
-
-
-def merge_sessions(sessions: list[list[int]], times: list[int], gap: int = SESSION_GAP_MICROS) -> list[list[int]]:
-    """Merge event times (epoch micros) into [start, end, count] sessions.
-
-    A gap longer than ``gap`` separates sessions; a gap of exactly ``gap``
-    continues one.  New events can only join or bridge sessions.
-    """
-    items = sorted([list(s) for s in sessions] + [[t, t, 1] for t in times])
-    out: list[list[int]] = []
-    for s in items:
-        if out and s[0] - out[-1][1] <= gap:
-            out[-1][1] = max(out[-1][1], s[1])
-            out[-1][2] += s[2]
-        else:
-            out.append(list(s))
-    return out
-
-
-def _sessionize(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    sessions, version = ([], 0)
-    if state.exists:
-        raw, version = state.get
-        sessions = json.loads(raw)
-    times: list[int] = []
-    for pdf in batches:
-        ts = pd.to_datetime(pdf["createdate"]).dropna()
-        times.extend((ts.astype("int64") // 1000).tolist())
-    merged = merge_sessions(sessions, times)
-    version += 1
-    state.update((json.dumps(merged), version))
-    yield pd.DataFrame({
-        "dj_record_ext_id": [key[0]] * len(merged),
-        "session_start": pd.to_datetime([s[0] * 1000 for s in merged]),
-        "session_end": pd.to_datetime([s[1] * 1000 for s in merged]),
-        "answers": [s[2] for s in merged],
-        "version": [version] * len(merged),
-    })
-
-
-def respondent_sessions(spark: SparkSession, source: str, root: str,
+def respondent_sessions(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Sessions per respondent: answers separated by more than 30 minutes split.
 
-    State is one small list of sessions per respondent; each batch emits the
-    full, versioned session list of every respondent it touched, and the
-    result keeps the latest version per respondent.
+    A late answer may join two sessions, so none is ever final.  The stream therefore keeps arrival times only, in its
+    exactly-once sink and without state, and sessions are read off them.
     """
     s = (stream_table(spark, source, max_files_per_trigger=max_files_per_trigger)
          .where(F.col("createdate").isNotNull()).select("dj_record_ext_id", "createdate"))
-    out = s.groupBy("dj_record_ext_id").applyInPandasWithState(
-        _sessionize, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    ledger = Ledger(spark, f"{root}/sessions")
-    run(out.writeStream.outputMode("update").foreachBatch(ledger.sink), f"{root}/_checkpoints/sessions")
-    rows = ledger.rows()
-    latest = rows.groupBy("dj_record_ext_id").agg(F.max("version").alias("version"))
-    return rows.join(latest, ["dj_record_ext_id", "version"]).select(
-        "dj_record_ext_id", "session_start", "session_end", "answers")
+    run(s.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    return sessions(spark.read.schema(s.schema).parquet(sink))
+
+
+def sessions(times: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Sessions of (dj_record_ext_id, createdate) rows; a gap of exactly ``gap_micros`` continues one."""
+    w = Window.partitionBy("dj_record_ext_id").orderBy("at")
+    at = F.unix_micros(F.col("createdate").cast("timestamp")).alias("at")
+    gap = F.col("at") - F.lag("at").over(w)
+    return (times.groupBy("dj_record_ext_id", "createdate", at).agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("starts", (F.coalesce(gap, F.lit(gap_micros + 1)) > gap_micros).cast("int"))
+            .withColumn("session", F.sum("starts").over(w))
+            .groupBy("dj_record_ext_id", "session")
+            .agg(F.min("createdate").alias("session_start"), F.max("createdate").alias("session_end"), F.sum("n").alias("answers"))
+            .drop("session"))
 
 
 # ------------------------------------------------------------ blacklist flags

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dialkit.operators.cohorts import cohort
 from dialkit.operators.matching import TemplateMatcher
 from dialkit.operators.ordinal import ordinal_within_groups, prefix_max_before, top_k_per_group
-from dialkit.plans import answer_analysis, contacts, erasure, periods, standardise, survey, transfer
+from dialkit.plans import answer_analysis, contacts, erasure, ingest, periods, standardise, survey, transfer
 from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import SCHEMAS, Tables
 
@@ -517,6 +517,23 @@ def test_prefix_max(spark):
     assert got == want
 
 
+def test_merged_answers_touch_only_their_part(spark, tmp_path):
+    early, late = D(2024, 1, 1), D(2024, 2, 1)
+    frame = lambda rows: spark.createDataFrame(rows, SCHEMAS["question_answer"])
+    store = StoredTables(spark, str(tmp_path / "store"))
+    old = [(1, 1, "a", early), (1, 2, None, None), (25, 1, "m", late), (25, 2, "a", early), (31, 1, "a", late)]
+    ingest.store_latest_answers(frame(old), store, 10)
+    before = store.parts(ingest.LATEST_ANSWERS)
+    batch = frame([(25, 1, "z", early), (25, 1, "z", None), (25, 2, "b", early), (25, 2, "B", early), (47, 1, None, None), (31, 1, "a", late)])
+    changes = ingest.upsert_answers(batch, store, str(tmp_path / "c1"), 10).collect()
+    assert {tuple(r) for r in changes} == {(25, 2, "b", early), (47, 1, None, None)}
+    assert {tuple(r) for r in store.read(ingest.LATEST_ANSWERS).collect()} == {
+        (1, 1, "a", early), (1, 2, None, None), (25, 1, "m", late), (25, 2, "b", early), (31, 1, "a", late), (47, 1, None, None)}
+    after, version = store.parts(ingest.LATEST_ANSWERS), store.version
+    assert {p for p in after if after[p] != before.get(p)} == {"2", "4"}
+    assert ingest.upsert_answers(batch, store, str(tmp_path / "c2"), 10).count() == 0 and store.version == version
+
+
 # ---------------------------------------------------------------- answers together, weights, corrections
 
 def _campaign(spark, path, people, answers, questions=2):

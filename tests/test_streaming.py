@@ -85,18 +85,19 @@ def test_sessions_merge_across_batches(spark, tmp_path):
     # Batch 1 leaves respondent 1 with sessions at 09:00-09:05 and 09:40;
     # batch 3 adds 09:20, which bridges them; 09:05 -> 09:20 is 15 minutes.
     src = _files(str(tmp_path / "in"), BATCHES)
-    got = sorted(tuple(r) for r in streams.respondent_sessions(spark, src, str(tmp_path / "s"),
+    got = sorted(tuple(r) for r in streams.respondent_sessions(spark, src, str(tmp_path / "s"), str(tmp_path / "c"),
                                                                max_files_per_trigger=1).collect())
     assert (1, T0, T0 + 40 * MIN, 5) in got
     assert (2, T0 + 2 * MIN, T0 + 2 * MIN, 1) in got
     assert len([r for r in got if r[0] == 1]) == 1
 
 
-def test_session_gap_of_exactly_thirty_minutes_continues():
-    gap = 30 * 60 * 1_000_000
-    assert streams.merge_sessions([], [0, gap]) == [[0, gap, 2]]
-    assert streams.merge_sessions([], [0, gap + 1]) == [[0, 0, 1], [gap + 1, gap + 1, 1]]
-    assert streams.merge_sessions([[0, 0, 1], [2 * gap, 2 * gap, 1]], [gap]) == [[0, 2 * gap, 3]]
+def test_session_gap_of_exactly_thirty_minutes_continues(spark):
+    moment, half_hour = dt.timedelta(microseconds=1), 30 * MIN
+    times = [(1, T0), (1, T0 + half_hour), (2, T0), (2, T0 + half_hour + moment), (2, T0 + half_hour + moment)]
+    found = streams.sessions(spark.createDataFrame(times, "dj_record_ext_id long, createdate timestamp_ntz")).collect()
+    assert {tuple(r) for r in found} == {(1, T0, T0 + half_hour, 2), (2, T0, T0, 1),
+                                         (2, T0 + half_hour + moment, T0 + half_hour + moment, 2)}
 
 
 def test_late_rows_against_the_carried_frontier(spark, tmp_path):
