@@ -26,6 +26,8 @@ SHINGLE = 5
 WIDEST = 32
 BANDS = 8
 CONTAINED = 0.8
+#: Shingles whose windows one task hashes.
+TASK_SHINGLES = 200_000
 
 #: Notices and the operative paragraphs of common public licenses.
 TEMPLATES = {
@@ -42,9 +44,25 @@ KIND, either express or implied.""",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
     "GPL": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation""",
+    "LGPL": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your
+option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version.""",
     "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer.""",
+    "BSD-3-Clause": """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+for any purpose, commercial or non-commercial, and by any means.""",
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+distribute, execute, and transmit the Software, and to prepare derivative works of the Software""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/ SPDX-License-Identifier: EPL-2.0""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.""",
@@ -118,8 +136,11 @@ def find_licenses(docs: DataFrame, work: Workspace, templates: dict[str, str] |
     text = F.lower("text")
     possible = reduce(lambda a, b: a | b, [text.contains(w) for w in telling_words(templates)])
     texts = _shingled(docs.where(possible).select(F.col("doc_id").cast("bigint").alias("id"), "text"), work)
+    # Hashing windows costs far more than reading shingles, so tasks are sized by it.
+    tasks = texts.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    spread = texts.repartition(tasks // TASK_SHINGLES + 1, "row")
     # Few windows meet a template's; only they are brought together with the texts again.
-    places = (texts.select("row", keys(lambda w: max(1, w // 8))).select("row", "window.at", "window.key")
+    places = (spread.select("row", keys(lambda w: max(1, w // 8))).select("row", "window.at", "window.key")
               .join(F.broadcast(index), "key")
               .select("row", "template", F.greatest(F.lit(1), F.col("at") - F.col("offset") + 1).alias("start")).distinct())
     there = F.slice("shingles", F.col("start"), F.size("wanted"))

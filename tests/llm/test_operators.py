@@ -128,6 +128,34 @@ def test_licenses(spark):
     assert rows == {(1, "MIT"), (2, "Apache-2.0 notice"), (6, "MIT")}
 
 
+def test_licenses_equal_a_plain_search(spark):
+    """Every template, alone and with changed words, in made-up text; each window of each text is compared in full."""
+    rng, texts = random.Random(5), []
+    for text in license_scan.TEMPLATES.values():
+        for changes in (0, 1, 3):
+            words = text.split()
+            for at in rng.sample(range(len(words)), min(changes, len(words) - 1)):
+                words[at] = "changed"
+            around = [rng.choice(["lorem", "ipsum", "license", "software"]) for _ in range(60)]
+            texts.append((len(texts), " ".join(around[:rng.randrange(60)] + words + around)))
+
+    def shingles(text):
+        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    expected = {}
+    for i, text in texts:
+        there = shingles(text)
+        for name, template in license_scan.TEMPLATES.items():
+            wanted = shingles(template)
+            share = max(len(set(there[at:at + len(wanted)]) & set(wanted)) for at in range(len(there))) / len(set(wanted))
+            if share >= license_scan.CONTAINED:
+                expected[i, name] = round(share, 9)
+    found = license_scan.find_licenses(frame(spark, texts), Workspace(spark, "test")).collect()
+    assert {(r.doc_id, r.license): round(r.containment, 9) for r in found} == expected
+    assert {name for _, name in expected} == set(license_scan.TEMPLATES)
+
+
 def test_language_model(spark, texts):
     rows = {r.doc_id: r for r in language_model.score_held_out(
         frame(spark, texts), F.col("doc_id") % 5 == 0, Workspace(spark, "test")).collect()}
