@@ -86,17 +86,31 @@ def _shingles(words: str) -> Column:
                        lambda i: F.xxhash64(*[F.get(words, i + k - 1) for k in range(SHINGLE)]))
 
 
-def _window_keys(width: int, step: int) -> Column:
-    """(at, key) of every band of the windows of ``width`` words over column ``shingles``."""
-    seeds = F.array(*[F.xxhash64(F.lit(f"band {b}")) for b in range(BANDS)])
-    size = width - SHINGLE + 1
-    # Single elements are cheap to reach; slice() would copy the whole text for every window.
-    least = lambda at, seed: F.array_min(F.transform(
-        F.sequence(at - 1, at + size - 2), lambda i: F.get("shingles", i).bitwiseXOR(seed)))
-    return F.flatten(F.transform(
-        _from_one(F.size("shingles") - size + 1, step),
-        lambda at: F.transform(seeds, lambda seed: F.struct(
-            at.alias("at"), F.xxhash64(F.lit(width), seed, least(at, seed)).alias("key")))))
+def _window_keys(texts: DataFrame, widths: list[int], most_steps: int) -> DataFrame:
+    """row, at, key: every band of the windows of ``widths`` words, which start ``width / most_steps`` words apart.
+
+    ``least<n>`` holds the least of ``n`` shingles from every place on.  Two of these give the least of any window.
+    """
+    seeds = F.explode(F.array(*[F.xxhash64(F.lit(f"band {b}")) for b in range(BANDS)])).alias("seed")
+    bands = texts.select("row", "shingles", seeds).select(
+        "row", "seed", F.transform("shingles", lambda s: s.bitwiseXOR(F.col("seed"))).alias("least1"))
+
+    def least(n: int, at: Column, apart: int) -> Column:
+        return F.least(F.get(f"least{n}", at - 1), F.get(f"least{n}", at - 1 + apart))
+
+    n = 1
+    while 2 * n <= max(widths) - SHINGLE + 1:
+        starts = _from_one(F.size(f"least{n}") - n)
+        bands, n = bands.withColumn(f"least{2 * n}", F.transform(starts, lambda at: least(n, at, n))), 2 * n
+
+    def windows(width: int) -> Column:
+        size = width - SHINGLE + 1
+        n = 1 << (size.bit_length() - 1)
+        return F.transform(_from_one(F.size("least1") - size + 1, max(1, width // most_steps)), lambda at: F.struct(
+            at.alias("at"), F.xxhash64(F.lit(width), "seed", least(n, at, size - n)).alias("key")))
+
+    return (bands.select("row", F.explode(F.concat(*[windows(w) for w in widths])).alias("window"))
+            .select("row", "window.at", "window.key"))
 
 
 def telling_words(templates: dict[str, str]) -> list[str]:
@@ -108,7 +122,7 @@ def telling_words(templates: dict[str, str]) -> list[str]:
         missed = lambda: [s for s in shingles if not chosen & set(s)]
         while len(missed()) >= CONTAINED * len(shingles):
             chosen.add(max({w for s in missed() for w in s}, key=lambda w: (w.startswith("licen"), len(w), w)))
-    return sorted(chosen)
+    return sorted(w for w in chosen if not any(other in w for other in chosen - {w}))
 
 
 def _shingled(texts: DataFrame, work: Workspace) -> DataFrame:
@@ -128,19 +142,19 @@ def find_licenses(docs: DataFrame, work: Workspace, templates: dict[str, str] |
     if min(lengths) < SHINGLE:
         raise ValueError(f"a template has fewer than {SHINGLE} words")
     widths = sorted({min(n, WIDEST) for n in lengths})
-    keys = lambda step: F.explode(F.concat(*[_window_keys(w, step(w)) for w in widths])).alias("window")
-    index = work.keep(known.select("row", keys(lambda w: 1)).select(
-        F.col("row").alias("template"), F.col("window.at").alias("offset"), "window.key").dropDuplicates(["template", "key"]))
+    index = work.keep(_window_keys(known, widths, max(widths)).select(
+        F.col("row").alias("template"), F.col("at").alias("offset"), "key").dropDuplicates(["template", "key"]))
     wanted = known.select(F.col("row").alias("template"), F.col("id").alias("license"), F.col("shingles").alias("wanted"))
 
-    text = F.lower("text")
-    possible = reduce(lambda a, b: a | b, [text.contains(w) for w in telling_words(templates)])
+    # As the only item of an array, the lower-case text is made once for all words.
+    words = telling_words(templates)
+    possible = F.exists(F.array(F.lower("text")), lambda text: reduce(lambda a, b: a | b, [text.contains(w) for w in words]))
     texts = _shingled(docs.where(possible).select(F.col("doc_id").cast("bigint").alias("id"), "text"), work)
     # Hashing windows costs far more than reading shingles, so tasks are sized by it.
     tasks = texts.agg(F.sum(F.size("shingles"))).first()[0] or 0
     spread = texts.repartition(tasks // TASK_SHINGLES + 1, "row")
     # Few windows meet a template's; only they are brought together with the texts again.
-    places = (spread.select("row", keys(lambda w: max(1, w // 8))).select("row", "window.at", "window.key")
+    places = (_window_keys(spread, widths, 8)
               .join(F.broadcast(index), "key")
               .select("row", "template", F.greatest(F.lit(1), F.col("at") - F.col("offset") + 1).alias("start")).distinct())
     there = F.slice("shingles", F.col("start"), F.size("wanted"))
