@@ -19,6 +19,7 @@ from dialkit.plans import (
     answer_analysis, contacts, erasure, ingest, models, periods, quality, reports, standardise, survey, transfer,
 )
 from dialkit.session import job_dir, new_run_dir
+from dialkit.sources.by_respondent import joins_in_place, store_by_respondent
 from dialkit.sources.stored import StoredTables
 from dialkit.sources.tables import Tables
 from dialkit.streaming import answers as stream_answers
@@ -58,6 +59,15 @@ def answer_matrix_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey.answer_matrix_latest(_t(spark, tables_dir))
 
 
+def answer_matrix_stored_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store answers and respondents by respondent, then lay out the matrix from the stored copy without moving either."""
+    root = new_run_dir(spark, "answer_matrix_stored_base")
+    matrix = survey.answer_matrix_latest(store_by_respondent(_t(spark, tables_dir), f"{root}/base"))
+    with joins_in_place(spark):
+        matrix.write.parquet(f"{root}/matrix")
+    return spark.read.schema(matrix.schema).parquet(f"{root}/matrix")
+
+
 def refresh_answer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the matrix of the answers up to December, let the others arrive, return the changed rows."""
     t = _t(spark, tables_dir)

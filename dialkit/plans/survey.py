@@ -48,14 +48,13 @@ def campaign_questions(t: Tables, dj_id: int | None = None) -> DataFrame:
 
 
 def respondents_with_campaign(t: Tables, dj_id: int | None = None, active_only: bool = True) -> DataFrame:
-    """Respondents joined to their contact: (dj_record_ext_id, dj_id, ...)."""
-    ext = t.dj_record_ext
+    """Respondents with the campaign of their contact: (dj_record_ext_id, dj_id, ...)."""
+    respondents = t.respondent_campaigns
     if active_only:
-        ext = ext.where(is_active("archive"))
-    contacts = t.dj_record.select(F.col("id").alias("dj_record_id"), "dj_id")
+        respondents = respondents.where(is_active("archive"))
     if dj_id is not None:
-        contacts = contacts.where(F.col("dj_id") == F.lit(dj_id))
-    return ext.join(contacts, "dj_record_id").withColumnRenamed("id", "dj_record_ext_id")
+        respondents = respondents.where(F.col("dj_id") == F.lit(dj_id))
+    return respondents.withColumnRenamed("id", "dj_record_ext_id")
 
 
 def respondent_cells(t: Tables, questions: DataFrame, respondents: DataFrame) -> DataFrame:

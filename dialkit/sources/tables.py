@@ -67,6 +67,10 @@ DICTIONARY_TABLES = (
 )
 BROADCAST_ROW_LIMIT = 200_000
 
+# Respondents with the campaign of their contact: derived from the tables below, and given only where it is stored.
+RESPONDENT_CAMPAIGNS = "respondent_campaigns"
+_RESPONDENT_SOURCES = {"dj_record", "dj_record_ext"}
+
 # Call statuses stored in dj_record_ext.cause_codes_id.  An import looks its two up in cause_codes.
 CAUSE_QUEUE = 1
 CAUSE_BLACK_LIST = 2
@@ -111,8 +115,18 @@ class Tables:
         """The same tables, but for those given."""
         out = Tables(self.spark, self.tables_dir)
         out._cache = self._cache | {n: conform(df, SCHEMAS[n]) if n in SCHEMAS else df for n, df in tables.items()}
+        if _RESPONDENT_SOURCES & tables.keys() and RESPONDENT_CAMPAIGNS not in tables:
+            out._cache.pop(RESPONDENT_CAMPAIGNS, None)  # no longer that of these respondents
         return out
 
+    @property
+    def respondent_campaigns(self) -> DataFrame:
+        """The respondents whose contact exists, with its campaign ``dj_id``."""
+        if RESPONDENT_CAMPAIGNS in self._cache:
+            return self._cache[RESPONDENT_CAMPAIGNS]
+        contacts = self.dj_record.select(F.col("id").alias("dj_record_id"), "dj_id")
+        return self.dj_record_ext.join(contacts, "dj_record_id")
+
     def path(self, name: str) -> str:
         return f"{self.tables_dir}/{name}.parquet"
 
