@@ -134,10 +134,11 @@ def free_text(answers: DataFrame, locale: DataFrame) -> DataFrame:
 
 
 def answer_topics(answers: DataFrame, locale: DataFrame, topics: int = 8, seed: int = 11,
-                  max_iter: int = 20) -> tuple[DataFrame, DataFrame]:
+                  max_iter: int = 20, width: int = 1 << 18) -> tuple[DataFrame, DataFrame]:
     """(free-text answer rows with their topic, topics with their top terms).
 
-    Every term counts.  Answers of stop words alone have weight 0.
+    Every term counts: terms are hashed to ``width`` numbers, so that the model's size does not grow with the answers.
+    A top term is the most frequent one of its number.  Answers of stop words alone have weight 0.
     """
     text = free_text(answers, locale)
     tokenizer = RegexTokenizer(inputCol="answer", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+",
@@ -145,24 +146,26 @@ def answer_topics(answers: DataFrame, locale: DataFrame, topics: int = 8, seed:
     stop = StopWordsRemover(inputCol="_tokens", outputCol="_words",
                             stopWords=StopWordsRemover.loadDefaultStopWords("russian")
                             + StopWordsRemover.loadDefaultStopWords("english"))
-    terms = stop.transform(tokenizer.transform(text)).select(F.explode("_words")).distinct().count()
-    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=max(1, terms))
+    number = lambda term: F.pmod(F.xxhash64(term), F.lit(width)).cast("string")
+    text = stop.transform(tokenizer.transform(text)).withColumn("_numbers", F.transform("_words", number))
+    cv = CountVectorizer(inputCol="_numbers", outputCol="_tf", vocabSize=width)
     lda = LDA(k=topics, maxIter=max_iter, seed=seed, featuresCol="_tf", topicDistributionCol="_dist",
               optimizer="online")
-    model = Pipeline(stages=[tokenizer, stop, cv, lda]).fit(text)
+    model = Pipeline(stages=[cv, lda]).fit(text)
     assigned = model.transform(text)
     dist = vector_to_array("_dist")
     rows = assigned.select(
         "dj_record_ext_id", "question_id", "answer",
         F.array_position(dist, F.array_max(dist)).cast("int").alias("topic"),
         F.array_max(dist).alias("weight"))
-    vocab_terms = model.stages[2].vocabulary
-    spark = answers.sparkSession
-    words = spark.createDataFrame(list(enumerate(vocab_terms)), "term_index int, term string")
-    described = model.stages[3].describeTopics(10)
-    exploded = described.select((F.col("topic") + 1).cast("int").alias("topic"),
-                                F.posexplode("termIndices").alias("rank", "term_index"))
-    topics_df = (exploded.join(F.broadcast(words), "term_index")
+    numbers = model.stages[0].vocabulary
+    described = [(r["topic"] + 1, rank, numbers[i]) for r in model.stages[1].describeTopics(10).collect()
+                 for rank, i in enumerate(r["termIndices"])]
+    top = answers.sparkSession.createDataFrame(described, "topic int, rank int, number string")
+    terms = text.select(F.explode("_words").alias("term")).groupBy("term").agg(F.count("term").alias("n"))
+    names = (terms.withColumn("number", number("term")).join(F.broadcast(top.select("number").distinct()), "number", "left_semi")
+             .groupBy("number").agg(F.max_by("term", F.struct("n", "term")).alias("term")))
+    topics_df = (top.join(names, "number")
                  .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("_t"))
                  .select("topic", F.transform("_t", lambda x: x["term"]).alias("top_terms")))
     return rows, topics_df
