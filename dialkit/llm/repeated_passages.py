@@ -5,7 +5,8 @@ hash, taken with the next words, is the smallest of ``WINDOW`` in a row (the fir
 wherever they stand, and at least once in ``WINDOW`` words.  From every sentence on, the shortest
 run of at least ``SPAN_WORDS`` words is hashed; where it ends at a line or text end only, the run to the
 next other cut is hashed too, as copies may be wrapped differently.  Equal spans are joined over all documents.
-The first, by document id and position, stays; sentences covered by any later one go.
+The first, by document id and position, stays; sentences covered by any later one go.  Where a later one overlaps
+the first, as in a text that repeats a few words over and over, only what lies behind the first goes.
 
 Any 50 words in a row that stand elsewhere too hold a whole span.  Of a longer passage, less than a
 window stays at either end.  Shorter repeats, such as a common opening line, may stay.  Null and empty texts have
@@ -108,7 +109,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     joined.append([a, b])
             at = 0
-            for a, b in joined:
+            for piece in joined:
+                a, b = piece
+                piece[0] = a = b - len(raw[a:b].lstrip())  # a range behind a first span starts with its space
                 kept.append(raw[at:a])
                 at = b
             texts.append(b"".join([*kept, raw[at:]]).decode())
@@ -125,9 +128,11 @@ def remove_repeats(docs: DataFrame, work: Workspace) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     spans = docs.mapInArrow(_spans, SPANS)
-    first = work.keep(spans.groupBy("span").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("span").alias("n"))
-                      .where("n > 1").select("span", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start")))
-    later = spans.join(first, "span").where("doc_id != first_doc or start != first_start")
+    first = work.keep(spans.groupBy("span").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("span").alias("n"))
+                      .where("n > 1").select("span", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"),
+                                             F.col("first.stop").alias("first_stop")))
+    later = (spans.join(first, "span").where("doc_id != first_doc or start != first_start")
+             .withColumn("start", F.expr("if(doc_id = first_doc, greatest(start, first_stop), start)")).where("start < stop"))
     ranges = work.keep(later.groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "stop")).alias("ranges"), F.array_sort(F.collect_set("first_doc")).alias("first_doc_ids")))
     return docs.join(ranges, "doc_id").select("doc_id", "text", "ranges", "first_doc_ids").mapInArrow(

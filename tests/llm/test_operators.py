@@ -239,6 +239,17 @@ def test_any_fifty_repeated_words_lose_most(spark):
     assert all(25 <= sum(len(p.split()) for p in r.removed) <= 52 for r in found.values())
 
 
+def test_first_copy_stays_in_texts_that_repeat_themselves(spark):
+    passage = prose(random.Random(31), 60)
+    rows = [(1, " ".join(["again"] * 200)), (2, " ".join(["again"] * 60)), (3, f"{passage} {passage}\n{passage}")]
+    found = {r.doc_id: r for r in repeated_passages.remove_repeats(frame(spark, rows), Workspace(spark, "test")).collect()}
+    assert set(found) == {1, 2, 3}
+    assert 25 <= len(found[1].text.split()) <= 25 + repeated_passages.WINDOW
+    assert len(found[2].text.split()) <= repeated_passages.WINDOW
+    assert found[3].text.startswith(passage) and len(found[3].text.split()) <= 60 + 2 * repeated_passages.WINDOW
+    assert all(p == p.strip() for r in found.values() for p in r.removed)
+
+
 def test_source_mix(spark, texts):
     docs, work = frame(spark, texts), Workspace(spark, "test")
     mixed = source_mix.mix_sources(docs, work)
