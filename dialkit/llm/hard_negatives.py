@@ -88,7 +88,7 @@ class CoverTree:
             a, b = self.first[node], self.last[node]
             self.child.append(len(self.first))
             if b - a > LEAF_ROWS and radii[node] > 0:
-                own = self.order[a:b]
+                own = self.order[a:b].copy()  # the chosen centres are numbered in this order
                 chosen, nearest, away = cover(points[own], CHILDREN)
                 self.order[a:b] = own[np.argsort(nearest, kind="stable")]
                 ends = a + np.cumsum(np.bincount(nearest, minlength=len(chosen)))

@@ -174,6 +174,15 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch, large):
     assert {tuple(r) for r in found} == mine(rows)
 
 
+def test_rows_of_a_node_lie_within_its_radius():
+    points = np.random.default_rng(3).normal(size=(2000, 8)).round(3)
+    norm = np.sqrt((points ** 2).sum(axis=1).max())
+    tree, points = hard_negatives.CoverTree(points, norm), hard_negatives.one_norm(points, norm)
+    for centre, radius, first, last in zip(tree.centres, tree.radii, tree.first, tree.last):
+        away = np.sqrt(((points[tree.order[first:last]] - centre) ** 2).sum(axis=1))
+        assert away.max() <= radius + 1e-9
+
+
 def test_searches_skip_cells_out_of_reach(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "CELL_ROWS", 50)
     rng = np.random.default_rng(4)
