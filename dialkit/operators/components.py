@@ -3,6 +3,8 @@
 Links are given as memberships (node, key): nodes sharing a key are
 connected.  No node pairs are generated, so a key shared by millions of
 nodes costs one aggregation row per node, not a quadratic number of edges.
+Keys of a single node link nothing and are left out; the others are replaced
+by their smallest node, so that the rounds move pairs of ids, not key texts.
 Labels propagate over the bipartite node-key graph: each round a key takes
 the smallest label of its nodes and each node the smallest label of its
 keys.  Labels only decrease, and the loop ends when a round changes none;
@@ -26,14 +28,26 @@ from dialkit.session import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
+def shared_keys(memberships: DataFrame) -> DataFrame:
+    """The distinct (node, key) rows of keys with several nodes, each key given as its smallest node.
+
+    Keys with the same smallest node have that node in common, so they may become one.
+    """
+    links = memberships.distinct()
+    shared = links.groupBy("key").agg(F.min("node").alias("root"), F.count("node").alias("n")).where("n > 1")
+    return links.join(shared, "key").select("node", F.col("root").alias("key")).distinct()
+
+
 def connected_components(nodes: DataFrame, memberships: DataFrame,
                          node: str = "node", key: str = "key") -> DataFrame:
-    """(node, component) for every node; ``component`` is the smallest node id."""
+    """(node, component) for every node; ``component`` is the smallest node id.
+
+    All nodes of ``memberships`` must be among ``nodes``.
+    """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node"))
-    links = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
-    links = links.checkpoint(eager=True)
+    links = shared_keys(memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))).checkpoint(eager=True)
     labels = labels.checkpoint(eager=True)
     for rounds in count(1):
         key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
