@@ -41,8 +41,12 @@ def _prune(summary: pd.DataFrame, group: str, counters: int) -> pd.DataFrame:
     return summary[summary["c"] > 0]
 
 
-def frequent_items(df: DataFrame, group: str, item: str, counters: int = 2000) -> DataFrame:
-    """(group, item, estimate, total) for the candidates of each group."""
+def frequent_items(df: DataFrame, group: str, item: str, counters: int = 2000, merge_rows: int = 100_000) -> DataFrame:
+    """(group, item, estimate, total) for the candidates of each group.
+
+    New counts are merged into a task's summary once there are as many as it has rows, ``merge_rows`` at least, so that
+    the work per row does not grow with the summary.
+    """
     gtype = df.schema[group].dataType
     out_schema = T.StructType([
         T.StructField(group, gtype), T.StructField(item, T.StringType()),
@@ -50,17 +54,24 @@ def frequent_items(df: DataFrame, group: str, item: str, counters: int = 2000) -
     ])
 
     def summarise(batches):
-        summary = None
+        summary, new, waiting = None, [], 0
         totals: dict = {}
+
+        def merged():
+            counts = pd.concat(new if summary is None else [summary, *new])
+            return _prune(counts.groupby([group, item], sort=False)["c"].sum().reset_index(), group, counters)
+
         for pdf in batches:
             if pdf.empty:
                 continue
             for k, v in pdf.groupby(group, sort=False).size().items():
                 totals[k] = totals.get(k, 0) + int(v)
-            vc = pdf.groupby([group, item], sort=False).size().rename("c").reset_index()
-            if summary is not None:
-                vc = pd.concat([summary, vc]).groupby([group, item], sort=False)["c"].sum().reset_index()
-            summary = _prune(vc, group, counters)
+            new.append(pdf.groupby([group, item], sort=False).size().rename("c").reset_index())
+            waiting += len(new[-1])
+            if waiting >= max(merge_rows, 0 if summary is None else len(summary)):
+                summary, new, waiting = merged(), [], 0
+        if new:
+            summary = merged()
         if summary is not None and not summary.empty:
             yield summary.assign(n=0)[[group, item, "c", "n"]]
         if totals:
