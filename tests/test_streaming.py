@@ -6,6 +6,7 @@ The answer rows are made up for the tests.
 import datetime as dt
 import os
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -157,3 +158,13 @@ def test_interviews_complete_whatever_the_batches(spark, tmp_path):
     assert [tuple(r) for r in so_far.collect()] == [(1, 1, 2, T0 + day)]
     done = streams.completed_interviews(t, src, root, max_files_per_trigger=1)
     assert [tuple(r) for r in done.collect()] == [(1, 1, 2, T0 + 5 * MIN)]
+
+
+def test_resumed_load_takes_many_files_at_once(spark, tmp_path):
+    day = 24 * 60 * MIN
+    rows = [[(i, 10, "yes", T0 + i * day)] for i in range(7)]
+    _files(str(tmp_path / "question_answer.parquet"), rows)
+    result = jobs.restart_answer_ingest(spark, str(tmp_path))
+    assert result.count() == 7
+    log = Path(result.inputFiles()[0].removeprefix("file://")).parents[1] / "_spark_metadata"
+    assert len([f for f in log.iterdir() if f.name.isdigit()]) < 7
