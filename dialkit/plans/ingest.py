@@ -118,9 +118,14 @@ def _respondent_range(width: int) -> Column:
     return F.coalesce(F.floor(F.col("dj_record_ext_id") / F.lit(width)), F.lit(-1)).cast("string")
 
 
+def _latest_by_range(answers: DataFrame) -> DataFrame:
+    """The latest answers, dealt to tasks by ranges of respondents: found and written to their parts in one move."""
+    return latest_per_key(answers.repartitionByRange("dj_record_ext_id"))
+
+
 def store_latest_answers(answers: DataFrame, store: StoredTables, width: int = 1_000_000) -> None:
     """Store the latest answer of each key, in parts of ``width`` respondent ids."""
-    store.store(LATEST_ANSWERS, latest_per_key(answers), _respondent_range(width))
+    store.store(LATEST_ANSWERS, _latest_by_range(answers), _respondent_range(width), gathered=True)
 
 
 def upsert_answers(batch: DataFrame, store: StoredTables, changes_path: str, width: int = 1_000_000) -> DataFrame:
@@ -139,8 +144,8 @@ def upsert_answers(batch: DataFrame, store: StoredTables, changes_path: str, wid
     changes = batch.sparkSession.read.parquet(changes_path)
     parts = parts_of(changes)
     if parts:
-        kept = store.read(LATEST_ANSWERS, parts).join(changes, ANSWER_KEY, "left_anti")
-        store.replace(LATEST_ANSWERS, kept.unionByName(changes), _respondent_range(width), parts)
+        merged = _latest_by_range(store.read(LATEST_ANSWERS, parts).unionByName(changes))
+        store.replace(LATEST_ANSWERS, merged, _respondent_range(width), parts, gathered=True)
     return changes
 
 
@@ -154,6 +159,7 @@ def incremental_answer_load(spark: SparkSession, source: str, sink: str, checkpo
     checkpoint records consumed files, so a restart continues where the
     stopped run left off; readers only see files of committed batches.
     ``stop_after_batches`` ends the run early, as an interruption would.
+    A batch takes ``max_files_per_trigger`` files, or all that have arrived.
     """
     s = stream_table(spark, source, max_files_per_trigger=max_files_per_trigger) \
         .withColumn("period", month_label("createdate"))
