@@ -13,22 +13,22 @@ from dialkit.sources.tables import Tables
 
 def orphan_answers(t: Tables) -> DataFrame:
     """Answer rows that cannot be tied back, with the first failing link."""
-    ext = t.dj_record_ext.select(F.col("id").alias("dj_record_ext_id"), "dj_record_id",
-                                 F.lit(True).alias("_resp"))
     contacts = t.dj_record.select(F.col("id").alias("dj_record_id"), "dj_id", F.lit(True).alias("_contact"))
     dj = t.small("dj").select(F.col("id").alias("dj_id"), "app_id", F.lit(True).alias("_campaign"))
     qs = t.small("question").select(F.col("id").alias("question_id"), F.lit(True).alias("_question"))
     links = t.small("app_question_staff").select("app_id", "question_id").distinct() \
         .withColumn("_linked", F.lit(True))
+    # Respondents meet their contacts first, so that the far more numerous answers move only once.
+    broken = F.when(F.col("_contact").isNull(), "no_contact").when(F.col("_campaign").isNull(), "no_campaign").otherwise("")
+    people = (t.dj_record_ext.select(F.col("id").alias("dj_record_ext_id"), "dj_record_id")
+              .join(contacts, "dj_record_id", "left").join(dj, "dj_id", "left")
+              .select("dj_record_ext_id", "app_id", broken.alias("_broken")))
     qa = t.question_answer
-    j = (qa.join(ext, "dj_record_ext_id", "left")
-         .join(contacts, "dj_record_id", "left")
-         .join(dj, "dj_id", "left")
+    j = (qa.join(people, "dj_record_ext_id", "left")
          .join(qs, "question_id", "left")
          .join(links, ["app_id", "question_id"], "left"))
-    reason = (F.when(F.col("_resp").isNull(), "no_respondent")
-              .when(F.col("_contact").isNull(), "no_contact")
-              .when(F.col("_campaign").isNull(), "no_campaign")
+    reason = (F.when(F.col("_broken").isNull(), "no_respondent")
+              .when(F.col("_broken") != "", F.col("_broken"))
               .when(F.col("_question").isNull(), "no_question")
               .when(F.col("_linked").isNull(), "outside_questionnaire"))
     return (j.select(*qa.columns, reason.alias("reason")).where(F.col("reason").isNotNull()))
@@ -107,8 +107,7 @@ def phone_link_components(t: Tables) -> DataFrame:
     by_account = (t.dj_record_ext.where(F.col("dop1").isNotNull())
                   .select(F.col("dj_record_id").alias("node"), F.concat(F.lit("a:"), F.col("dop1")).alias("key"))
                   .join(contacts, "node", "left_semi"))
-    memberships = by_phone.unionByName(by_account).distinct()
-    comp = connected_components(contacts, memberships)
+    comp = connected_components(contacts, by_phone.unionByName(by_account))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("id"), F.col("component").alias("component_id"), "component_size")
