@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialkit.functions.columns import parse_load_month, tokens
+from dialkit.session import new_run_dir
 from dialkit.sources.tables import CAUSE_DONE, CAUSE_NO_ANSWER, CAUSE_QUEUE, CAUSE_REFUSED, DOP_FIELDS, Tables
 
 NUMERIC_FEATURES = [
@@ -86,8 +87,11 @@ def campaign_rates(train: DataFrame, prior_calls: int = 50) -> DataFrame:
 
 
 def with_campaign_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
-    """``df`` with the rate of its campaign; -1 for campaigns without finished calls."""
-    return df.join(rates, "campaign", "left").withColumn("campaign_rate", F.coalesce("campaign_rate", F.lit(-1.0)))
+    """``df`` with the rate of its campaign; -1 for campaigns without finished calls.
+
+    The few rates go to the rows: joined by campaign, the rows of a large one would meet in one task.
+    """
+    return df.join(F.broadcast(rates), "campaign", "left").withColumn("campaign_rate", F.coalesce("campaign_rate", F.lit(-1.0)))
 
 
 @dataclass
@@ -147,19 +151,27 @@ def answer_topics(answers: DataFrame, locale: DataFrame, topics: int = 8, seed:
                             stopWords=StopWordsRemover.loadDefaultStopWords("russian")
                             + StopWordsRemover.loadDefaultStopWords("english"))
     number = lambda term: F.pmod(F.xxhash64(term), F.lit(width)).cast("string")
-    text = stop.transform(tokenizer.transform(text)).withColumn("_numbers", F.transform("_words", number))
-    cv = CountVectorizer(inputCol="_numbers", outputCol="_tf", vocabSize=width)
+    root = new_run_dir(answers.sparkSession, "answer_topics")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return answers.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    # Fitting passes over the answers many times, so they are prepared and counted once and read from then on.
+    text = kept(stop.transform(tokenizer.transform(text)).withColumn("_numbers", F.transform("_words", number)).drop("_tokens"), "words")
+    terms_of = CountVectorizer(inputCol="_numbers", outputCol="_tf", vocabSize=width).fit(text)
+    counted = kept(terms_of.transform(text).drop("_words", "_numbers"), "counts")
     lda = LDA(k=topics, maxIter=max_iter, seed=seed, featuresCol="_tf", topicDistributionCol="_dist",
               optimizer="online")
-    model = Pipeline(stages=[cv, lda]).fit(text)
-    assigned = model.transform(text)
+    model = lda.fit(counted)
+    assigned = model.transform(counted)
     dist = vector_to_array("_dist")
     rows = assigned.select(
         "dj_record_ext_id", "question_id", "answer",
         F.array_position(dist, F.array_max(dist)).cast("int").alias("topic"),
         F.array_max(dist).alias("weight"))
-    numbers = model.stages[0].vocabulary
-    described = [(r["topic"] + 1, rank, numbers[i]) for r in model.stages[1].describeTopics(10).collect()
+    numbers = terms_of.vocabulary
+    described = [(r["topic"] + 1, rank, numbers[i]) for r in model.describeTopics(10).collect()
                  for rank, i in enumerate(r["termIndices"])]
     top = answers.sparkSession.createDataFrame(described, "topic int, rank int, number string")
     terms = text.select(F.explode("_words").alias("term")).groupBy("term").agg(F.count("term").alias("n"))
