@@ -84,11 +84,14 @@ def weighted_answer_report(t: Tables, rounds: int = 20) -> DataFrame:
              .groupBy(*_CELL).agg(F.sum("everybody").alias("everybody"), F.sum("sampled").alias("sampled")))
     weights = cells.groupBy("dj_id").applyInPandas(lambda cells: _rake(cells, rounds),
                                                    "dj_id bigint, zone string, year string, weight double")
+    # One row per campaign, zone and year: a join by these few values would bring most answers to a few tasks.
+    weights = t.broadcast_derived(weights, "dj", "time_zone")
     weighed = F.sum(F.col("n") * F.col("weight"))
     by_answer = (given.groupBy(*_CELL, "question_id", "answer").agg(n).join(weights, _CELL)
                  .groupBy("dj_id", "question_id", "answer").agg(F.sum("n").alias("respondents"), weighed.alias("weight")))
     by_question = (given.select("dj_record_ext_id", *_CELL, "question_id").distinct()
                    .groupBy(*_CELL, "question_id").agg(n).join(weights, _CELL)
                    .groupBy("dj_id", "question_id").agg(weighed.alias("total")))
+    by_question = t.broadcast_derived(by_question, "dj", "app_question_staff", "question")
     return by_answer.join(by_question, ["dj_id", "question_id"]).select(
         "dj_id", "question_id", "answer", "respondents", (F.col("weight") / F.col("total")).alias("weighted_share"))
