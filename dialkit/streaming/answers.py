@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dialkit.operators.matching import TemplateMatcher
 from dialkit.operators.ordinal import prefix_max_before
 from dialkit.plans.survey import asked_questions, respondents_with_campaign
+from dialkit.session import STATE_CONF, settings
 from dialkit.sources.tables import SCHEMAS, Tables
 from dialkit.streaming.ledger import Ledger, null_safe_join
 
@@ -37,11 +38,15 @@ def stream_table(spark: SparkSession, source: str, table: str = "question_answer
 
 
 def run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a configured ``DataStreamWriter`` and wait until its input is consumed."""
+    """Start a configured ``DataStreamWriter`` and wait until its input is consumed.
+
+    Its state is kept on disk, whatever store the session names.
+    """
     w = writer.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.start()
+    with settings(SparkSession.active(), STATE_CONF):
+        q = w.start()
     q.awaitTermination()
     return q
 

@@ -14,7 +14,7 @@ import pytest
 
 from dialkit import jobs
 from dialkit.plans import ingest
-from dialkit.session import job_dir
+from dialkit.session import job_dir, settings
 from dialkit.sources.tables import SCHEMAS, Tables
 from dialkit.streaming import answers as streams
 from dialkit.streaming.ledger import Ledger
@@ -75,6 +75,17 @@ def test_running_counts_after_a_stop(spark, tmp_path):
     assert got == want
 
 
+def test_state_is_kept_on_disk_whatever_the_session_names(spark, tmp_path):
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    src, root = _files(str(tmp_path / "in"), BATCHES), tmp_path / "counts"
+    with settings(spark, {provider: in_memory}):
+        assert streams.answer_counts(spark, src, str(root)).count() == 6
+        assert spark.conf.get(provider) == in_memory
+    saved = {f.suffix for f in root.glob("_checkpoints/*/state/*/*/**/*") if f.is_file()}
+    assert ".zip" in saved and ".delta" not in saved
+
+
 def test_dedupe_across_batches(spark, tmp_path):
     src = _files(str(tmp_path / "in"), BATCHES)
     got = streams.dedupe_answers(spark, src, str(tmp_path / "sink"), str(tmp_path / "ckpt"),
