@@ -43,6 +43,11 @@ def joins_in_place(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def dealt_by_respondent(t: Tables) -> Tables:
+    """``t`` with answers and respondents dealt by respondent, each moved once by a report that runs inside ``joins_in_place``."""
+    return t.replacing(**{name: getattr(t, name).repartition(key) for name, key in KEYS.items()})
+
+
 def store_by_respondent(t: Tables, root: str, buckets: int | None = None) -> Tables:
     """Store the answers and respondents of ``t`` in the fresh folder ``root``; return ``t`` reading them from there.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dialkit import jobs
 from dialkit.plans import survey
-from dialkit.sources.by_respondent import joins_in_place, read_by_respondent, store_by_respondent
+from dialkit.session import settings
+from dialkit.sources.by_respondent import dealt_by_respondent, joins_in_place, read_by_respondent, store_by_respondent
 from dialkit.sources.tables import Tables
 
 REPORTS = {
@@ -58,6 +59,17 @@ def test_answers_and_respondents_stay_in_place(spark, stored, report):
     assert not moved
 
 
+def test_dealt_rows_move_once(spark, tables):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    with settings(spark, {limit: "-1"}), joins_in_place(spark):  # as for tables too large to broadcast
+        matrix = survey.answer_matrix_latest(dealt_by_respondent(tables))
+        plan = matrix._jdf.queryExecution().executedPlan().toString()
+        found = _rows(matrix)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "dj_record_ext_id" in line]
+    assert len(moved) == 1
+    assert found == _rows(survey.answer_matrix_latest(tables))
+
+
 def test_another_session_finds_the_buckets(spark, tables, stored, root):
     for name in [t.name for t in spark.catalog.listTables() if t.name.startswith("by_respondent_")]:
         spark.sql(f"DROP TABLE {name}")  # what a new session does not know; the files stay
