@@ -37,6 +37,9 @@ NUMERIC_FEATURES = [
     "archive_flag", *[f"{d}_len" for d in DOP_FIELDS], *[f"{d}_missing" for d in DOP_FIELDS],
 ]
 
+# Respondents whose features one task holds while the model is trained.
+TASK_RESPONDENTS = 200_000
+
 
 def completion_features(t: Tables) -> DataFrame:
     ext = t.dj_record_ext
@@ -94,6 +97,17 @@ def with_campaign_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
     return df.join(F.broadcast(rates), "campaign", "left").withColumn("campaign_rate", F.coalesce("campaign_rate", F.lit(-1.0)))
 
 
+def even_parts(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` dealt evenly by ``key``, over all cores and at most about ``TASK_RESPONDENTS`` of its ``rows`` a part.
+
+    If one part may hold all rows, they stay as they are.
+    """
+    if rows <= TASK_RESPONDENTS:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-rows // TASK_RESPONDENTS)), key)
+
+
 @dataclass
 class CompletionModel:
     scores: DataFrame
@@ -102,7 +116,8 @@ class CompletionModel:
 
 
 def interview_completion(t: Tables, seed: int = 7, max_iter: int = 30, max_depth: int = 4) -> CompletionModel:
-    feats = completion_features(t).persist()
+    # Features are far larger than the stored rows that Spark sizes its tasks by.
+    feats = even_parts(completion_features(t), "id", t.dj_record_ext.count()).persist()
     try:
         labelled = feats.where(F.col("label").isNotNull())
         rates = campaign_rates(labelled.where(F.col("id") % 10 != 0))
