@@ -131,6 +131,9 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+ENCODED_AT_ONCE = 2000
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, remembering the ids of pieces it has met.
 
@@ -160,7 +163,9 @@ class PieceEncoder:
         if new.any():
             raw, example = data.tobytes(), example[new]
             texts = [raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            # An encoding takes far more memory than its ids, so only a few are held at a time.
+            ids = [e.ids for i in range(0, len(texts), ENCODED_AT_ONCE)
+                   for e in self.tokenizer.encode_batch_fast(texts[i: i + ENCODED_AT_ONCE], add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int32, len(ids))
             codes = np.arange(len(self.sizes), len(self.sizes) + len(ids), dtype=np.int32)
             self.known = np.insert(self.known, at[new], distinct[new])
