@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -77,6 +78,22 @@ def test_repeated_strings_in_rows_without_ids_and_empty_tables(spark, passages):
     assert repeated_strings.remove_repeats(docs_frame(spark, []), Workspace(spark, "test")).count() == 0
 
 
+def test_shuffle_files_go_once_an_intermediate_table_is_written(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    kept = Workspace(spark, "test").keep(spark.range(1000).repartition(4, "id"))
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+    assert kept.count() == 1000
+
+
 # ---------------------------------------------------------------- filter interactions
 
 def audit(docs, labels):
